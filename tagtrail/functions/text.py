@@ -23,7 +23,7 @@ WORD_PATTERN = "[A-Za-z0-9_]+"
 DEFAULT_DAY = "2000-01-01"
 UNKNOWN_CITY = "Unknown"
 
-_INT_TEXT = "^[+-]?[0-9]+$"
+_INT_TEXT = "^[+-]?[0-9]+\\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -31,7 +31,7 @@ def split_fields(c: Column) -> Column:
     """Tokens of a line: trailing whitespace removed, then split at runs of
     whitespace.  Leading whitespace yields an empty first token and an empty
     line yields one empty token."""
-    return F.split(F.regexp_replace(c, WHITESPACE + "+$", ""), WHITESPACE + "+")
+    return F.split(F.regexp_replace(c, WHITESPACE + "+\\z", ""), WHITESPACE + "+")
 
 
 def field_at(tokens: Column, position: int) -> Column:
@@ -49,7 +49,7 @@ def parse_id(c: Column, kind: str) -> Column:
 def split_tags(c: Column) -> Column:
     """Comma-separated tag list with trailing empty entries removed: 'a,,b,'
     gives [a, '', b] and ',' gives []."""
-    stripped = F.regexp_replace(c, ",+$", "")
+    stripped = F.regexp_replace(c, ",+\\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1)
     )
@@ -77,7 +77,7 @@ def keep_word(w: Column, stop_words: Iterable[str] = STOP_WORDS,
     sensitive)."""
     stops = list(stop_words)
     probe = w if case_sensitive else F.lower(w)
-    return ~w.rlike("^[0-9]+$") & ~probe.isin(stops)
+    return ~w.rlike("^[0-9]+\\z") & ~probe.isin(stops)
 
 
 def event_day(ts: Column) -> Column:
@@ -97,9 +97,9 @@ def start_instant(raw: Column) -> Column:
     """Read an event start text as an instant: a date-time with an offset
     such as +0200 at that offset, one without offset as UTC, a bare date as
     midnight UTC.  Any other text gives null."""
-    with_offset = raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}$")
-    no_offset = raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    bare_date = raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    with_offset = raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}\\z")
+    no_offset = raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\z")
+    bare_date = raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z")
     text = (
         F.when(with_offset, raw)
         .when(no_offset, F.concat(raw, F.lit("+0000")))

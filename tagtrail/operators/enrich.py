@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from tagtrail.session import checked_broadcast
 
-EMPTY_TAGS = F.array().cast("array<string>")
+
+def empty_tags() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def attach_tags(logs: DataFrame, tag_dict: DataFrame) -> DataFrame:
     """Add ``tags``: the dictionary list for tags_id, empty when absent."""
     joined = logs.join(checked_broadcast(tag_dict), "tags_id", "left")
-    return joined.withColumn("tags", F.coalesce(F.col("tags"), EMPTY_TAGS))
+    return joined.withColumn("tags", F.coalesce(F.col("tags"), empty_tags()))
 
 
 def attach_city(logs: DataFrame, city_dict: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtrail.functions.frames import add_columns_once
 from tagtrail.functions.text import field_at, log_day, parse_id, split_fields
 
 MIN_TOKENS = 15
@@ -25,21 +26,22 @@ def classify_log_lines(bid_log: DataFrame) -> DataFrame:
     Columns: log_file, line_no, value, day, city_id int, tags_id bigint and
     reason, null for an accepted line, else the first of 'too_few_tokens',
     'bad_day', 'bad_city_id', 'bad_tags_id' that applies.
+
+    The parsed fields are added with add_columns_once, so a filter on them
+    (accepted lines only, say) is not rewritten in terms of the raw line and
+    each line is split into tokens once.
     """
     tok = F.col("_tokens")
     stamp = field_at(tok, DAY_POSITION)
-    parsed = (
-        bid_log.select("log_file", "line_no", "value", split_fields(F.col("value")).alias("_tokens"))
-        .select(
-            "log_file",
-            "line_no",
-            "value",
-            F.size(tok).alias("_n"),
-            log_day(stamp).alias("day"),
-            parse_id(field_at(tok, CITY_POSITION), "int").alias("city_id"),
-            parse_id(field_at(tok, TAGS_POSITION), "bigint").alias("tags_id"),
-        )
+    fields = F.struct(
+        F.size(tok).alias("_n"),
+        log_day(stamp).alias("day"),
+        parse_id(field_at(tok, CITY_POSITION), "int").alias("city_id"),
+        parse_id(field_at(tok, TAGS_POSITION), "bigint").alias("tags_id"),
     )
+    tokens = bid_log.select("log_file", "line_no", "value",
+                            split_fields(F.col("value")).alias("_tokens"))
+    parsed = add_columns_once(tokens, _f=fields).select("log_file", "line_no", "value", "_f.*")
     reason = (
         F.when(F.col("_n") < MIN_TOKENS, F.lit("too_few_tokens"))
         .when(F.col("day").isNull(), F.lit("bad_day"))

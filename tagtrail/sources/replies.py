@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtrail.functions.frames import add_columns_once
 from tagtrail.functions.text import start_instant
 from tagtrail.schemas import ATTENDEE_PAGE, SEARCH_PAGE
 
 
 def _good(replies: DataFrame, page_schema) -> DataFrame:
-    parsed = replies.withColumn("_page", F.from_json("body", page_schema))
+    parsed = add_columns_once(replies, _page=F.from_json("body", page_schema))
     return parsed.where((F.col("http_status") == 200) & F.col("_page.data").isNotNull())
 
 
@@ -71,15 +72,18 @@ def classify_pages(replies: DataFrame, page_schema, source: str, key_col: str) -
     a readable page, else the first of 'status', 'no_body', 'bad_json',
     'no_data' that applies.
     """
-    page = F.from_json("body", page_schema)
     reason = (
         F.when(F.col("http_status") != 200, F.lit("status"))
         .when(F.col("body").isNull(), F.lit("no_body"))
-        .when(F.get_json_object("body", "$").isNull(), F.lit("bad_json"))
+        .when(~F.col("_json"), F.lit("bad_json"))
         .when(F.col("_page.data").isNull(), F.lit("no_data"))
     )
     return (
-        replies.withColumn("_page", page)
+        add_columns_once(
+            replies,
+            _page=F.from_json("body", page_schema),
+            _json=F.get_json_object("body", "$").isNotNull(),
+        )
         .select(
             F.lit(source).alias("source"),
             "page_id",

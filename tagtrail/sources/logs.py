@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.frames import add_columns_once
-from tagtrail.functions.text import field_at, log_day, parse_id, split_fields
+from tagtrail.functions.text import WHITESPACE, field_at, log_day, parse_id
 
 MIN_TOKENS = 15
 DAY_POSITION = 2
@@ -31,16 +31,21 @@ def classify_log_lines(bid_log: DataFrame) -> DataFrame:
     (accepted lines only, say) is not rewritten in terms of the raw line and
     each line is split into tokens once.
     """
+    # Split at whitespace runs without first trimming the line: a line ending
+    # in whitespace then has one extra empty last token, which is left out by
+    # shifting positions counted from the end.  This saves a regex pass over
+    # every line and gives the same tokens as trimming first.
     tok = F.col("_tokens")
-    stamp = field_at(tok, DAY_POSITION)
+    trail = F.when((F.size(tok) > 1) & (F.element_at(tok, -1) == ""), 1).otherwise(0)
     fields = F.struct(
-        F.size(tok).alias("_n"),
-        log_day(stamp).alias("day"),
-        parse_id(field_at(tok, CITY_POSITION), "int").alias("city_id"),
-        parse_id(field_at(tok, TAGS_POSITION), "bigint").alias("tags_id"),
+        (F.size(tok) - F.col("_trail")).alias("_n"),
+        log_day(field_at(tok, DAY_POSITION)).alias("day"),
+        parse_id(F.try_element_at(tok, F.lit(CITY_POSITION) - F.col("_trail")), "int").alias("city_id"),
+        parse_id(F.try_element_at(tok, F.lit(TAGS_POSITION) - F.col("_trail")), "bigint").alias("tags_id"),
     )
     tokens = bid_log.select("log_file", "line_no", "value",
-                            split_fields(F.col("value")).alias("_tokens"))
+                            F.split(F.col("value"), WHITESPACE + "+").alias("_tokens"))
+    tokens = add_columns_once(tokens, _trail=trail)
     parsed = add_columns_once(tokens, _f=fields).select("log_file", "line_no", "value", "_f.*")
     reason = (
         F.when(F.col("_n") < MIN_TOKENS, F.lit("too_few_tokens"))

@@ -164,12 +164,19 @@ def distinct_attendees_by_tag(matched: DataFrame, attended: DataFrame) -> DataFr
 
 
 def approx_distinct_attendees_by_tag(matched: DataFrame, attended: DataFrame,
-                                     rsd: float = 0.01) -> DataFrame:
-    """tag, people_estimate: HyperLogLog++ estimate of distinct people."""
+                                     lg_config_k: int = 16) -> DataFrame:
+    """tag, people_estimate: HyperLogLog sketch estimate of distinct people.
+
+    A person is encoded as the JSON text of (user_id, user_name), so a null
+    name and an empty name stay different people.  Small tags are counted
+    exactly by the sketch's coupon lists; see
+    city_day.approx_distinct_tags_by_city_day for the error."""
+    person = F.to_json(F.struct(*PERSON))
     return (
         tag_attendance(matched, attended)
         .groupBy("tag")
-        .agg(F.approx_count_distinct(F.struct(*PERSON), rsd).alias("people_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(person, lg_config_k)).cast("bigint")
+             .alias("people_estimate"))
     )
 
 

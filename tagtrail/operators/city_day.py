@@ -77,13 +77,24 @@ def city_day_activity(keys: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_tags_by_city_day(keys: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """city, day, tags_estimate: HyperLogLog++ estimate of each group's
-    distinct tags (relative standard deviation ``rsd``)."""
+def approx_distinct_tags_by_city_day(keys: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """city, day, tags_estimate: HyperLogLog sketch estimate of each group's
+    distinct tags.
+
+    The sketch keeps exact coupons while a group is small and a fixed-size
+    register array (2^lg_config_k entries, relative error about
+    1.04 / 2^(lg_config_k / 2)) beyond that, so small groups come out exact
+    and large ones within a fraction of a percent.  A group without tags
+    estimates 0."""
     return (
         keys.select("city", "day", F.explode_outer("tags").alias("tag"))
         .groupBy("city", "day")
-        .agg(F.approx_count_distinct("tag", rsd).alias("tags_estimate"))
+        # The sketch skips empty strings, and '' is a tag, so every tag is
+        # prefixed before it is counted.
+        .agg(F.hll_sketch_agg(F.concat(F.lit("#"), F.col("tag")), lg_config_k).alias("_sketch"),
+             F.count("tag").alias("_n"))
+        .select("city", "day", F.when(F.col("_n") == 0, F.lit(0)).otherwise(
+            F.hll_sketch_estimate("_sketch")).cast("bigint").alias("tags_estimate"))
     )
 
 

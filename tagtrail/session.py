@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +37,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a frame reading it back.
+    """Write ``df`` as a Parquet table in the checkpoint folder and return a
+    frame reading it back, with the row count remembered.
 
-    Used where a result is read twice (for example a size check followed by
-    a join) or where row placement must stay fixed between two passes.  The
-    checkpoint is reliable storage, so a lost executor does not lose it.
+    Used where a result is read more than once (a size check followed by a
+    join, several queries of one run) or where row placement must stay
+    fixed between two passes.  The table is on the checkpoint folder's
+    shared storage, so a lost executor loses nothing, and the lineage ends
+    there.  The query runs once: the count comes from the written files.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    table = spark.read.parquet(path)
+    setattr(table, "_tagtrail_rows", table.count())
+    return table
+
+
+def row_count(df: DataFrame) -> int:
+    """Number of rows of ``df``, counted once per frame object."""
+    n = getattr(df, "_tagtrail_rows", None)
+    if n is None:
+        n = df.count()
+        setattr(df, "_tagtrail_rows", n)
+    return n
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -52,5 +69,4 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     The row count is measured, not estimated.  A larger frame is returned
     unchanged, so the join is planned as a shuffle join instead.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if row_count(df) <= max_rows else df

@@ -23,6 +23,7 @@ from tagtrail.operators import attendees as att
 from tagtrail.operators import catalog as cat
 from tagtrail.operators import matching, summary
 from tagtrail.schemas import WORD_COUNT
+from tagtrail.session import materialize
 from tagtrail.sources.replies import (
     classify_attendee_pages,
     classify_search_pages,
@@ -64,11 +65,14 @@ def catalog_updates(pages: DataFrame) -> DataFrame:
     )
 
 
-def _store(after_batch: Callable[[Callable[[], None]], None] | None, store: Callable[[], None]) -> None:
+AfterBatch = Callable[[str, DataFrame, Callable[[], None]], None]
+
+
+def _store(after_batch: AfterBatch | None, source: str, df: DataFrame, store: Callable[[], None]) -> None:
     if after_batch is None:
         store()
     else:
-        after_batch(store)
+        after_batch(source, df, store)
 
 
 def _quarantine(classified: DataFrame, folder: str, name: str) -> StreamingQuery:
@@ -80,14 +84,15 @@ def _quarantine(classified: DataFrame, folder: str, name: str) -> StreamingQuery
 
 
 def event_catalog_stream(pages: DataFrame, folder: str,
-                         after_batch: Callable[[Callable[[], None]], None] | None = None) -> list[StreamingQuery]:
+                         after_batch: AfterBatch | None = None) -> list[StreamingQuery]:
     """Upsert the catalog from a stream of search pages.
 
     Changed catalog rows go to ``<folder>/catalog``; bad pages to
     ``<folder>/bad_search_pages``.  ``after_batch``, when given, is called
-    with each batch's store function and runs it (see Refresher)."""
+    with the source name, the batch and the batch's store function, and
+    runs the store (see Refresher and SummaryMaintainer)."""
     def write(df: DataFrame, batch_id: int) -> None:
-        _store(after_batch, lambda: write_batch(df, f"{folder}/catalog", batch_id))
+        _store(after_batch, "catalog", df, lambda: write_batch(df, f"{folder}/catalog", batch_id))
 
     main = run_to_end(catalog_updates(pages).writeStream.outputMode("update").foreachBatch(write),
                       f"{folder}/catalog_checkpoint")
@@ -99,7 +104,7 @@ def streamed_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attendance_stream(pages: DataFrame, folder: str,
-                      after_batch: Callable[[Callable[[], None]], None] | None = None) -> list[StreamingQuery]:
+                      after_batch: AfterBatch | None = None) -> list[StreamingQuery]:
     """Store each (event, person) once from a stream of attendee pages.
 
     New triples go to ``<folder>/attendance``; bad pages to
@@ -107,7 +112,7 @@ def attendance_stream(pages: DataFrame, folder: str,
     triples = decode_attendee_replies(pages).select("event_id", "user_id", "user_name").dropDuplicates()
 
     def write(df: DataFrame, batch_id: int) -> None:
-        _store(after_batch, lambda: write_batch(df, f"{folder}/attendance", batch_id))
+        _store(after_batch, "attendance", df, lambda: write_batch(df, f"{folder}/attendance", batch_id))
 
     main = run_to_end(triples.writeStream.outputMode("append").foreachBatch(write),
                       f"{folder}/attendance_checkpoint")
@@ -119,10 +124,10 @@ def streamed_attendance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_stream(lines: DataFrame, tag_dict: DataFrame, folder: str,
-               after_batch: Callable[[Callable[[], None]], None] | None = None) -> StreamingQuery:
+               after_batch: AfterBatch | None = None) -> StreamingQuery:
     """Store each newly seen tag once in ``<folder>/tags``."""
     def write(df: DataFrame, batch_id: int) -> None:
-        _store(after_batch, lambda: write_batch(df, f"{folder}/tags", batch_id))
+        _store(after_batch, "tags", df, lambda: write_batch(df, f"{folder}/tags", batch_id))
 
     return run_to_end(stream_tags(lines, tag_dict).writeStream.outputMode("append").foreachBatch(write),
                       f"{folder}/tags_checkpoint")
@@ -173,7 +178,7 @@ class Refresher:
     def current(self) -> DataFrame:
         return current_rows(self.stored(), self.keys, deleted="deleted")
 
-    def __call__(self, store: Callable[[], None]) -> None:
+    def __call__(self, _source: str, _batch: DataFrame, store: Callable[[], None]) -> None:
         """Store one micro-batch of an input stream, then refresh the report."""
         with self.lock:
             store()
@@ -195,18 +200,106 @@ class Refresher:
             write_batch(changes, self.root, next_id)
 
 
+PAIRS = StructType([
+    StructField("tag", StringType()),
+    StructField("event_id", StringType()),
+    StructField("deleted", BooleanType()),
+])
+
+
+def _next_id(df: DataFrame) -> int:
+    return (df.agg(F.max("batch_id")).first()[0] or 0) + 1
+
+
+class SummaryMaintainer:
+    """Keeps the event summary current by recomputing only the groups that
+    a micro-batch touches.
+
+    New tags are matched against the current catalog; changed events are
+    matched against all tags.  The matched (tag, event) pairs are kept as a
+    change table, so an event that moves to another city or day, or stops
+    matching a tag, leaves its old group.  Only the groups of added or
+    removed pairs are recomputed, from the pairs and the catalog as they
+    are after the batch; a group left without pairs is removed.  Stores and
+    refreshes run under one lock."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.report = f"{folder}/report"
+        self.lock = threading.Lock()
+
+    def pairs(self) -> DataFrame:
+        return current_rows(read_batches(self.spark, f"{self.folder}/pairs", PAIRS), ["tag", "event_id"],
+                            deleted="deleted")
+
+    def events(self) -> DataFrame:
+        return cat.normalized_events(streamed_catalog(self.spark, self.folder))
+
+    def current(self) -> DataFrame:
+        return current_rows(read_batches(self.spark, self.report, SUMMARY), ["tag", "city", "day"],
+                            deleted="deleted")
+
+    def __call__(self, source: str, batch: DataFrame, store: Callable[[], None]) -> None:
+        with self.lock:
+            # The batch is read several times; keep it instead of re-running
+            # the micro-batch for each read.
+            batch = batch.persist()
+            self._apply(source, batch, store)
+            batch.unpersist()
+
+    def _apply(self, source: str, batch: DataFrame, store: Callable[[], None]) -> None:
+        if source == "tags":
+            store()
+            new_pairs = matching.match_pairs(batch, self.events())
+            old_groups = None
+            pair_changes = new_pairs.withColumn("deleted", F.lit(False))
+        else:
+            changed = batch.select("event_id").distinct()
+            before = self.pairs().join(changed, "event_id", "left_semi")
+            old_groups = before.join(self.events(), "event_id").select("tag", "city", "day")
+            old_groups = materialize(old_groups)
+            store()
+            now = self.events().join(changed, "event_id", "left_semi")
+            new_pairs = matching.match_pairs(stored_tags(self.spark, self.folder), now)
+            gone = before.join(new_pairs, ["tag", "event_id"], "left_anti")
+            pair_changes = new_pairs.withColumn("deleted", F.lit(False)).unionByName(
+                gone.select("tag", "event_id", F.lit(True).alias("deleted")))
+        pairs_log = read_batches(self.spark, f"{self.folder}/pairs", PAIRS)
+        pairs_id = _next_id(pairs_log)
+        write_batch(pair_changes, f"{self.folder}/pairs", pairs_id)
+        written = read_batches(self.spark, f"{self.folder}/pairs", PAIRS).where(F.col("batch_id") == pairs_id)
+        self._refresh(written.drop("batch_id"), old_groups)
+
+    def _refresh(self, pair_changes: DataFrame, old_groups: DataFrame | None) -> None:
+        events = self.events()
+        groups = pair_changes.join(events, "event_id").select("tag", "city", "day")
+        if old_groups is not None:
+            groups = groups.unionByName(old_groups)
+        groups = groups.distinct()
+        matched = (
+            self.pairs().join(events, "event_id")
+            .join(groups, ["tag", "city", "day"], "left_semi")
+            .select(*matching.TAG_EVENT_COLUMNS)
+        )
+        catalog = streamed_catalog(self.spark, self.folder).join(
+            matched.select("event_id").distinct(), "event_id", "left_semi")
+        fresh = summary.event_summary(matched, summary.event_word_counts(catalog))
+        removed = groups.join(fresh, ["tag", "city", "day"], "left_anti").select(
+            "tag", "city", "day", F.lit(None).cast("bigint").alias("total_attending"),
+            F.lit(None).cast(ArrayType(WORD_COUNT)).alias("top_words"), F.lit(True).alias("deleted"))
+        changes = fresh.withColumn("deleted", F.lit(False)).unionByName(removed)
+        report_log = read_batches(self.spark, self.report, SUMMARY)
+        write_batch(changes, self.report, _next_id(report_log))
+
+
 def event_summary_job(spark: SparkSession, lines: DataFrame, tag_dict: DataFrame,
-                      pages: DataFrame, folder: str) -> tuple[list[StreamingQuery], Refresher]:
+                      pages: DataFrame, folder: str) -> tuple[list[StreamingQuery], SummaryMaintainer]:
     """Keep the event summary current while log lines and search pages arrive."""
-    def compute() -> DataFrame:
-        catalog = streamed_catalog(spark, folder)
-        matched = matching.tag_events(stored_tags(spark, folder), cat.normalized_events(catalog))
-        return summary.event_summary(matched, summary.event_word_counts(catalog))
-
-    refresh = Refresher(spark, folder, compute, ["tag", "city", "day"], SUMMARY)
-    queries = [tag_stream(lines, tag_dict, folder, refresh)]
-    queries += event_catalog_stream(pages, folder, refresh)
-    return queries, refresh
+    maintainer = SummaryMaintainer(spark, folder)
+    queries = [tag_stream(lines, tag_dict, folder, maintainer)]
+    queries += event_catalog_stream(pages, folder, maintainer)
+    return queries, maintainer
 
 
 def frequent_attendees_job(spark: SparkSession, lines: DataFrame, tag_dict: DataFrame,
@@ -236,4 +329,5 @@ __all__ = [
     "streamed_attendance",
     "streamed_catalog",
     "stored_tags",
+    "SummaryMaintainer",
 ]

@@ -116,3 +116,25 @@ def test_incremental_merge_is_idempotent(spark, small_dir):
     assert merge_log_batch(spark, again, d.tag_dict, d.city_dict, folder) == 0
     got = spark_rows(stored_city_day_tags(spark, folder))
     assert Counter(got) == Counter(spark_rows(city_day.city_day_tags(d.keys)))
+
+
+def test_event_summary_stream_moves_events_between_groups(spark, hand):
+    d = AudienceData(spark, hand)
+    line_paths, lines_in = staged_files(spark, d.bid_log, "log_file")
+    pages = read_table(spark, hand, "search_replies")
+    # page p08 (the newest version of e2) arrives before p04 (an older one
+    # in another city and day) and before the tags that match e2
+    page_paths, pages_in = staged_files(spark, pages, "page_id")
+    folder = new_job_folder(spark, "test-summary")
+    arrive(page_paths[:3], pages_in)
+    arrive(line_paths[:1], lines_in)
+    for rest in (True, False):
+        queries, report = ev.event_summary_job(
+            spark, read_stream(spark, lines_in, BID_LOG, max_files_per_trigger=1), d.tag_dict,
+            read_stream(spark, pages_in, SEARCH_REPLIES, max_files_per_trigger=2), folder)
+        await_all(queries)
+        if rest:
+            arrive(page_paths[3:], pages_in)
+            arrive(line_paths[1:], lines_in)
+    got = spark_rows(report.current())
+    assert Counter(got) == Counter(spark_rows(q.event_summary(spark, hand)))

@@ -74,3 +74,19 @@ def audience_run_in_checkpoint_dir(spark: SparkSession, data_dir: str) -> DataFr
     """audience_run writing into a fresh folder under the checkpoint folder."""
     out = f"{checkpoint_dir(spark).rstrip('/')}/runs/{uuid.uuid4().hex}"
     return audience_run(spark, data_dir, out)
+
+
+def ingest_enriched_logs(spark: SparkSession, data_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
+    """Write the enriched log table to ``<out_dir>/enriched_logs`` and the
+    rejected log and dictionary lines next to it; return the written table.
+
+    With ``strict`` nothing is written when any line is rejected."""
+    d = AudienceData(spark, data_dir)
+    if strict:
+        d.check_no_rejects()
+    out = out_dir.rstrip("/")
+    logs.log_rejects(d.bid_log).write.mode("overwrite").parquet(f"{out}/log_rejects")
+    dicts.dictionary_rejects(d.keyword_file, d.city_file).write.mode("overwrite").parquet(
+        f"{out}/dictionary_rejects")
+    d.enriched().write.mode("overwrite").parquet(f"{out}/enriched_logs")
+    return spark.read.parquet(f"{out}/enriched_logs")

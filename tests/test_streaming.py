@@ -138,3 +138,16 @@ def test_event_summary_stream_moves_events_between_groups(spark, hand):
             arrive(line_paths[1:], lines_in)
     got = spark_rows(report.current())
     assert Counter(got) == Counter(spark_rows(q.event_summary(spark, hand)))
+
+
+def test_catalog_upsert_twice_changes_nothing(spark, hand):
+    from tagtrail.plans.incremental import merge_search_pages, stored_catalog
+    pages = read_table(spark, hand, "search_replies")
+    folder = new_job_folder(spark, "test-upsert")
+    newest_first = pages.where(F.col("page_id") >= "p05")
+    merge_search_pages(spark, newest_first, folder)
+    merge_search_pages(spark, pages, folder)
+    first = spark_rows(stored_catalog(spark, folder))
+    merge_search_pages(spark, pages, folder)
+    assert Counter(spark_rows(stored_catalog(spark, folder))) == Counter(first)
+    assert Counter(first) == Counter(spark_rows(q.event_catalog(spark, hand)))

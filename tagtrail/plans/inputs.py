@@ -1,9 +1,9 @@
 """The stored inputs of one analysis and the relations derived from them.
 
 Derived relations are built lazily and shared, so a run that asks for many
-reports scans the bid log for the per-key counts once.  Small relations
-that are used as broadcast lookups (the two dictionaries and the tag set)
-are written to the checkpoint folder once and re-read from there.
+reports scans the bid log for the per-key counts once.  The tag set, which
+needs a pass over the whole log and is used as a broadcast lookup, is
+written to the checkpoint folder once and re-read from there.
 """
 
 from __future__ import annotations
@@ -62,13 +62,16 @@ class AudienceData:
         return self.table("attendee_replies")
 
     # dictionaries
+    # The dictionaries are small and cheap to rebuild from their files, so
+    # they are not written out; their row counts (for the broadcast check)
+    # are taken once per analysis.
     @cached_property
     def tag_dict(self) -> DataFrame:
-        return self._keep(dicts.keyword_dictionary(self.keyword_file))
+        return dicts.keyword_dictionary(self.keyword_file)
 
     @cached_property
     def city_dict(self) -> DataFrame:
-        return self._keep(dicts.city_dictionary(self.city_file))
+        return dicts.city_dictionary(self.city_file)
 
     # logs
     @cached_property

@@ -14,6 +14,7 @@ from tagtrail.session import checked_broadcast
 
 
 def empty_tags() -> F.Column:
+    """An empty tag list."""
     return F.array().cast("array<string>")
 
 

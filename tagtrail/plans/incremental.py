@@ -37,6 +37,7 @@ FILES = StructType([StructField("log_file", StringType())])
 
 
 def stored_city_day_tags(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The city-day tag table kept in ``folder``, optionally as it was before batch ``before``."""
     changes = read_batches(spark, f"{folder}/changes", GROUPS)
     if before is not None:
         changes = changes.where(F.col("batch_id") < before)

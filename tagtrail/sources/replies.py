@@ -99,10 +99,12 @@ def classify_pages(replies: DataFrame, page_schema, source: str, key_col: str) -
 
 
 def classify_search_pages(search_replies: DataFrame) -> DataFrame:
+    """Every search page with its verdict (see classify_pages)."""
     return classify_pages(search_replies, SEARCH_PAGE, "search", "request_key")
 
 
 def classify_attendee_pages(attendee_replies: DataFrame) -> DataFrame:
+    """Every attendee page with its verdict; request_key is the event_id."""
     return classify_pages(attendee_replies, ATTENDEE_PAGE, "attendee", "event_id")
 
 

@@ -50,6 +50,7 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, available_now: bool =
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the streaming queries to stop; raise if one failed."""
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:

@@ -100,6 +100,7 @@ def event_catalog_stream(pages: DataFrame, folder: str,
 
 
 def streamed_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The current catalog kept by event_catalog_stream."""
     return current_rows(read_batches(spark, f"{folder}/catalog", CATALOG), ["event_id"])
 
 
@@ -120,6 +121,7 @@ def attendance_stream(pages: DataFrame, folder: str,
 
 
 def streamed_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """The attendance triples written by attendance_stream."""
     return read_batches(spark, f"{folder}/attendance", ATTENDANCE).drop("batch_id")
 
 
@@ -134,6 +136,7 @@ def tag_stream(lines: DataFrame, tag_dict: DataFrame, folder: str,
 
 
 def stored_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The tags written by tag_stream."""
     schema = StructType([StructField("tag", StringType())])
     return read_batches(spark, f"{folder}/tags", schema).drop("batch_id")
 

@@ -68,6 +68,7 @@ def unique_tags_stream(lines: DataFrame, tag_dict: DataFrame, folder: str) -> St
 
 
 def streamed_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The tags written by unique_tags_stream."""
     schema = StructType([StructField("tag", StringType())])
     return spark.read.schema(schema).parquet(f"{folder}/tags")
 
@@ -100,6 +101,7 @@ def city_day_tags_stream(lines: DataFrame, tag_dict: DataFrame, city_dict: DataF
 
 
 def streamed_city_day_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The city-day tag table kept by city_day_tags_stream."""
     schema = StructType([
         StructField("city", StringType()), StructField("day", StringType()),
         StructField("tags", ArrayType(StringType())),

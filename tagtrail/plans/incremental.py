@@ -27,7 +27,7 @@ from tagtrail.operators.city_day import city_day_tags, merge_city_day_tags
 from tagtrail.operators.enrich import enriched_key_counts, log_key_counts
 from tagtrail.sources.logs import classify_log_lines
 from tagtrail.sources.replies import decode_search_replies
-from tagtrail.streaming.common import current_rows, read_batches, write_batch
+from tagtrail.streaming.common import current_rows, next_batch_id, read_batches, write_batch
 
 GROUPS = StructType([
     StructField("city", StringType()), StructField("day", StringType()),
@@ -49,7 +49,7 @@ def merge_log_batch(spark: SparkSession, lines: DataFrame, tag_dict: DataFrame,
     """Merge the not yet recorded files of ``lines`` into the table in
     ``folder``; return the number of files merged."""
     recorded = read_batches(spark, f"{folder}/files", FILES)
-    batch_id = (recorded.agg(F.max("batch_id")).first()[0] or 0) + 1
+    batch_id = next_batch_id(spark, f"{folder}/files")
     fresh = lines.join(recorded.select("log_file").distinct(), "log_file", "left_anti")
     files = fresh.select("log_file").distinct()
     n_files = files.count()
@@ -103,7 +103,7 @@ def merge_search_pages(spark: SparkSession, pages: DataFrame, folder: str) -> No
     merged, pairs = cat.upsert_catalog(stored, stored_pairs, decode_search_replies(pages))
     changed = merged.join(stored.select("event_id", "version"), ["event_id", "version"], "left_anti")
     new_pairs = pairs.join(stored_pairs, ["event_id", "request_id"], "left_anti")
-    batch_id = _next_batch(spark, f"{folder}/versions")
+    batch_id = next_batch_id(spark, f"{folder}/versions")
     write_batch(new_pairs, f"{folder}/pairs", batch_id)
     write_batch(changed, f"{folder}/versions", batch_id)
 
@@ -112,8 +112,3 @@ def stored_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog kept by merge_search_pages."""
     return cat.catalog_from_versions(_stored_versions(spark, folder).drop("version"),
                                      _stored_pairs(spark, folder))
-
-
-def _next_batch(spark: SparkSession, root: str) -> int:
-    log = read_batches(spark, root, StructType([]))
-    return (log.agg(F.max("batch_id")).first()[0] or 0) + 1

@@ -78,6 +78,21 @@ def current_rows(changes: DataFrame, keys: Sequence[str], deleted: str | None =
     return latest
 
 
+def next_batch_id(spark: SparkSession, root: str) -> int:
+    """One more than the largest batch folder number under ``root`` (1 when
+    there is none).  Counted from folder names, so batches that wrote no
+    rows still take their number."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return 1
+    prefix = f"{BATCH_COL}="
+    ids = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(p)
+           if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+    return max(ids, default=0) + 1
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -6,7 +6,8 @@ the set of requests that listed it, so pages may arrive in any order.
 Attendance is a streaming de-duplication.  The event summary and the
 attendee ranking depend on several streams and can move rows between
 groups, which streaming aggregation cannot retract; they are refreshed
-from the maintained tables after every micro-batch and stored as changes.
+from the maintained matched pairs after every micro-batch, touching only
+the groups and people a batch concerns, and stored as changes.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from tagtrail.sources.replies import (
     decode_attendee_replies,
     decode_search_replies,
 )
-from tagtrail.streaming.common import current_rows, read_batches, run_to_end, write_batch
+from tagtrail.streaming.common import current_rows, next_batch_id, read_batches, run_to_end, write_batch
 from tagtrail.streaming.logs import stream_tags
 
 CATALOG = StructType([
@@ -90,7 +91,7 @@ def event_catalog_stream(pages: DataFrame, folder: str,
     Changed catalog rows go to ``<folder>/catalog``; bad pages to
     ``<folder>/bad_search_pages``.  ``after_batch``, when given, is called
     with the source name, the batch and the batch's store function, and
-    runs the store (see Refresher and SummaryMaintainer)."""
+    runs the store (see PairTracker)."""
     def write(df: DataFrame, batch_id: int) -> None:
         _store(after_batch, "catalog", df, lambda: write_batch(df, f"{folder}/catalog", batch_id))
 
@@ -141,66 +142,23 @@ def stored_tags(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/tags", schema).drop("batch_id")
 
 
-SUMMARY = StructType([
-    StructField("tag", StringType()),
-    StructField("city", StringType()),
-    StructField("day", StringType()),
-    StructField("total_attending", LongType()),
-    StructField("top_words", ArrayType(WORD_COUNT)),
-    StructField("deleted", BooleanType()),
-])
-
-RANKING = StructType([
-    StructField("rank", LongType()),
-    StructField("user_id", StringType()),
-    StructField("user_name", StringType()),
-    StructField("count", LongType()),
-])
-
-
-class Refresher:
-    """Recomputes a report from the maintained tables after a micro-batch of
-    any input stream and stores what changed.
-
-    Streams of one job store their batches and refresh under one lock, so
-    a refresh never sees a batch being written.  Refresh numbers
-    continue from the stored ones, so a restarted job appends after them."""
-
-    def __init__(self, spark: SparkSession, folder: str, compute: Callable[[], DataFrame],
-                 keys: list[str], schema: StructType):
-        self.spark = spark
-        self.root = f"{folder}/report"
-        self.compute = compute
-        self.keys = keys
-        self.schema = schema
-        self.lock = threading.Lock()
-
-    def stored(self) -> DataFrame:
-        return read_batches(self.spark, self.root, self.schema)
-
-    def current(self) -> DataFrame:
-        return current_rows(self.stored(), self.keys, deleted="deleted")
-
-    def __call__(self, _source: str, _batch: DataFrame, store: Callable[[], None]) -> None:
-        """Store one micro-batch of an input stream, then refresh the report."""
-        with self.lock:
-            store()
-            stored = self.stored()
-            next_id = (stored.agg(F.max("batch_id")).first()[0] or 0) + 1
-            old = current_rows(stored, self.keys, deleted="deleted")
-            new = self.compute()
-            values = [c for c in new.columns if c not in self.keys]
-            joined = old.alias("o").join(new.alias("n"), self.keys, "full")
-            same = F.lit(True)
-            for c in values:
-                same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-            gone = F.col(f"n.{values[0]}").isNull() & F.col(f"o.{values[0]}").isNotNull()
-            changes = joined.where(~same).select(
-                *self.keys,
-                *[F.when(gone, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c) for c in values],
-                gone.alias("deleted"),
-            )
-            write_batch(changes, self.root, next_id)
+def write_diff(spark: SparkSession, root: str, keys: list[str], schema: StructType, new: DataFrame) -> None:
+    """Store the rows of ``new`` that differ from the current table under
+    ``root``, and a deleted marker for keys that are no longer in it."""
+    stored = read_batches(spark, root, schema)
+    old = current_rows(stored, keys, deleted="deleted")
+    values = [c for c in new.columns if c not in keys]
+    joined = old.alias("o").join(new.alias("n"), keys, "full")
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    gone = F.col(f"n.{values[0]}").isNull() & F.col(f"o.{values[0]}").isNotNull()
+    changes = joined.where(~same).select(
+        *keys,
+        *[F.when(gone, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c) for c in values],
+        gone.alias("deleted"),
+    )
+    write_batch(changes, root, next_batch_id(spark, root))
 
 
 PAIRS = StructType([
@@ -210,21 +168,14 @@ PAIRS = StructType([
 ])
 
 
-def _next_id(df: DataFrame) -> int:
-    return (df.agg(F.max("batch_id")).first()[0] or 0) + 1
-
-
-class SummaryMaintainer:
-    """Keeps the event summary current by recomputing only the groups that
-    a micro-batch touches.
+class PairTracker:
+    """Keeps the matched (tag, event) pairs of a streaming job current.
 
-    New tags are matched against the current catalog; changed events are
-    matched against all tags.  The matched (tag, event) pairs are kept as a
-    change table, so an event that moves to another city or day, or stops
-    matching a tag, leaves its old group.  Only the groups of added or
-    removed pairs are recomputed, from the pairs and the catalog as they
-    are after the batch; a group left without pairs is removed.  Stores and
-    refreshes run under one lock."""
+    New tags are matched against the current catalog; events whose version
+    changed are matched again against all tags.  Added and removed pairs
+    are stored as a change table.  Subclasses update their report from
+    those changes.  Stores and updates run under one lock, so an update
+    never sees a batch being written."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -239,10 +190,6 @@ class SummaryMaintainer:
     def events(self) -> DataFrame:
         return cat.normalized_events(streamed_catalog(self.spark, self.folder))
 
-    def current(self) -> DataFrame:
-        return current_rows(read_batches(self.spark, self.report, SUMMARY), ["tag", "city", "day"],
-                            deleted="deleted")
-
     def __call__(self, source: str, batch: DataFrame, store: Callable[[], None]) -> None:
         with self.lock:
             # The batch is read several times; keep it instead of re-running
@@ -254,29 +201,52 @@ class SummaryMaintainer:
     def _apply(self, source: str, batch: DataFrame, store: Callable[[], None]) -> None:
         if source == "tags":
             store()
-            new_pairs = matching.match_pairs(batch, self.events())
+            touched = matching.match_pairs(batch, self.events())
+            delta = touched.withColumn("deleted", F.lit(False))
             old_groups = None
-            pair_changes = new_pairs.withColumn("deleted", F.lit(False))
-        else:
+        elif source == "catalog":
             changed = batch.select("event_id").distinct()
-            before = self.pairs().join(changed, "event_id", "left_semi")
-            old_groups = before.join(self.events(), "event_id").select("tag", "city", "day")
-            old_groups = materialize(old_groups)
+            before = materialize(self.pairs().join(changed, "event_id", "left_semi").select("tag", "event_id"))
+            old_groups = materialize(before.join(self.events(), "event_id").select("tag", "city", "day"))
             store()
             now = self.events().join(changed, "event_id", "left_semi")
-            new_pairs = matching.match_pairs(stored_tags(self.spark, self.folder), now)
-            gone = before.join(new_pairs, ["tag", "event_id"], "left_anti")
-            pair_changes = new_pairs.withColumn("deleted", F.lit(False)).unionByName(
-                gone.select("tag", "event_id", F.lit(True).alias("deleted")))
-        pairs_log = read_batches(self.spark, f"{self.folder}/pairs", PAIRS)
-        pairs_id = _next_id(pairs_log)
-        write_batch(pair_changes, f"{self.folder}/pairs", pairs_id)
+            touched = materialize(matching.match_pairs(stored_tags(self.spark, self.folder), now))
+            added = touched.join(before, ["tag", "event_id"], "left_anti")
+            gone = before.join(touched, ["tag", "event_id"], "left_anti")
+            delta = added.withColumn("deleted", F.lit(False)).unionByName(
+                gone.withColumn("deleted", F.lit(True)))
+        else:
+            store()
+            self.on_other(source, batch)
+            return
+        pairs_id = next_batch_id(self.spark, f"{self.folder}/pairs")
+        write_batch(delta, f"{self.folder}/pairs", pairs_id)
         written = read_batches(self.spark, f"{self.folder}/pairs", PAIRS).where(F.col("batch_id") == pairs_id)
-        self._refresh(written.drop("batch_id"), old_groups)
+        self.on_pairs(written.drop("batch_id"), touched, old_groups)
+
+    def on_pairs(self, delta: DataFrame, touched: DataFrame, old_groups: DataFrame | None) -> None:
+        """React to stored pair changes; ``touched`` holds every current pair
+        of the batch's new tags or changed events."""
+
+    def on_other(self, source: str, batch: DataFrame) -> None:
+        """React to a stored batch of another input."""
+
 
-    def _refresh(self, pair_changes: DataFrame, old_groups: DataFrame | None) -> None:
+class SummaryMaintainer(PairTracker):
+    """Keeps the event summary current by recomputing only the groups that
+    a micro-batch touches: the groups of new tags' pairs and the old and new
+    groups of changed events.  Those groups are recomputed from the pairs
+    and the catalog as they are after the batch; a group left without pairs
+    is removed, so an event that moves to another city or day, or stops
+    matching a tag, leaves its old group."""
+
+    def current(self) -> DataFrame:
+        return current_rows(read_batches(self.spark, self.report, SUMMARY), ["tag", "city", "day"],
+                            deleted="deleted")
+
+    def on_pairs(self, delta: DataFrame, touched: DataFrame, old_groups: DataFrame | None) -> None:
         events = self.events()
-        groups = pair_changes.join(events, "event_id").select("tag", "city", "day")
+        groups = touched.join(events, "event_id").select("tag", "city", "day")
         if old_groups is not None:
             groups = groups.unionByName(old_groups)
         groups = groups.distinct()
@@ -292,8 +262,76 @@ class SummaryMaintainer:
             "tag", "city", "day", F.lit(None).cast("bigint").alias("total_attending"),
             F.lit(None).cast(ArrayType(WORD_COUNT)).alias("top_words"), F.lit(True).alias("deleted"))
         changes = fresh.withColumn("deleted", F.lit(False)).unionByName(removed)
-        report_log = read_batches(self.spark, self.report, SUMMARY)
-        write_batch(changes, self.report, _next_id(report_log))
+        write_batch(changes, self.report, next_batch_id(self.spark, self.report))
+
+
+COUNTS = StructType([
+    StructField("user_id", StringType()),
+    StructField("user_name", StringType()),
+    StructField("count", LongType()),
+    StructField("deleted", BooleanType()),
+])
+
+
+class RankingMaintainer(PairTracker):
+    """Keeps per-person counts and the top-n ranking current.
+
+    A person's count is the sum, over the events they attend, of the number
+    of tags matching the event.  Changed pairs change an event's number of
+    tags, and new attendance triples add events to people; only the counts
+    of the people concerned are updated, as a change table.  The ranking is
+    then taken from the current counts and stored when it changes."""
+
+    def __init__(self, spark: SparkSession, folder: str, n: int = att.TOP_N):
+        super().__init__(spark, folder)
+        self.n = n
+        self.counts_root = f"{folder}/counts"
+
+    def counts(self) -> DataFrame:
+        return current_rows(read_batches(self.spark, self.counts_root, COUNTS), att.PERSON, deleted="deleted")
+
+    def current(self) -> DataFrame:
+        return current_rows(read_batches(self.spark, self.report, RANKED), ["rank"], deleted="deleted")
+
+    def on_pairs(self, delta: DataFrame, touched: DataFrame, old_groups: DataFrame | None) -> None:
+        dk = delta.groupBy("event_id").agg(
+            F.sum(F.when(F.col("deleted"), -1).otherwise(1)).alias("_dk"))
+        people = streamed_attendance(self.spark, self.folder).join(dk, "event_id")
+        self._add(people.groupBy(*att.PERSON).agg(F.sum("_dk").alias("_d")))
+
+    def on_other(self, source: str, batch: DataFrame) -> None:
+        k = self.pairs().groupBy("event_id").agg(F.count(F.lit(1)).alias("_k"))
+        self._add(batch.join(k, "event_id").groupBy(*att.PERSON).agg(F.sum("_k").alias("_d")))
+
+    def _add(self, deltas: DataFrame) -> None:
+        deltas = materialize(deltas.where(F.col("_d") != 0))
+        old = self.counts()
+        same_person = (F.col("d.user_id") == F.col("o.user_id")) & F.col("d.user_name").eqNullSafe(
+            F.col("o.user_name"))
+        new = deltas.alias("d").join(old.alias("o"), same_person, "left").select(
+            F.col("d.user_id").alias("user_id"), F.col("d.user_name").alias("user_name"),
+            (F.coalesce(F.col("o.count"), F.lit(0)) + F.col("d._d")).cast("bigint").alias("count"),
+        ).withColumn("deleted", F.col("count") <= 0)
+        write_batch(new, self.counts_root, next_batch_id(self.spark, self.counts_root))
+        write_diff(self.spark, self.report, ["rank"], RANKED, att.frequent_attendees(self.counts(), self.n))
+
+
+SUMMARY = StructType([
+    StructField("tag", StringType()),
+    StructField("city", StringType()),
+    StructField("day", StringType()),
+    StructField("total_attending", LongType()),
+    StructField("top_words", ArrayType(WORD_COUNT)),
+    StructField("deleted", BooleanType()),
+])
+
+RANKED = StructType([
+    StructField("rank", LongType()),
+    StructField("user_id", StringType()),
+    StructField("user_name", StringType()),
+    StructField("count", LongType()),
+    StructField("deleted", BooleanType()),
+])
 
 
 def event_summary_job(spark: SparkSession, lines: DataFrame, tag_dict: DataFrame,
@@ -307,21 +345,14 @@ def event_summary_job(spark: SparkSession, lines: DataFrame, tag_dict: DataFrame
 
 def frequent_attendees_job(spark: SparkSession, lines: DataFrame, tag_dict: DataFrame,
                            search_pages: DataFrame, attendee_pages: DataFrame,
-                           folder: str) -> tuple[list[StreamingQuery], Refresher]:
+                           folder: str) -> tuple[list[StreamingQuery], RankingMaintainer]:
     """Keep the top-20 attendee ranking current while log lines, search pages
     and attendee pages arrive."""
-    def compute() -> DataFrame:
-        catalog = streamed_catalog(spark, folder)
-        matched = matching.tag_events(stored_tags(spark, folder), cat.normalized_events(catalog))
-        counts = att.attendee_counts(matched, streamed_attendance(spark, folder))
-        return att.frequent_attendees(counts)
-
-    ranking = StructType(list(RANKING.fields) + [StructField("deleted", BooleanType())])
-    refresh = Refresher(spark, folder, compute, ["rank"], ranking)
-    queries = [tag_stream(lines, tag_dict, folder, refresh)]
-    queries += event_catalog_stream(search_pages, folder, refresh)
-    queries += attendance_stream(attendee_pages, folder, refresh)
-    return queries, refresh
+    maintainer = RankingMaintainer(spark, folder)
+    queries = [tag_stream(lines, tag_dict, folder, maintainer)]
+    queries += event_catalog_stream(search_pages, folder, maintainer)
+    queries += attendance_stream(attendee_pages, folder, maintainer)
+    return queries, maintainer
 
 
 __all__ = [
@@ -332,5 +363,7 @@ __all__ = [
     "streamed_attendance",
     "streamed_catalog",
     "stored_tags",
+    "PairTracker",
+    "RankingMaintainer",
     "SummaryMaintainer",
 ]

@@ -151,3 +151,26 @@ def test_catalog_upsert_twice_changes_nothing(spark, hand):
     merge_search_pages(spark, pages, folder)
     assert Counter(spark_rows(stored_catalog(spark, folder))) == Counter(first)
     assert Counter(first) == Counter(spark_rows(q.event_catalog(spark, hand)))
+
+
+def test_ranking_stream_follows_tags_versions_and_attendees(spark, hand):
+    from tagtrail.schemas import ATTENDEE_REPLIES
+    d = AudienceData(spark, hand)
+    line_paths, lines_in = staged_files(spark, d.bid_log, "log_file")
+    page_paths, pages_in = staged_files(spark, read_table(spark, hand, "search_replies"), "page_id")
+    att_paths, att_in = staged_files(spark, read_table(spark, hand, "attendee_replies"), "page_id")
+    folder = new_job_folder(spark, "test-ranking")
+    arrive(att_paths[:2], att_in)
+    arrive(page_paths[:4], pages_in)
+    for rest in (True, False):
+        queries, report = ev.frequent_attendees_job(
+            spark, read_stream(spark, lines_in, BID_LOG, max_files_per_trigger=1), d.tag_dict,
+            read_stream(spark, pages_in, SEARCH_REPLIES, max_files_per_trigger=3),
+            read_stream(spark, att_in, ATTENDEE_REPLIES, max_files_per_trigger=1), folder)
+        await_all(queries)
+        if rest:
+            arrive(line_paths, lines_in)
+            arrive(page_paths[4:], pages_in)
+            arrive(att_paths[2:], att_in)
+    got = spark_rows(report.current())
+    assert Counter(got) == Counter(spark_rows(q.frequent_attendees(spark, hand)))

@@ -36,7 +36,8 @@ def test_top_attendees_is_a_partial_top_n(spark, small_dir):
 
 def test_enrichment_broadcasts_dictionaries(spark, small_dir):
     text = plan(q.enriched_logs(spark, small_dir))
-    assert text.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in text
+    assert "BroadcastHashJoin [tags_id" in text and "BroadcastHashJoin [city_id" in text
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
 
 
 def test_log_line_split_once(spark, small_dir):

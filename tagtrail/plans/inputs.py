@@ -37,6 +37,13 @@ class AudienceData:
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.reuse else df
 
+    def share(self, name: str) -> DataFrame:
+        """Write the derived relation ``name`` to the checkpoint folder once;
+        every later use in this analysis reads the written table."""
+        kept = materialize(getattr(self, name))
+        self.__dict__[name] = kept
+        return kept
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

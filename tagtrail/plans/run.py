@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtrail.operators import attendees as att
 from tagtrail.operators import city_day, reports
 from tagtrail.plans.inputs import AudienceData
-from tagtrail.session import checkpoint_dir, materialize
+from tagtrail.session import checkpoint_dir
 from tagtrail.sources import dictionaries as dicts
 from tagtrail.sources import logs, replies
 
@@ -54,13 +54,13 @@ def audience_run(spark: SparkSession, data_dir: str, out_dir: str, strict: bool
     table("bad_reply_pages", replies.bad_reply_pages(d.search_replies, d.attendee_replies))
 
     # Tags per city and day, from the per-key counts (one pass over the log).
-    d.__dict__["key_counts"] = materialize(d.key_counts)
+    d.share("key_counts")
     sets = table("city_day_tags", city_day.city_day_tags(d.keys))
     text("city_tags_report", reports.city_tags_report(sets))
     text("unique_tags_report", reports.unique_tags_report(d.tags))
 
     # One set of matched events for the summary and the ranking.
-    d.__dict__["matched"] = table("tag_events", d.matched)
+    table("tag_events", d.share("matched"))
     summary = table("event_summary", d.summary)
     text("event_summary_report", reports.event_summary_report(summary))
     top = table("frequent_attendees", att.frequent_attendees(d.counts))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtrail.operators import catalog as cat
 from tagtrail.operators import city_day, enrich, matching, summary
@@ -18,7 +19,8 @@ from tagtrail.operators import attendees as att
 from tagtrail.session import materialize
 from tagtrail.sources import dictionaries as dicts
 from tagtrail.sources import logs, replies
-from tagtrail.sources.tables import read_table
+from tagtrail.operators.ordering import with_rank
+from tagtrail.sources.tables import read_table, read_text_lines
 
 
 class RejectedInputError(ValueError):
@@ -37,6 +39,23 @@ class AudienceData:
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.reuse else df
 
+    @classmethod
+    def from_text(cls, spark: SparkSession, logs_path: str, tags_path: str, cities_path: str,
+                  replies_dir: str | None = None) -> "AudienceData":
+        """Inputs from raw text files: bid-log lines, the tag dictionary and
+        the city dictionary (each a file, folder or glob), plus optionally a
+        folder holding the two stored reply tables.
+
+        Dictionary lines are numbered across all their files in file-name
+        order, so the first line of the first file is the header."""
+        data = cls(spark, replies_dir or "")
+        data.__dict__["bid_log"] = read_text_lines(spark, logs_path)
+        for name, path in (("keyword_file", tags_path), ("city_file", cities_path)):
+            lines = read_text_lines(spark, path)
+            numbered = with_rank(lines, [F.asc("log_file"), F.asc("line_no")], out="_pos")
+            data.__dict__[name] = numbered.select(F.col("_pos").alias("line_no"), "value")
+        return data
+
     def share(self, name: str) -> DataFrame:
         """Write the derived relation ``name`` to the checkpoint folder once;
         every later use in this analysis reads the written table."""

@@ -21,9 +21,11 @@ from tagtrail.sources import dictionaries as dicts
 from tagtrail.sources import logs, replies
 
 
-def audience_run(spark: SparkSession, data_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
+def audience_run(spark: SparkSession, data_dir: str | AudienceData, out_dir: str,
+                 strict: bool = False) -> DataFrame:
     """Write every output of a run under ``out_dir`` and return a manifest
-    (output, path, rows).
+    (output, path, rows).  ``data_dir`` is a folder of input tables or an
+    AudienceData (for example one read from text files).
 
     Tables: enriched_logs, log_rejects, dictionary_rejects, bad_reply_pages,
     city_day_tags, event_summary, frequent_attendees.  Text reports:
@@ -31,7 +33,7 @@ def audience_run(spark: SparkSession, data_dir: str, out_dir: str, strict: bool
     attendee_report (as a table).  With ``strict`` the run stops before
     writing anything when any input line is rejected.
     """
-    d = AudienceData(spark, data_dir)
+    d = data_dir if isinstance(data_dir, AudienceData) else AudienceData(spark, data_dir)
     if strict:
         d.check_no_rejects()
     out = out_dir.rstrip("/")

@@ -54,3 +54,29 @@ def test_audience_run_writes_every_output(spark, hand):
     assert [r.value for r in lines] == ["Unique tags: ", "art", "chess", "food", "jazz"]
     report = [r.value for r in spark.read.text(os.path.join(out, "run", "event_summary_report")).collect()]
     assert report[0].startswith("TAG : chess,      CITY : Unknown,      DATE : 2000-01-01,      ATTENDS : 7,")
+
+
+def test_text_inputs_give_the_same_reports(spark, hand):
+    """The hand-worked set written out as text files reads back to the same
+    city-day tags and event summary."""
+    from tagtrail.operators import city_day
+    from tagtrail.plans import queries as q
+    from tests.compare import spark_rows
+    from tests.hand_case import CITY_LINES, LOG_LINES, TAG_LINES
+    folder = tempfile.mkdtemp(prefix="tagtrail-text-in-")
+    logs_dir = os.path.join(folder, "logs")
+    os.makedirs(logs_dir)
+    files: dict[str, list[str]] = {}
+    for name, _, value in LOG_LINES:
+        files.setdefault(name.replace("/", "_"), []).append(value)
+    for name, lines in files.items():
+        with open(os.path.join(logs_dir, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    for name, lines in (("tags.txt", TAG_LINES), ("cities.txt", CITY_LINES)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    data = AudienceData.from_text(spark, logs_dir, os.path.join(folder, "tags.txt"),
+                                  os.path.join(folder, "cities.txt"), hand)
+    got = spark_rows(city_day.city_day_tags(data.keys))
+    assert sorted(map(repr, got)) == sorted(map(repr, spark_rows(q.city_day_tags(spark, hand))))
+    assert sorted(map(repr, spark_rows(data.summary))) == sorted(map(repr, spark_rows(q.event_summary(spark, hand))))

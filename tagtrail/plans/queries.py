@@ -4,10 +4,8 @@ DataFrame over the Parquet inputs in ``data_dir``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagtrail.operators import attendees as att
-from tagtrail.operators import catalog as cat
 from tagtrail.operators import city_day, matching, quality, reports, summary
 from tagtrail.plans.inputs import AudienceData
 from tagtrail.sources import dictionaries as dicts

@@ -5,23 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtrail.operators.ordering import with_rank
 from tagtrail.session import checked_broadcast
 
 
-def _first_copies(bid_log: DataFrame) -> DataFrame:
-    # One row per distinct line value with its earliest (log_file, line_no).
-    # Exact duplicate detection needs the value as the shuffle key; min() is
-    # combined in every task before the shuffle.
-    return bid_log.groupBy("value").agg(
+# A line's place in file order packed into one long: the file's rank in
+# code-point order of log_file in the high bits, line_no in the low 40 bits
+# (line numbers stay below 2^40).  A long minimum aggregates in a hash map,
+# where a minimum over (log_file, line_no) structs would sort every line value.
+_LINE_BITS = 40
+
+
+def file_ranks(bid_log: DataFrame) -> DataFrame:
+    """log_file, file_rank: the distinct log files numbered in code-point
+    order, one row per file."""
+    return with_rank(bid_log.select("log_file").distinct(), [F.asc("log_file")], out="file_rank")
+
+
+def _placed(bid_log: DataFrame, ranks: DataFrame) -> DataFrame:
+    key = F.shiftleft(F.col("file_rank"), _LINE_BITS) + F.col("line_no")
+    return bid_log.join(checked_broadcast(ranks), "log_file").select(
+        "value", "file_rank", key.alias("_place"))
+
+
+def _first_copies(bid_log: DataFrame, ranks: DataFrame) -> DataFrame:
+    # One row per distinct line value with the place of its first copy.
+    # Exact duplicate detection needs the value as the shuffle key; counts
+    # and minimums are combined in every task before the shuffle.
+    return _placed(bid_log, ranks).groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("log_file", "line_no")).alias("first"),
+        F.min("_place").alias("_first"),
     )
 
 
+def _unplace(first: str) -> list:
+    return [
+        F.col("log_file").alias("first_file"),
+        F.col(first).bitwiseAND(F.lit((1 << _LINE_BITS) - 1)).alias("first_line_no"),
+    ]
+
+
 def log_quality_by_file(classified: DataFrame, bid_log: DataFrame,
                         tag_dict: DataFrame, city_dict: DataFrame) -> DataFrame:
     """Per log file: lines, accepted, rejected, unknown_city, unknown_tags and
-    repeated (lines whose value already occurred earlier in file order)."""
+    repeated (lines whose value already occurred earlier in file order).
+
+    A file's repeated lines are its lines minus the distinct values whose
+    first copy it holds, so no per-line comparison is needed."""
     known_city = checked_broadcast(city_dict.select("city_id", F.lit(True).alias("_city_known")))
     known_tags = checked_broadcast(tag_dict.select("tags_id", F.lit(True).alias("_tags_known")))
     flagged = (
@@ -37,10 +67,13 @@ def log_quality_by_file(classified: DataFrame, bid_log: DataFrame,
         F.count(F.when(ok & F.col("_city_known").isNull(), 1)).alias("unknown_city"),
         F.count(F.when(ok & F.col("_tags_known").isNull(), 1)).alias("unknown_tags"),
     )
+    ranks = file_ranks(bid_log)
     firsts = (
-        _first_copies(bid_log.select("log_file", "line_no", "value"))
-        .groupBy(F.col("first.log_file").alias("log_file"))
+        _first_copies(bid_log.select("log_file", "line_no", "value"), ranks)
+        .groupBy(F.shiftright("_first", _LINE_BITS).alias("file_rank"))
         .agg(F.count(F.lit(1)).alias("_firsts"))
+        .join(checked_broadcast(ranks), "file_rank")
+        .select("log_file", "_firsts")
     )
     return (
         per_file.join(firsts, "log_file", "left")
@@ -52,17 +85,27 @@ def log_quality_by_file(classified: DataFrame, bid_log: DataFrame,
 
 
 def repeated_log_lines(bid_log: DataFrame) -> DataFrame:
-    """Values held by two or more lines: copies, first copy and file count."""
-    return (
-        bid_log.groupBy("value")
+    """Values held by two or more lines: copies, first copy and file count.
+
+    One hash aggregation by value: the count, the packed place of the first
+    copy and the set of file ranks (at most the number of files) are all
+    combined in every task before the shuffle."""
+    ranks = file_ranks(bid_log)
+    per_value = (
+        _placed(bid_log.select("log_file", "line_no", "value"), ranks)
+        .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.min(F.struct("log_file", "line_no")).alias("first"),
-            F.count_distinct("log_file").alias("files"),
+            F.min("_place").alias("_first"),
+            F.size(F.collect_set("file_rank")).cast("bigint").alias("files"),
         )
         .where(F.col("copies") >= 2)
-        .select("value", "copies", F.col("first.log_file").alias("first_file"),
-                F.col("first.line_no").alias("first_line_no"), "files")
+    )
+    first = F.shiftright("_first", _LINE_BITS).alias("file_rank")
+    return (
+        per_value.select("value", "copies", "files", "_first", first)
+        .join(checked_broadcast(ranks), "file_rank")
+        .select("value", "copies", *_unplace("_first"), "files")
     )
 
 

@@ -11,8 +11,9 @@ from tagtrail.session import checked_broadcast
 
 # A line's place in file order packed into one long: the file's rank in
 # code-point order of log_file in the high bits, line_no in the low 40 bits
-# (line numbers stay below 2^40).  A long minimum aggregates in a hash map,
-# where a minimum over (log_file, line_no) structs would sort every line value.
+# (line numbers stay below 2^40, file ranks below 2^23, about eight million
+# files).  A long minimum aggregates in a hash map, where a minimum over
+# (log_file, line_no) structs would sort every line value.
 _LINE_BITS = 40
 
 

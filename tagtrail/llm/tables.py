@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtrail.llm.licences import known_licences, scan_licences
+from tagtrail.llm.merkle import fingerprint_edits
 from tagtrail.llm.mixing import mix_sources
+from tagtrail.llm.near_copies import link_near_copies
+from tagtrail.llm.pieces import encode_pieces
 from tagtrail.llm.sharding import shard_documents
+from tagtrail.llm.toxicity import learn_stems, score_toxicity
 from tagtrail.llm.url_filter import judge_urls
 from tagtrail.llm.vector_search import top_k
 
@@ -40,3 +45,33 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_documents(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "copies")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence that each document is, and those it names."""
+    return scan_licences(_table(spark, data_dir, "documents"), known_licences(spark))
+
+
+def text_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subword pieces of every document, and whether they decode to its text."""
+    coded = _table(spark, data_dir, "documents").select("doc_id", encode_pieces(F.col("text")).alias("_coded"))
+    return coded.select("doc_id", "_coded.pieces", F.size("_coded.pieces").alias("n_pieces"), "_coded.exact")
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle fingerprints of every document and of an edited copy of it."""
+    return fingerprint_edits(_table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; one in five stays out of the learning."""
+    docs, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    stems = learn_stems(docs, labels, ~held_out)
+    return (docs.select("doc_id", held_out.alias("held_out"), score_toxicity(F.col("text"), stems).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near copies and number of links of every document."""
+    return link_near_copies(_table(spark, data_dir, "documents"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.llm.licences import known_licences, scan_licences
+from tagtrail.llm.lm_scoring import score_texts
 from tagtrail.llm.merkle import fingerprint_edits
 from tagtrail.llm.mixing import mix_sources
 from tagtrail.llm.near_copies import link_near_copies
@@ -63,10 +64,15 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint_edits(_table(spark, data_dir, "documents"))
 
 
+def _one_in(n: int) -> Column:
+    """A lasting choice of one document in n by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n == 0, F.lit(False))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; one in five stays out of the learning."""
     docs, labels = (_table(spark, data_dir, name) for name in ("documents", "labels"))
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    held_out = _one_in(5)
     stems = learn_stems(docs, labels, ~held_out)
     return (docs.select("doc_id", held_out.alias("held_out"), score_toxicity(F.col("text"), stems).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
@@ -75,3 +81,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near copies and number of links of every document."""
     return link_near_copies(_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model and word-count scores; one document in ten stays out of training."""
+    return score_texts(_table(spark, data_dir, "documents"), _one_in(10))

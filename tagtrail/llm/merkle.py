@@ -1,6 +1,6 @@
 """Fingerprints of texts as Merkle trees.
 
-A text is cut into phrases of four words, which together hold every character.
+A text is cut into phrases of six words, which together hold every character.
 Phrases hang under their paragraph (a line) and paragraphs under their section
 (up to a blank line).  A fingerprint holds the root digest and the short
 digests of all phrases in their branches: equal roots mean equal texts, and
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.session import materialize
 
-_PHRASE = re.compile(r"\s*(?:\S{1,64}\s*){1,4}|\s+")
+_PHRASE = re.compile(r"\s*(?:\S{1,64}\s*){1,6}|\s+")
 _LEAF_BYTES = 3
 _LEAF_CHARS = 4  # base64 of a leaf's digest
 

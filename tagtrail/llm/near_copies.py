@@ -147,12 +147,15 @@ def link_near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
     texts = materialize(rows.where(F.col("paths").isNotNull()).groupBy("text_id").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("paths").alias("paths")))
 
-    placed = texts.select("text_id", F.posexplode("paths").alias("run", "bucket"))
+    placed = texts.select("text_id", "first_id", F.posexplode("paths").alias("run", "bucket"))
     full = materialize(placed.groupBy("run", "bucket").agg(F.count("*").alias("held")).where("held > 1"))
     # A text with its paths, once for every bucket that it shares.
     shared = materialize(placed.join(full, ["run", "bucket"]))
-    busy = shared.select("text_id").distinct()
-    sets = (docs.select("text", text_id.alias("text_id")).join(busy, "text_id", "left_semi")
+    # One document per text, found by its id too, so that equal texts spread.  A
+    # merge join at any size, as the texts in question grow with the corpus.
+    busy = shared.select(F.col("text_id").alias("_busy"), "first_id").distinct().hint("merge")
+    sets = (docs.select("doc_id", "text", text_id.alias("text_id"))
+            .join(busy, (F.col("text_id") == F.col("_busy")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
             .select("text_id", tokens_of("text").alias("tokens")).groupBy("text_id").agg(F.first("tokens").alias("tokens")))
     blocks = F.ceil(F.col("held") / BLOCK).cast("int")
     pairs = (shared.withColumn("block", F.pmod(F.xxhash64("text_id", "run"), blocks).cast("int"))

@@ -36,6 +36,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Let the file system remove a table of this run when the session's process ends."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(where)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the checkpoint folder and return a
     frame reading it back, with the row count remembered.
@@ -48,7 +54,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    _delete_at_exit(spark, path)
     table = spark.read.parquet(path)
     setattr(table, "_tagtrail_rows", table.count())
     return table

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.session import checked_broadcast
 
 
 def empty_tags() -> F.Column:
@@ -20,13 +19,13 @@ def empty_tags() -> F.Column:
 
 def attach_tags(logs: DataFrame, tag_dict: DataFrame) -> DataFrame:
     """Add ``tags``: the dictionary list for tags_id, empty when absent."""
-    joined = logs.join(checked_broadcast(tag_dict), "tags_id", "left")
+    joined = logs.join(tag_dict, "tags_id", "left")
     return joined.withColumn("tags", F.coalesce(F.col("tags"), empty_tags()))
 
 
 def attach_city(logs: DataFrame, city_dict: DataFrame) -> DataFrame:
     """Add ``city``: the dictionary name for city_id, null when absent."""
-    return logs.join(checked_broadcast(city_dict), "city_id", "left")
+    return logs.join(city_dict, "city_id", "left")
 
 
 def enriched_logs(parsed: DataFrame, tag_dict: DataFrame, city_dict: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.text import UNKNOWN_CITY, DEFAULT_DAY, words
-from tagtrail.session import checked_broadcast
 
 TAG_EVENT_COLUMNS = ["tag", "event_id", "name", "description", "attending_count", "city", "day"]
 EVENT_STRUCT_FIELDS = ["event_id", "name", "description", "attending_count", "city", "day"]
@@ -38,7 +37,7 @@ def event_words(events: DataFrame) -> DataFrame:
 
 def match_pairs(tags: DataFrame, events: DataFrame) -> DataFrame:
     """tag, event_id for every tag whose words all occur in the event."""
-    tw = checked_broadcast(tag_words(tags))
+    tw = tag_words(tags)
     return (
         event_words(events)
         .join(tw, "word")
@@ -91,7 +90,7 @@ def service_pairs(tags: DataFrame, decoded_search: DataFrame) -> DataFrame:
     """tag, event_id: distinct pairs the search service returned for a tag
     that the logs refer to (request key equal to the tag, case included)."""
     pairs = decoded_search.select(F.col("request_key").alias("tag"), "event_id").distinct()
-    return pairs.join(checked_broadcast(tags), "tag", "left_semi")
+    return pairs.join(tags, "tag", "left_semi")
 
 
 def search_match_audit(tags: DataFrame, decoded_search: DataFrame, matched: DataFrame) -> DataFrame:

@@ -5,45 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.operators.ordering import with_rank
-from tagtrail.session import checked_broadcast
+from tagtrail.session import materialize
 
 
-# A line's place in file order packed into one long: the file's rank in
-# code-point order of log_file in the high bits, line_no in the low 40 bits
-# (line numbers stay below 2^40, file ranks below 2^23, about eight million
-# files).  A long minimum aggregates in a hash map, where a minimum over
-# (log_file, line_no) structs would sort every line value.
-_LINE_BITS = 40
+def _repeated_values(bid_log: DataFrame) -> DataFrame:
+    """value, log_file, lines, first_line_no of every value that may be on two
+    or more lines.
 
-
-def file_ranks(bid_log: DataFrame) -> DataFrame:
-    """log_file, file_rank: the distinct log files numbered in code-point
-    order, one row per file."""
-    return with_rank(bid_log.select("log_file").distinct(), [F.asc("log_file")], out="file_rank")
-
-
-def _placed(bid_log: DataFrame, ranks: DataFrame) -> DataFrame:
-    key = F.shiftleft(F.col("file_rank"), _LINE_BITS) + F.col("line_no")
-    return bid_log.join(checked_broadcast(ranks), "log_file").select(
-        "value", "file_rank", key.alias("_place"))
-
-
-def _first_copies(bid_log: DataFrame, ranks: DataFrame) -> DataFrame:
-    # One row per distinct line value with the place of its first copy.
-    # Exact duplicate detection needs the value as the shuffle key; counts
-    # and minimums are combined in every task before the shuffle.
-    return _placed(bid_log, ranks).groupBy("value").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("_place").alias("_first"),
+    Counting 64-bit hashes first keeps the text of all other lines out of the
+    shuffle.  A hash shared by different values only lets them through here.
+    """
+    key = F.xxhash64("value")
+    twice = materialize(bid_log.groupBy(key.alias("_hash")).count().where("count > 1").select("_hash"))
+    return (
+        bid_log.join(twice, key == F.col("_hash"), "left_semi")
+        .groupBy("value", "log_file")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no"))
     )
 
 
-def _unplace(first: str) -> list:
-    return [
-        F.col("log_file").alias("first_file"),
-        F.col(first).bitwiseAND(F.lit((1 << _LINE_BITS) - 1)).alias("first_line_no"),
-    ]
+def _by_value(repeated: DataFrame) -> DataFrame:
+    """value, copies, files and its first copy in file order."""
+    return repeated.groupBy("value").agg(
+        F.sum("lines").alias("copies"),
+        F.min(F.struct("log_file", "first_line_no")).alias("_first"),
+        F.count(F.lit(1)).alias("files"),
+    )
 
 
 def log_quality_by_file(classified: DataFrame, bid_log: DataFrame,
@@ -51,10 +38,10 @@ def log_quality_by_file(classified: DataFrame, bid_log: DataFrame,
     """Per log file: lines, accepted, rejected, unknown_city, unknown_tags and
     repeated (lines whose value already occurred earlier in file order).
 
-    A file's repeated lines are its lines minus the distinct values whose
-    first copy it holds, so no per-line comparison is needed."""
-    known_city = checked_broadcast(city_dict.select("city_id", F.lit(True).alias("_city_known")))
-    known_tags = checked_broadcast(tag_dict.select("tags_id", F.lit(True).alias("_tags_known")))
+    A file's repeated lines are its lines of repeated values minus the first
+    copies it holds, so no per-line comparison is needed."""
+    known_city = city_dict.select("city_id", F.lit(True).alias("_city_known"))
+    known_tags = tag_dict.select("tags_id", F.lit(True).alias("_tags_known"))
     flagged = (
         classified.select("log_file", "city_id", "tags_id", F.col("reason").isNull().alias("_ok"))
         .join(known_city, "city_id", "left")
@@ -68,45 +55,26 @@ def log_quality_by_file(classified: DataFrame, bid_log: DataFrame,
         F.count(F.when(ok & F.col("_city_known").isNull(), 1)).alias("unknown_city"),
         F.count(F.when(ok & F.col("_tags_known").isNull(), 1)).alias("unknown_tags"),
     )
-    ranks = file_ranks(bid_log)
-    firsts = (
-        _first_copies(bid_log.select("log_file", "line_no", "value"), ranks)
-        .groupBy(F.shiftright("_first", _LINE_BITS).alias("file_rank"))
-        .agg(F.count(F.lit(1)).alias("_firsts"))
-        .join(checked_broadcast(ranks), "file_rank")
-        .select("log_file", "_firsts")
-    )
+    repeated = _repeated_values(bid_log.select("log_file", "line_no", "value"))
+    firsts = _by_value(repeated).select("_first.log_file", F.lit(-1).cast("bigint").alias("lines"))
+    later = (repeated.select("log_file", "lines").unionByName(firsts)
+             .groupBy("log_file").agg(F.sum("lines").alias("_repeated")))
     return (
-        per_file.join(firsts, "log_file", "left")
+        per_file.join(later, "log_file", "left")
         .select(
             "log_file", "lines", "accepted", "rejected", "unknown_city", "unknown_tags",
-            (F.col("lines") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("repeated"),
+            F.coalesce(F.col("_repeated"), F.lit(0)).alias("repeated"),
         )
     )
 
 
 def repeated_log_lines(bid_log: DataFrame) -> DataFrame:
-    """Values held by two or more lines: copies, first copy and file count.
-
-    One hash aggregation by value: the count, the packed place of the first
-    copy and the set of file ranks (at most the number of files) are all
-    combined in every task before the shuffle."""
-    ranks = file_ranks(bid_log)
-    per_value = (
-        _placed(bid_log.select("log_file", "line_no", "value"), ranks)
-        .groupBy("value")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("_place").alias("_first"),
-            F.size(F.collect_set("file_rank")).cast("bigint").alias("files"),
-        )
-        .where(F.col("copies") >= 2)
-    )
-    first = F.shiftright("_first", _LINE_BITS).alias("file_rank")
+    """Values held by two or more lines: copies, first copy and file count."""
     return (
-        per_value.select("value", "copies", "files", "_first", first)
-        .join(checked_broadcast(ranks), "file_rank")
-        .select("value", "copies", *_unplace("_first"), "files")
+        _by_value(_repeated_values(bid_log.select("log_file", "line_no", "value")))
+        .where(F.col("copies") >= 2)
+        .select("value", "copies", F.col("_first.log_file").alias("first_file"),
+                F.col("_first.first_line_no").alias("first_line_no"), "files")
     )
 
 
@@ -115,7 +83,7 @@ def unmatched_dictionary_keys(key_counts: DataFrame, tag_dict: DataFrame,
     """kind, id, log_lines, days for ids used by accepted lines but missing
     from their dictionary."""
     def missing(kind: str, key: str, dictionary: DataFrame) -> DataFrame:
-        ids = checked_broadcast(dictionary.select(key))
+        ids = dictionary.select(key)
         return (
             key_counts.join(ids, key, "left_anti")
             .groupBy(key)

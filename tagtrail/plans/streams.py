@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtrail.plans.incremental import merge_log_batch, stored_city_day_tags
 from tagtrail.plans.inputs import AudienceData
@@ -18,16 +19,24 @@ from tagtrail.streaming import logs as lg
 from tagtrail.streaming.common import await_all, new_job_folder, read_stream
 
 
+def _table_stream(spark: SparkSession, data_dir: str, schema: StructType, name: str) -> DataFrame:
+    """A stream of a stored table, be it one file or a folder of part files.
+
+    A stream takes a single file only by a pattern, hence the brackets.
+    """
+    return read_stream(spark, f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet", schema)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, BID_LOG, "bid_log.parquet")
+    return _table_stream(spark, data_dir, BID_LOG, "bid_log")
 
 
 def _search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, SEARCH_REPLIES, "search_replies.parquet")
+    return _table_stream(spark, data_dir, SEARCH_REPLIES, "search_replies")
 
 
 def _attendee_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, ATTENDEE_REPLIES, "attendee_replies.parquet")
+    return _table_stream(spark, data_dir, ATTENDEE_REPLIES, "attendee_replies")
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

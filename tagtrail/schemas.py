@@ -63,13 +63,9 @@ ATTENDEE = T.StructType([
 
 PAGING = T.StructType([T.StructField("next", T.StringType())])
 
-SEARCH_PAGE = T.StructType([
-    T.StructField("data", T.ArrayType(SEARCH_EVENT)),
-    T.StructField("paging", PAGING),
-])
-
-ATTENDEE_PAGE = T.StructType([
-    T.StructField("data", T.ArrayType(ATTENDEE)),
+#: A page of either service; the listed items stay text until they are parsed.
+REPLY_PAGE = T.StructType([
+    T.StructField("data", T.ArrayType(T.StringType())),
     T.StructField("paging", PAGING),
 ])
 

@@ -1,4 +1,4 @@
-"""Session helpers: checkpoint folder, checked broadcasts and materialisation."""
+"""Session helpers: the shared checkpoint folder and intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables up to this many rows are broadcast to every task; beyond it
-# the join falls back to a shuffle join (with adaptive skew handling).
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -44,36 +39,16 @@ def _delete_at_exit(spark: SparkSession, path: str) -> None:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the checkpoint folder and return a
-    frame reading it back, with the row count remembered.
+    frame reading it back.
 
-    Used where a result is read more than once (a size check followed by a
-    join, several queries of one run) or where row placement must stay
-    fixed between two passes.  The table is on the checkpoint folder's
+    Used where a result is read more than once or where row placement must
+    stay fixed between two passes.  Spark knows the table's size in bytes, by
+    which it chooses broadcasts.  The table is on the checkpoint folder's
     shared storage, so a lost executor loses nothing, and the lineage ends
-    there.  The query runs once: the count comes from the written files.
+    there.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     _delete_at_exit(spark, path)
-    table = spark.read.parquet(path)
-    setattr(table, "_tagtrail_rows", table.count())
-    return table
-
-
-def row_count(df: DataFrame) -> int:
-    """Number of rows of ``df``, counted once per frame object."""
-    n = getattr(df, "_tagtrail_rows", None)
-    if n is None:
-        n = df.count()
-        setattr(df, "_tagtrail_rows", n)
-    return n
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is measured, not estimated.  A larger frame is returned
-    unchanged, so the join is planned as a shuffle join instead.
-    """
-    return F.broadcast(df) if row_count(df) <= max_rows else df
+    return spark.read.parquet(path)

@@ -8,25 +8,40 @@ non-null listed item.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtrail.functions.frames import add_columns_once
 from tagtrail.functions.text import start_instant
-from tagtrail.schemas import ATTENDEE_PAGE, SEARCH_PAGE
+from tagtrail.schemas import ATTENDEE, REPLY_PAGE, SEARCH_EVENT
 
 
-def _good(replies: DataFrame, page_schema) -> DataFrame:
-    parsed = add_columns_once(replies, _page=F.from_json("body", page_schema))
-    return parsed.where((F.col("http_status") == 200) & F.col("_page.data").isNotNull())
+def _one_value() -> Column:
+    """Whether the body is exactly one JSON value, with no text after it.
+
+    A parser stops at the end of the first value; as the only element of an
+    array, the value shows what follows it.
+    """
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1, F.lit(False))
+
+
+def _listed(replies: DataFrame, item: StructType, *columns: str) -> DataFrame:
+    """One row per element of ``data`` on a readable page: pos and item.
+
+    Elements are parsed one by one, so one that is no object costs only itself.
+    """
+    good = add_columns_once(replies.where(F.col("http_status") == 200), _page=F.from_json("body", REPLY_PAGE),
+                            _json=_one_value())
+    listed = good.where("_json").select(*columns, F.posexplode("_page.data").alias("pos", "_raw"))
+    return add_columns_once(listed, item=F.from_json("_raw", item))
 
 
 def decode_search_replies(search_replies: DataFrame) -> DataFrame:
     """One row per non-null event with an id on a readable search page."""
     return (
-        _good(search_replies, SEARCH_PAGE)
-        .select("page_id", "request_id", "request_key", "fetched_at",
-                F.posexplode("_page.data").alias("pos", "e"))
+        _listed(search_replies, SEARCH_EVENT, "page_id", "request_id", "request_key", "fetched_at")
+        .withColumnRenamed("item", "e")
         .where(F.col("e").isNotNull() & F.col("e.id").isNotNull())
         .select(
             "page_id",
@@ -48,9 +63,8 @@ def decode_search_replies(search_replies: DataFrame) -> DataFrame:
 def decode_attendee_replies(attendee_replies: DataFrame) -> DataFrame:
     """One row per non-null person with an id on a readable attendee page."""
     return (
-        _good(attendee_replies, ATTENDEE_PAGE)
-        .select("page_id", "request_id", "event_id", "fetched_at",
-                F.posexplode("_page.data").alias("pos", "p"))
+        _listed(attendee_replies, ATTENDEE, "page_id", "request_id", "event_id", "fetched_at")
+        .withColumnRenamed("item", "p")
         .where(F.col("p").isNotNull() & F.col("p.id").isNotNull())
         .select(
             "page_id",
@@ -64,7 +78,7 @@ def decode_attendee_replies(attendee_replies: DataFrame) -> DataFrame:
     )
 
 
-def classify_pages(replies: DataFrame, page_schema, source: str, key_col: str) -> DataFrame:
+def classify_pages(replies: DataFrame, source: str, key_col: str) -> DataFrame:
     """Every page with its verdict.
 
     Columns: source, page_id, request_id, request_key, page_no, fetched_at,
@@ -81,8 +95,8 @@ def classify_pages(replies: DataFrame, page_schema, source: str, key_col: str) -
     return (
         add_columns_once(
             replies,
-            _page=F.from_json("body", page_schema),
-            _json=F.get_json_object("body", "$").isNotNull(),
+            _page=F.from_json("body", REPLY_PAGE),
+            _json=_one_value(),
         )
         .select(
             F.lit(source).alias("source"),
@@ -100,12 +114,12 @@ def classify_pages(replies: DataFrame, page_schema, source: str, key_col: str) -
 
 def classify_search_pages(search_replies: DataFrame) -> DataFrame:
     """Every search page with its verdict (see classify_pages)."""
-    return classify_pages(search_replies, SEARCH_PAGE, "search", "request_key")
+    return classify_pages(search_replies, "search", "request_key")
 
 
 def classify_attendee_pages(attendee_replies: DataFrame) -> DataFrame:
     """Every attendee page with its verdict; request_key is the event_id."""
-    return classify_pages(attendee_replies, ATTENDEE_PAGE, "attendee", "event_id")
+    return classify_pages(attendee_replies, "attendee", "event_id")
 
 
 def bad_reply_pages(search_replies: DataFrame, attendee_replies: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tagtrail.operators.enrich import attach_city, attach_tags, enriched_logs
-from tagtrail.session import checked_broadcast
 from tagtrail.sources.logs import classify_log_lines, log_rejects, parsed_logs
 from tagtrail.streaming.common import current_rows, read_batches, run_to_end, write_batch
 
@@ -23,8 +22,8 @@ def ingest_logs(lines: DataFrame, tag_dict: DataFrame, city_dict: DataFrame, fol
 
     Each micro-batch replaces its own batch folder, so a batch run again
     after a restart leaves every line exactly once."""
-    tags = checked_broadcast(tag_dict)
-    cities = checked_broadcast(city_dict)
+    tags = tag_dict
+    cities = city_dict
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_log_lines(batch).persist()
@@ -52,7 +51,7 @@ def stream_tags(lines: DataFrame, tag_dict: DataFrame) -> DataFrame:
     """The distinct tags of accepted lines, each emitted once, as a stream."""
     keys = parsed_logs(lines).select("tags_id")
     return (
-        keys.join(checked_broadcast(tag_dict), "tags_id")
+        keys.join(tag_dict, "tags_id")
         .select(F.explode("tags").alias("tag"))
         .dropDuplicates(["tag"])
     )

@@ -56,8 +56,10 @@ class Attention:
         x = w["embed"][inputs]
         q, k, v = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
         apart = np.clip(np.arange(SCORED)[:, None] + CONTEXT - np.arange(_KEYS)[None], 0, _KEYS - 1)
-        a = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(q.shape[-1])) + w["distance"][apart]
-        a = np.exp(np.where(_VISIBLE, np.minimum(a, 30), np.float32(-np.inf)))
+        near = np.where(_VISIBLE, w["distance"][apart], np.float32(-np.inf))
+        a = (q * np.float32(q.shape[-1] ** -0.5)) @ k.transpose(0, 2, 1)
+        a += near
+        np.exp(np.minimum(a, 30, out=a), out=a)
         a /= a.sum(-1, keepdims=True)
         c = a @ v
         return c @ w["out"] + w["bias"], (inputs, x, q, k, v, a, c, apart)

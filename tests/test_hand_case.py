@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tagtrail.plans import queries as q
-from tests.hand_case import write_hand_case
+from tagtrail.plans import streams
+from tagtrail.schemas import SEARCH_REPLIES
+from tagtrail.sources.replies import bad_reply_pages, decode_attendee_replies, decode_search_replies
+from tests.hand_case import page, write_hand_case
 
 
 @pytest.fixture(scope="module")
@@ -107,8 +110,7 @@ def test_search_audit_and_pending(spark, hand):
 
 def test_bad_pages_and_gaps(spark, hand):
     bad = rows(q.bad_reply_pages(spark, hand), "page_id", "reason")
-    assert bad == [("a05", "no_body"), ("p03", "status"), ("p07", "bad_json")] or \
-        bad == [("a05", "status"), ("p03", "status"), ("p07", "bad_json")]
+    assert bad == [("a05", "status"), ("p03", "status"), ("p07", "bad_json")]
     gaps = rows(q.reply_page_gaps(spark, hand), "request_id")
     assert ("r5",) in gaps and ("q5",) in gaps and ("r1",) not in gaps
 
@@ -118,3 +120,19 @@ def test_log_quality(spark, hand):
     f6 = got["c1/bid.20161006.log"]
     assert (f6.lines, f6.accepted, f6.rejected, f6.unknown_tags, f6.repeated) == (3, 2, 1, 1, 1)
     assert got["c1/bid.20161004.log"].unknown_city == 1
+
+
+def test_stream_reads_tables_stored_as_folders(spark, hand):
+    got = rows(streams.stream_unique_tags(spark, hand), "tag")
+    assert got and got == rows(q.unique_tags(spark, hand), "tag")
+
+
+def test_odd_reply_bodies(spark):
+    # Bodies made up for this test.
+    bodies = {"p1": '{"data": [1, {"id": "2"}, null]}', "p2": '{"data": [{"id": "3"}]} xyz', "p3": '{"data": 4}'}
+    pages = spark.createDataFrame([page(k, "r", "jazz", 0, 200, v) for k, v in bodies.items()], SEARCH_REPLIES)
+    people = pages.withColumnRenamed("request_key", "event_id")
+    assert rows(decode_search_replies(pages), "page_id", "event_id") == [("p1", "2")]
+    assert rows(decode_attendee_replies(people), "page_id", "user_id") == [("p1", "2")]
+    reasons = rows(bad_reply_pages(pages, people).where("source = 'search'"), "page_id", "reason")
+    assert reasons == [("p2", "bad_json"), ("p3", "no_data")]

@@ -66,14 +66,15 @@ def catalog_updates(pages: DataFrame) -> DataFrame:
     )
 
 
-AfterBatch = Callable[[str, DataFrame, Callable[[], None]], None]
+AfterBatch = Callable[[str, DataFrame, int, Callable[[], None]], None]
 
 
-def _store(after_batch: AfterBatch | None, source: str, df: DataFrame, store: Callable[[], None]) -> None:
+def _store(after_batch: AfterBatch | None, source: str, df: DataFrame, batch_id: int,
+           store: Callable[[], None]) -> None:
     if after_batch is None:
         store()
     else:
-        after_batch(source, df, store)
+        after_batch(source, df, batch_id, store)
 
 
 def _quarantine(classified: DataFrame, folder: str, name: str) -> StreamingQuery:
@@ -90,19 +91,23 @@ def event_catalog_stream(pages: DataFrame, folder: str,
 
     Changed catalog rows go to ``<folder>/catalog``; bad pages to
     ``<folder>/bad_search_pages``.  ``after_batch``, when given, is called
-    with the source name, the batch and the batch's store function, and
+    with the source name, the batch, its number and its store function, and
     runs the store (see PairTracker)."""
     def write(df: DataFrame, batch_id: int) -> None:
-        _store(after_batch, "catalog", df, lambda: write_batch(df, f"{folder}/catalog", batch_id))
+        _store(after_batch, "catalog", df, batch_id, lambda: write_batch(df, f"{folder}/catalog", batch_id))
 
     main = run_to_end(catalog_updates(pages).writeStream.outputMode("update").foreachBatch(write),
                       f"{folder}/catalog_checkpoint")
     return [main, _quarantine(classify_search_pages(pages), folder, "bad_search_pages")]
 
 
-def streamed_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The current catalog kept by event_catalog_stream."""
-    return current_rows(read_batches(spark, f"{folder}/catalog", CATALOG), ["event_id"])
+def streamed_catalog(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The catalog kept by event_catalog_stream: the current one, or the one
+    that micro-batch ``before`` found."""
+    versions = read_batches(spark, f"{folder}/catalog", CATALOG)
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
+    return current_rows(versions, ["event_id"])
 
 
 def attendance_stream(pages: DataFrame, folder: str,
@@ -114,7 +119,7 @@ def attendance_stream(pages: DataFrame, folder: str,
     triples = decode_attendee_replies(pages).select("event_id", "user_id", "user_name").dropDuplicates()
 
     def write(df: DataFrame, batch_id: int) -> None:
-        _store(after_batch, "attendance", df, lambda: write_batch(df, f"{folder}/attendance", batch_id))
+        _store(after_batch, "attendance", df, batch_id, lambda: write_batch(df, f"{folder}/attendance", batch_id))
 
     main = run_to_end(triples.writeStream.outputMode("append").foreachBatch(write),
                       f"{folder}/attendance_checkpoint")
@@ -130,7 +135,7 @@ def tag_stream(lines: DataFrame, tag_dict: DataFrame, folder: str,
                after_batch: AfterBatch | None = None) -> StreamingQuery:
     """Store each newly seen tag once in ``<folder>/tags``."""
     def write(df: DataFrame, batch_id: int) -> None:
-        _store(after_batch, "tags", df, lambda: write_batch(df, f"{folder}/tags", batch_id))
+        _store(after_batch, "tags", df, batch_id, lambda: write_batch(df, f"{folder}/tags", batch_id))
 
     return run_to_end(stream_tags(lines, tag_dict).writeStream.outputMode("append").foreachBatch(write),
                       f"{folder}/tags_checkpoint")
@@ -175,7 +180,9 @@ class PairTracker:
     changed are matched again against all tags.  Added and removed pairs
     are stored as a change table.  Subclasses update their report from
     those changes.  Stores and updates run under one lock, so an update
-    never sees a batch being written."""
+    never sees a batch being written.  Every update is computed from the
+    stored inputs and from the catalog as the micro-batch found it, so a batch
+    that is repeated after a stop leads to the same report."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -190,25 +197,28 @@ class PairTracker:
     def events(self) -> DataFrame:
         return cat.normalized_events(streamed_catalog(self.spark, self.folder))
 
-    def __call__(self, source: str, batch: DataFrame, store: Callable[[], None]) -> None:
+    def __call__(self, source: str, batch: DataFrame, batch_id: int, store: Callable[[], None]) -> None:
         with self.lock:
             # The batch is read several times; keep it instead of re-running
             # the micro-batch for each read.
             batch = batch.persist()
-            self._apply(source, batch, store)
+            self._apply(source, batch, batch_id, store)
             batch.unpersist()
 
-    def _apply(self, source: str, batch: DataFrame, store: Callable[[], None]) -> None:
+    def _apply(self, source: str, batch: DataFrame, batch_id: int, store: Callable[[], None]) -> None:
         if source == "tags":
             store()
             touched = matching.match_pairs(batch, self.events())
             delta = touched.withColumn("deleted", F.lit(False))
-            old_groups = None
+            changed, old_groups = touched.select("event_id").distinct(), None
         elif source == "catalog":
             changed = batch.select("event_id").distinct()
             before = materialize(self.pairs().join(changed, "event_id", "left_semi").select("tag", "event_id"))
-            old_groups = materialize(before.join(self.events(), "event_id").select("tag", "city", "day"))
             store()
+            found = cat.normalized_events(streamed_catalog(self.spark, self.folder, batch_id)).join(
+                changed, "event_id", "left_semi")
+            old_groups = matching.match_pairs(stored_tags(self.spark, self.folder), found).join(
+                found, "event_id").select("tag", "city", "day")
             now = self.events().join(changed, "event_id", "left_semi")
             touched = materialize(matching.match_pairs(stored_tags(self.spark, self.folder), now))
             added = touched.join(before, ["tag", "event_id"], "left_anti")
@@ -219,14 +229,13 @@ class PairTracker:
             store()
             self.on_other(source, batch)
             return
-        pairs_id = next_batch_id(self.spark, f"{self.folder}/pairs")
-        write_batch(delta, f"{self.folder}/pairs", pairs_id)
-        written = read_batches(self.spark, f"{self.folder}/pairs", PAIRS).where(F.col("batch_id") == pairs_id)
-        self.on_pairs(written.drop("batch_id"), touched, old_groups)
+        write_batch(delta, f"{self.folder}/pairs", next_batch_id(self.spark, f"{self.folder}/pairs"))
+        self.on_pairs(changed, touched, old_groups)
 
-    def on_pairs(self, delta: DataFrame, touched: DataFrame, old_groups: DataFrame | None) -> None:
-        """React to stored pair changes; ``touched`` holds every current pair
-        of the batch's new tags or changed events."""
+    def on_pairs(self, changed: DataFrame, touched: DataFrame, old_groups: DataFrame | None) -> None:
+        """React to stored pairs; ``changed`` holds the events whose pairs may
+        differ and ``touched`` every current pair of the batch's new tags or
+        changed events."""
 
     def on_other(self, source: str, batch: DataFrame) -> None:
         """React to a stored batch of another input."""
@@ -244,7 +253,7 @@ class SummaryMaintainer(PairTracker):
         return current_rows(read_batches(self.spark, self.report, SUMMARY), ["tag", "city", "day"],
                             deleted="deleted")
 
-    def on_pairs(self, delta: DataFrame, touched: DataFrame, old_groups: DataFrame | None) -> None:
+    def on_pairs(self, changed: DataFrame, touched: DataFrame, old_groups: DataFrame | None) -> None:
         events = self.events()
         groups = touched.join(events, "event_id").select("tag", "city", "day")
         if old_groups is not None:
@@ -278,8 +287,8 @@ class RankingMaintainer(PairTracker):
 
     A person's count is the sum, over the events they attend, of the number
     of tags matching the event.  Changed pairs change an event's number of
-    tags, and new attendance triples add events to people; only the counts
-    of the people concerned are updated, as a change table.  The ranking is
+    tags, and new attendance triples add events to people; only the people
+    concerned are counted anew, as a change table.  The ranking is
     then taken from the current counts and stored when it changes."""
 
     def __init__(self, spark: SparkSession, folder: str, n: int = att.TOP_N):
@@ -293,25 +302,24 @@ class RankingMaintainer(PairTracker):
     def current(self) -> DataFrame:
         return current_rows(read_batches(self.spark, self.report, RANKED), ["rank"], deleted="deleted")
 
-    def on_pairs(self, delta: DataFrame, touched: DataFrame, old_groups: DataFrame | None) -> None:
-        dk = delta.groupBy("event_id").agg(
-            F.sum(F.when(F.col("deleted"), -1).otherwise(1)).alias("_dk"))
-        people = streamed_attendance(self.spark, self.folder).join(dk, "event_id")
-        self._add(people.groupBy(*att.PERSON).agg(F.sum("_dk").alias("_d")))
+    def on_pairs(self, changed: DataFrame, touched: DataFrame, old_groups: DataFrame | None) -> None:
+        attendance = streamed_attendance(self.spark, self.folder)
+        self._recount(attendance.join(changed, "event_id", "left_semi"))
 
     def on_other(self, source: str, batch: DataFrame) -> None:
-        k = self.pairs().groupBy("event_id").agg(F.count(F.lit(1)).alias("_k"))
-        self._add(batch.join(k, "event_id").groupBy(*att.PERSON).agg(F.sum("_k").alias("_d")))
-
-    def _add(self, deltas: DataFrame) -> None:
-        deltas = materialize(deltas.where(F.col("_d") != 0))
-        old = self.counts()
-        same_person = (F.col("d.user_id") == F.col("o.user_id")) & F.col("d.user_name").eqNullSafe(
-            F.col("o.user_name"))
-        new = deltas.alias("d").join(old.alias("o"), same_person, "left").select(
-            F.col("d.user_id").alias("user_id"), F.col("d.user_name").alias("user_name"),
-            (F.coalesce(F.col("o.count"), F.lit(0)) + F.col("d._d")).cast("bigint").alias("count"),
-        ).withColumn("deleted", F.col("count") <= 0)
+        self._recount(batch)
+
+    def _recount(self, attendance: DataFrame) -> None:
+        """Count anew for everybody in ``attendance``, from all stored pairs."""
+        people = materialize(attendance.select(*att.PERSON).distinct())
+        tags = self.pairs().groupBy("event_id").agg(F.count(F.lit(1)).alias("_k"))
+        same_person = (F.col("a.user_id") == F.col("p.user_id")) & F.col("a.user_name").eqNullSafe(
+            F.col("p.user_name"))
+        theirs = streamed_attendance(self.spark, self.folder).alias("a").join(
+            people.alias("p"), same_person, "left_semi")
+        new = (theirs.join(tags, "event_id", "left").groupBy(*att.PERSON)
+               .agg(F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("count"))
+               .withColumn("deleted", F.col("count") == 0))
         write_batch(new, self.counts_root, next_batch_id(self.spark, self.counts_root))
         write_diff(self.spark, self.report, ["rank"], RANKED, att.frequent_attendees(self.counts(), self.n))
 

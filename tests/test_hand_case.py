@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtrail.plans import queries as q
 from tagtrail.plans import streams
+from tagtrail.plans.inputs import AudienceData
 from tagtrail.schemas import SEARCH_REPLIES
 from tagtrail.sources.replies import bad_reply_pages, decode_attendee_replies, decode_search_replies
+from tagtrail.streaming import events as ev
+from tagtrail.streaming.common import await_all, new_job_folder, write_batch
 from tests.hand_case import page, write_hand_case
 
 
@@ -136,3 +140,31 @@ def test_odd_reply_bodies(spark):
     assert rows(decode_attendee_replies(people), "page_id", "user_id") == [("p1", "2")]
     reasons = rows(bad_reply_pages(pages, people).where("source = 'search'"), "page_id", "reason")
     assert reasons == [("p2", "bad_json"), ("p3", "no_data")]
+
+
+def test_repeated_batches_change_no_streamed_report(spark, hand):
+    d = AudienceData(spark, hand)
+    lines, search, people = (streams._lines(spark, hand), streams._search_pages(spark, hand),
+                             streams._attendee_pages(spark, hand))
+    folder = new_job_folder(spark, "repeat")
+    queries, ranking = ev.frequent_attendees_job(spark, lines, d.tag_dict, search, people, folder)
+    await_all(queries)
+    want = rows(ranking.current(), "rank", "user_id", "count")
+    assert want == rows(q.frequent_attendees(spark, hand), "rank", "user_id", "count")
+    for source in ("attendance", "tags", "catalog"):
+        stored = spark.read.parquet(f"{folder}/{source}/batch_id=0")
+        ranking(source, stored, 0, lambda: None)
+        assert rows(ranking.current(), "rank", "user_id", "count") == want
+
+    # A city's events move, and the job stops right after storing them.
+    folder = new_job_folder(spark, "stopped")
+    queries, report = ev.event_summary_job(spark, lines, d.tag_dict, search, folder)
+    await_all(queries)
+    city = F.lit(report.current().first().city)
+    moved = (ev.streamed_catalog(spark, folder).where(F.col("place_city") == city)
+             .withColumn("place_city", F.lit("Elsewhere")))
+    moved = spark.createDataFrame(moved.collect(), moved.schema)
+    write_batch(moved, f"{folder}/catalog", 9)
+    report("catalog", moved, 9, lambda: None)
+    assert not report.current().where(F.col("city") == city).collect()
+    assert report.current().where("city = 'Elsewhere'").collect()

@@ -160,7 +160,7 @@ def test_repeated_batches_change_no_streamed_report(spark, hand):
     folder = new_job_folder(spark, "stopped")
     queries, report = ev.event_summary_job(spark, lines, d.tag_dict, search, folder)
     await_all(queries)
-    city = F.lit(report.current().first().city)
+    city = F.lit(report.current().where("city <> 'Unknown'").first().city)
     moved = (ev.streamed_catalog(spark, folder).where(F.col("place_city") == city)
              .withColumn("place_city", F.lit("Elsewhere")))
     moved = spark.createDataFrame(moved.collect(), moved.schema)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.operators import attendees as att
-from tagtrail.operators import city_day, matching, quality, reports, summary
+from tagtrail.operators import audiences, city_day, enrich, matching, quality, reports, summary
 from tagtrail.plans.inputs import AudienceData
 from tagtrail.sources import dictionaries as dicts
 from tagtrail.sources import logs, replies
@@ -294,3 +294,16 @@ def listed_attendance_by_tag_city_day(spark: SparkSession, data_dir: str) -> Dat
     d = _data(spark, data_dir)
     totals = summary.attendance_by_tag_city_day(d.matched)
     return att.listed_attendance_by_tag_city_day(d.matched, d.attended, totals)
+
+
+# interests, places and people
+
+def city_event_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    cities = dicts.city_dictionary(d.city_file, whole_names=True)
+    return audiences.city_event_guide(enrich.enriched_key_counts(d.key_counts, d.tag_dict, cities), d.matched, d.catalog)
+
+
+def similar_interests(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _data(spark, data_dir)
+    return audiences.similar_interests(d.matched, d.attended)

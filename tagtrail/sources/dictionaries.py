@@ -6,7 +6,7 @@ dictionaries are broadcast lookup tables (after a measured size check).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.text import field_at, parse_id, split_fields, split_tags
@@ -19,8 +19,7 @@ def drop_header(lines: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(header), F.col("value") == F.col("_header"), "left_anti")
 
 
-def _classify(lines: DataFrame, id_kind: str) -> DataFrame:
-    tokens = split_fields(F.col("value"))
+def _classify(lines: DataFrame, id_kind: str, tokens: Column) -> DataFrame:
     first = field_at(F.col("_tokens"), 1)
     return (
         drop_header(lines)
@@ -45,7 +44,7 @@ def classify_keyword_lines(keyword_file: DataFrame) -> DataFrame:
     Columns: line_no, value, tags_id (null when rejected), tags, reason
     (null when accepted, else 'too_few_tokens' or 'bad_id').
     """
-    c = _classify(keyword_file, "bigint")
+    c = _classify(keyword_file, "bigint", split_fields(F.col("value")))
     return c.select(
         "line_no",
         "value",
@@ -55,12 +54,14 @@ def classify_keyword_lines(keyword_file: DataFrame) -> DataFrame:
     )
 
 
-def classify_city_lines(city_file: DataFrame) -> DataFrame:
+def classify_city_lines(city_file: DataFrame, whole_names: bool = False) -> DataFrame:
     """Every non-header line of the city dictionary with its parse.
 
-    Columns: line_no, value, city_id, city (token 2 verbatim), reason.
+    Columns: line_no, value, city_id, city (token 2 verbatim), reason.  With
+    ``whole_names`` only tabs part the tokens, so a name keeps all its words.
     """
-    c = _classify(city_file, "int")
+    value = F.col("value")
+    c = _classify(city_file, "int", F.split(value, "\t") if whole_names else split_fields(value))
     return c.select(
         "line_no",
         "value",
@@ -82,9 +83,9 @@ def keyword_dictionary(keyword_file: DataFrame) -> DataFrame:
     return last_per_key(accepted, "tags_id", "tags")
 
 
-def city_dictionary(city_file: DataFrame) -> DataFrame:
+def city_dictionary(city_file: DataFrame, whole_names: bool = False) -> DataFrame:
     """city_id int, city string: one name per id, the last accepted line winning."""
-    accepted = classify_city_lines(city_file).where(F.col("reason").isNull())
+    accepted = classify_city_lines(city_file, whole_names).where(F.col("reason").isNull())
     return last_per_key(accepted, "city_id", "city")
 
 

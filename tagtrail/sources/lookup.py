@@ -5,92 +5,136 @@ for the next page, or none on the last page.  ``paged_lookup`` spreads the
 distinct keys over tasks and follows every page of every key inside the
 task, so no key or page passes through the driver.  The pages come out in
 the layout of the stored reply tables and can be decoded like them.
+``replay_lookups`` follows the same pages against recorded replies.
 
 The caller supplies ``fetch(key, cursor, page_size) -> (status, body,
-next_cursor)``; it must be importable or picklable on the executors.
-Tasks may be retried, so a fetch should be safe to repeat.
+next_cursor)``, or None when there is no answer; it must be importable or
+picklable on the executors.  Tasks may be retried, so a fetch should be safe
+to repeat.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import time
-from collections.abc import Callable, Iterator
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Generator, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Fetch = Callable[[str, "str | None", "int | None"], "tuple[int, str | None, str | None]"]
+Reply = tuple[int, "str | None", "str | None"]
+Fetch = Callable[[str, "str | None", "int | None"], "Reply | None"]
 
-PAGE_SCHEMA = (
-    "page_id string, request_id string, request_key string, page_no int, "
-    "fetched_at timestamp, http_status int, body string"
-)
+PAGE_COLUMNS = ["page_id", "request_id", "request_key", "page_no", "fetched_at", "http_status", "body"]
+#: Pages that a task holds before it passes them on.
+_PAGES_HELD = 64
 
 
 def _digest(*parts: str) -> str:
     return hashlib.md5("\x1f".join(parts).encode("utf-8")).hexdigest()
 
 
-def _follow(key: str, fetch: Fetch, page_size: int | None, retries: int,
-            backoff: float, run_token: str) -> Iterator[dict]:
-    """Pages of one key.  A failed reply is stored as a page of its own and
-    the same page is asked for again, up to ``retries`` more times."""
-    request_id = _digest(run_token, key)
-    cursor = None
-    seen: set[str] = set()
-    page_no = 0
-    while True:
-        for attempt in range(retries + 1):
+def follow(key: str, fetch: Fetch, page_size: int | None = None, retries: int | None = 2,
+           backoff: float = 0.0) -> Generator[tuple[int, Reply], None, bool]:
+    """(page number, reply) of every call for one key, failed calls included.
+
+    After any status but 200 the same page is asked for again, up to
+    ``retries`` more times (None: until there is no answer).  Returns whether
+    the last page was reached.  A cursor that was called before ends the
+    lookup, so a looping service cannot trap a task.
+    """
+    cursor, called = None, {None}
+    for page_no in itertools.count():
+        for attempt in itertools.count():
             try:
-                status, body, nxt = fetch(key, cursor, page_size)
+                reply = fetch(key, cursor, page_size)
             except Exception as exc:
-                status, body, nxt = 599, f'{{"error": {{"type": "{type(exc).__name__}"}}}}', None
-            yield _page(request_id, key, page_no, attempt, status, body)
-            if status < 500:
+                reply = 599, f'{{"error": {{"type": "{type(exc).__name__}"}}}}', None
+            if reply is None:
+                return False
+            yield page_no, reply
+            if reply[0] == 200:
                 break
+            if attempt == retries:
+                return False
             time.sleep(backoff * (2 ** attempt))
-        if status != 200 or nxt is None or nxt in seen:
-            return
-        seen.add(nxt)
-        cursor = nxt
-        page_no += 1
-
-
-def _page(request_id: str, key: str, page_no: int, attempt: int, status: int, body: str | None) -> dict:
-    return {
-        "page_id": _digest(request_id, str(page_no), str(attempt)),
-        "request_id": request_id,
-        "request_key": key,
-        "page_no": page_no,
-        "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-        "http_status": int(status),
-        "body": body,
-    }
+        cursor = reply[2]
+        if cursor is None or cursor in called:
+            return cursor is None
+        called.add(cursor)
 
 
 def paged_lookup(keys: DataFrame, fetch: Fetch, key_col: str = "key", page_size: int | None = None,
                  partitions: int | None = None, retries: int = 2, backoff: float = 0.0,
-                 run_token: str = "") -> DataFrame:
+                 run_token: str | None = None, key_name: str = "request_key") -> DataFrame:
     """Every page of ``fetch`` for each distinct key of ``keys[key_col]``.
 
     Keys are de-duplicated first, so each is looked up once, and spread
     over ``partitions`` tasks, which bounds the number of concurrent
-    callers.  Server errors (status 500 and above) and raised errors are
-    retried up to ``retries`` times, each failed reply stored as a page of
-    the same number; a cursor seen before ends the chain, so a looping
-    service cannot trap a task.
+    callers.  Failed replies are stored as pages of the same number.  Each
+    call of this function gives every key a request id of its own, unless
+    ``run_token`` repeats an earlier one.  ``key_name`` names the key's column:
+    ``event_id`` for attendee lists.  The frame is lazy, so write it before
+    using it twice; otherwise the service is called again.
     """
+    token = run_token or uuid.uuid4().hex
     n = partitions or keys.sparkSession.sparkContext.defaultParallelism
     distinct = keys.select(F.col(key_col).cast("string").alias("key")).where(
         F.col("key").isNotNull()).distinct().repartition(n, "key")
 
+    def pages(key: str) -> Iterator[tuple]:
+        request_id = _digest(token, key)
+        for call_no, (page_no, (status, body, _)) in enumerate(follow(key, fetch, page_size, retries, backoff)):
+            now = dt.datetime.now(dt.timezone.utc)
+            yield _digest(request_id, str(call_no)), request_id, key, page_no, now, int(status), body
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [page for key in batch["key"]
-                    for page in _follow(key, fetch, page_size, retries, backoff, run_token)]
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
+        found = (page for batch in batches for key in batch["key"] for page in pages(key))
+        while held := list(itertools.islice(found, _PAGES_HELD)):
+            yield pd.DataFrame(held, columns=PAGE_COLUMNS)
+
+    return distinct.mapInPandas(
+        run, "page_id string, request_id string, request_key string, page_no int, fetched_at timestamp, "
+             "http_status int, body string").withColumnRenamed("request_key", key_name)
+
+
+def replay_lookups(replies: DataFrame) -> DataFrame:
+    """Look up every (kind, lookup_key) of ``replies`` with these recorded
+    replies as the service.
+
+    Successive calls with one cursor get its replies in order of attempt, then
+    reply_id.  Returns one row per reply received: reply_id, kind, lookup_key,
+    page_no, call_no, fetched_at, http_status, body and complete, whether the
+    lookup reached its last page.  The replies of one lookup meet in one task.
+    """
+    def run(lookup: pd.DataFrame) -> pd.DataFrame:
+        answers = defaultdict(list)
+        for row in lookup.sort_values(["attempt", "reply_id"], ascending=False).itertuples():
+            answers[row.cursor].append(row)
+        received = []
+
+        def fetch(key: str, cursor: str | None, page_size: int | None) -> Reply | None:
+            if not answers[cursor]:
+                return None
+            received.append(answers[cursor].pop())
+            return received[-1].http_status, received[-1].body, received[-1].next_cursor
+
+        numbers, calls = [], follow(lookup["lookup_key"].iloc[0], fetch, retries=None)
+        while True:
+            try:
+                numbers.append(next(calls)[0])
+            except StopIteration as end:
+                complete = end.value
+                break
+        out = lookup.loc[[row.Index for row in received]]
+        return out.assign(page_no=numbers, call_no=range(1, len(out) + 1), complete=complete)[columns]
 
-    return distinct.mapInPandas(run, PAGE_SCHEMA)
+    columns = ["reply_id", "kind", "lookup_key", "page_no", "call_no", "fetched_at", "http_status", "body", "complete"]
+    return replies.groupBy("kind", "lookup_key").applyInPandas(
+        run, "reply_id string, kind string, lookup_key string, page_no int, call_no bigint, fetched_at timestamp, "
+             "http_status int, body string, complete boolean")

@@ -32,6 +32,8 @@ DOUBT = 4
 #: Power that lets a stem of some clean documents count only beside others.
 CAUTION = 5
 SHORTEST_STEM, LONGEST_STEM = 4, 8
+#: Words that a task remembers; it works them out again beyond that.
+WORDS_KEPT = 1 << 17
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n|]+")
@@ -60,26 +62,38 @@ def clause_score(symbols: list[tuple[str, float]]) -> float:
     return 1 - clean
 
 
-def text_score(text: str | None, stems: dict[str, float]) -> float:
+class Lexicon(dict[str, tuple[str, float]]):
+    """Symbol and weight of each word, worked out when the word is first met.
+
+    Only insults and threats weigh anything.
+    """
+
+    def __init__(self, stems: dict[str, float]) -> None:
+        super().__init__()
+        self.stems = stems
+        self.listed = {word: (symbol, weight) for symbol, words, weight in (
+            ("person", PERSONS, 0.0), ("negation", NEGATIONS, 0.0), ("report", REPORTS, 0.0),
+            ("threat", THREATS, INSULT_WEIGHT)) for word in words}
+
+    def __missing__(self, word: str) -> tuple[str, float]:
+        found = [self.stems[word[:n]] for n in range(SHORTEST_STEM, LONGEST_STEM + 1) if word[:n] in self.stems]
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        self[word] = ("insult", max(found)) if found else self.listed.get(word, ("other", 0.0))
+        return self[word]
+
+
+def text_score(text: str | None, lexicon: Lexicon) -> float:
     """Chance that a text is toxic: that any of its clauses is. Empty: 0."""
-    symbols = dict.fromkeys(PERSONS, "person") | dict.fromkeys(NEGATIONS, "negation") | dict.fromkeys(REPORTS, "report")
-    threats = set(THREATS)
-    clean = 1.0
     text = (text or "").lower()
     # Most texts hold no match, which their distinct words tell quickly.
-    weights = {}
-    for word in set(_WORD.findall(text)):
-        found = [stems[word[:n]] for n in range(SHORTEST_STEM, LONGEST_STEM + 1) if word[:n] in stems]
-        if found:
-            weights[word] = ("insult", max(found))
-        elif word in threats:
-            weights[word] = ("threat", INSULT_WEIGHT)
-    if not weights:
+    if not any(lexicon[word][1] for word in set(_WORD.findall(text))):
         return 0.0
+    clean = 1.0
     for clause in _CLAUSE_END.split(text):
-        words = _WORD.findall(clause)
-        if not weights.keys().isdisjoint(words):
-            clean *= 1 - clause_score([weights.get(w) or (symbols.get(w, "other"), 0.0) for w in words])
+        symbols = [lexicon[word] for word in _WORD.findall(clause)]
+        if any(weight for _, weight in symbols):
+            clean *= 1 - clause_score(symbols)
     return 1 - clean
 
 
@@ -98,10 +112,12 @@ def learn_stems(docs: DataFrame, labels: DataFrame, learn_from: Column, most_doc
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
     stems = F.array_distinct(F.flatten(F.transform(words, lambda w: F.transform(
         F.sequence(F.lit(SHORTEST_STEM), F.least(F.length(w), F.lit(LONGEST_STEM))), lambda n: F.substring(w, F.lit(1), n)))))
-    learnt = docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", stems.alias("stems"))
+    # The sample is at most most_documents ids, so the texts stay where they are.
+    learnt = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", stems.alias("stems"))
     seen, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     least, usual = max(4, toxic // 200), toxic / max(seen, 1)
-    rows = (learnt.select("toxic", F.explode("stems").alias("stem")).groupBy("stem")
+    # A plain explode would have Spark work out the stems of all texts before the join, to skip empty lists.
+    rows = (learnt.select("toxic", F.explode_outer("stems").alias("stem")).where("stem IS NOT NULL").groupBy("stem")
             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
             .where((F.col("toxic") >= least) & (F.col("toxic") >= 0.9 * F.col("all")))
             .orderBy(F.desc("toxic"), "stem").limit(most_stems).collect())
@@ -113,6 +129,7 @@ def score_toxicity(text: Column, stems: dict[str, float]) -> Column:
     """Toxicity of a text column from 0 to 1; null and empty texts score 0."""
     @F.pandas_udf("double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        lexicon = Lexicon(stems)
         for texts in batches:
-            yield pd.Series([text_score(t, stems) for t in texts], dtype=float)
+            yield pd.Series([text_score(t, lexicon) for t in texts], dtype=float)
     return run(text)

@@ -20,7 +20,7 @@ from tagtrail.llm.mixing import mix_sources
 from tagtrail.llm.near_copies import link_near_copies
 from tagtrail.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from tagtrail.llm.sharding import shard_documents
-from tagtrail.llm.toxicity import INSULTS, INSULT_WEIGHT, text_score
+from tagtrail.llm.toxicity import INSULTS, INSULT_WEIGHT, Lexicon, text_score
 from tagtrail.llm.url_filter import judge_urls
 from tagtrail.llm.vector_search import top_k
 
@@ -130,7 +130,7 @@ def test_fingerprints_of_edited_texts(corpus):
 
 
 def test_toxic_clauses():
-    stems = dict.fromkeys(INSULTS, INSULT_WEIGHT)
+    stems = Lexicon(dict.fromkeys(INSULTS, INSULT_WEIGHT))
     aimed, plain = text_score("You are an idiot.", stems), text_score("He took an idiot's advice", stems)
     assert aimed > 0.5 > text_score("You are not an idiot.", stems)
     assert aimed > text_score("She said you are an idiot.", stems) and plain > 0

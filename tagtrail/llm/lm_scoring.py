@@ -4,15 +4,17 @@ Words are counted over all training documents.  From these counts come the
 plain word score and the odds of each subword after the one before it in its
 word.  A self-attention model then shifts these odds by what the text has said
 so far (see ``attention``).  The model's chance of a word mixes this spelling
-with the word's own share among the frequent ones.  Counts cover the whole corpus; only the attention
-weights and the subword classes are fitted on a bounded sample.
+with the word's own share of all words.  Counts, subword classes and attention
+weights all come from every training document; a few texts only give the
+attention weights a common start.
 """
 
 from __future__ import annotations
 
+import copy
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -20,19 +22,25 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.llm.attention import SCORED, Attention, windows
+from tagtrail.llm.attention import Attention, windows
 from tagtrail.session import materialize
 
 #: Subwords with a row of their own in the table of odds; all others share one.
 SLOTS = 2048
 CLASSES = 32
-#: Frequent words whose counts every task knows.
+#: Frequent words whose counts every task knows; a join finds those of all others.
 KNOWN_WORDS = 1 << 16
 #: The end of a text is counted and scored as a word. No word holds white space.
 END = b"\n"
 _SMOOTH = 5.0
-#: Chance that the model takes a word whole from the known ones.
+#: Chance that the model takes a word whole from those seen in training.
 WHOLE = 0.3
+#: Texts that a task turns into arrays at a time, and windows in a training step.
+_TEXTS, _STEP = 500, 96
+#: Learning rate after the common start.
+_RATE = 0.001
+#: Sums over tasks are whole numbers of this unit, so their order changes nothing.
+_UNIT = 2.0 ** -20
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -80,6 +88,25 @@ def _previous(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return before
 
 
+class Coded:
+    """Subwords of some texts, worked out once for each distinct word."""
+
+    def __init__(self, texts: Iterable[str | None], subwords: Subwords) -> None:
+        cut = [words_of(t) for t in texts]
+        self.distinct = list(set(chain.from_iterable(cut)))
+        self.ids, self.lengths = subwords.encode(self.distinct)
+        number = {w: i for i, w in enumerate(self.distinct)}
+        #: Words of each text, and the number of each word, all texts end to end.
+        self.sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        self.words = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int64, int(self.sizes.sum()))
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        n = self.lengths[self.words]
+        self.begins = np.cumsum(n) - n
+        #: Where each subword of the texts is in ``ids``, and how many each text has.
+        self.at = np.repeat((np.cumsum(self.lengths) - self.lengths)[self.words] - self.begins, n) + np.arange(n.sum())
+        self.spans = np.add.reduceat(n, self.firsts)
+
+
 class Model:
     """Odds of subwords within words, and the attention model on top."""
 
@@ -111,16 +138,12 @@ class Model:
         each[last] += self.stop[slots[last]]
         return slots, before, np.add.reduceat(each, last - lengths + 1)
 
-    def fit(self, texts: list[np.ndarray], befores: list[np.ndarray], steps: int, seed: int = 5) -> None:
-        """Group slots that appear in the same texts, then train the attention."""
-        rng = np.random.default_rng(seed)
-        held = np.zeros((SLOTS, max(1, len(texts))), np.float32)
-        for i, slots in enumerate(texts):
-            np.add.at(held[:, i], slots, 1)
-        held = np.log1p(held) @ rng.normal(size=(held.shape[1], 64)).astype(np.float32)
+    def group(self, held: np.ndarray, seed: int = 5) -> None:
+        """Put slots that appear in the same texts, by their rows in ``held``, into classes."""
+        held = held.astype(np.float32)
         held -= held.mean(0)
         held /= np.linalg.norm(held, axis=1, keepdims=True) + 1e-6
-        centres = held[rng.choice(SLOTS, CLASSES, replace=False)]
+        centres = held[np.random.default_rng(seed).choice(SLOTS, CLASSES, replace=False)]
         for _ in range(12):
             self.classes = (held @ centres.T).argmax(1)
             for k in range(CLASSES):
@@ -129,15 +152,28 @@ class Model:
         for k in range(CLASSES):
             self.class_odds[:, k] = self.odds[:, self.classes == k].sum(1)
         self.attention = Attention(SLOTS + 1, CLASSES)
+
+    def windows_of(self, coded: Coded) -> tuple[np.ndarray, ...]:
+        """Inputs, targets, slots and previous slots of texts, to learn from."""
+        slots = self.slot[coded.ids]
+        flat, before = slots[coded.at], _previous(slots, coded.lengths)[coded.at]
+        return *windows(flat, coded.spans, SLOTS), flat, before
+
+    def learn(self, some: np.ndarray, inputs: np.ndarray, targets: np.ndarray, flat: np.ndarray, before: np.ndarray,
+              rate: float) -> None:
+        """One training step of the attention on the windows ``some``."""
+        at = targets[some]
+        self.attention.learn(inputs[some], self.class_odds[before[at]], self.classes[flat[at]],
+                             (at >= 0).astype(np.float32), rate)
+
+    def start(self, texts: list[str | None], steps: int, seed: int = 5) -> None:
+        """Train the attention on a few texts."""
         if not texts:
             return
-        flat, before = np.concatenate(texts), np.concatenate(befores)
-        inputs, targets = windows(flat, np.array([len(t) for t in texts]), SLOTS)
+        rng = np.random.default_rng(seed)
+        data = self.windows_of(Coded(texts, Subwords(self.path)))
         for step in range(steps):
-            some = rng.integers(0, len(inputs), 96)
-            at = targets[some]
-            self.attention.learn(inputs[some], self.class_odds[before[at]], self.classes[flat[at]],
-                                 (at >= 0).astype(np.float32), 0.01 * (1 - step / steps) + 0.0005)
+            self.learn(rng.integers(0, len(data[0]), _STEP), *data, 0.01 * (1 - step / steps) + 0.0005)
 
     def shifts(self, slots: np.ndarray, before: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """What the context adds to each subword's log chance."""
@@ -159,11 +195,79 @@ def slots_of(pieces: np.ndarray) -> np.ndarray:
     return np.append(np.minimum(ranks, SLOTS - 1), 0)
 
 
-def train(counts: DataFrame, sample: list[str | None], path: str, steps: int) -> Model:
-    """A model from word counts (word, count) and a few whole texts.
+def _added(parts: DataFrame) -> np.ndarray | int:
+    """The sum of equally long int64 arrays, one per row in the column ``sums``."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(np.frombuffer(row, np.int64) for batch in batches for row in batch["sums"])
+        if np.ndim(total):
+            yield pd.DataFrame({"sums": [total.tobytes()]})
+    # Tasks add up first, so that the driver gets a few arrays from any number of parts.
+    return sum(np.frombuffer(r.sums, np.int64) for r in parts.repartition(32).mapInPandas(add, "sums binary").collect())
+
+
+def text_marks(training: DataFrame, model: Model) -> np.ndarray:
+    """A row per slot, alike for slots that appear in the same training texts.
+
+    Each text adds or subtracts 1 in 64 columns, as the bits of its hash say,
+    for every slot it holds, with the logarithm of how often it does.
+    """
+    shared = training.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, marks = shared.value, np.zeros((SLOTS, 64))
+        subwords = Subwords(model.path)
+        for whole in batches:
+            for start in range(0, len(whole), _TEXTS):
+                batch = whole.iloc[start:start + _TEXTS]
+                coded = Coded(batch["text"], subwords)
+                text = np.repeat(np.arange(len(batch)), coded.spans)
+                held = np.bincount(text * SLOTS + model.slot[coded.ids][coded.at], minlength=len(batch) * SLOTS)
+                signs = (batch["mark"].to_numpy(np.int64)[:, None] >> np.arange(64) & 1) * 2 - 1
+                marks += np.log1p(held, dtype=np.float32).reshape(-1, SLOTS).T @ signs.astype(np.float32)
+        yield pd.DataFrame({"sums": [np.rint(marks / _UNIT).astype(np.int64).tobytes()]})
+
+    marked = training.select("text", F.xxhash64("doc_id", "text").alias("mark"))
+    return (np.zeros(SLOTS * 64) + _added(marked.mapInPandas(run, "sums binary"))).reshape(SLOTS, 64) * _UNIT
+
+
+def train_attention(training: DataFrame, model: Model) -> int:
+    """Train the model's attention on every window of all training texts.
+
+    Every task goes on from the same weights with its own texts; the model gets
+    the mean of the results by number of windows.  Returns that number.
+    """
+    shared = training.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = copy.copy(shared.value)
+        model.attention = copy.deepcopy(model.attention)  # a later task may get the same object
+        subwords, rng, seen = Subwords(model.path), np.random.default_rng(5), 0
+        for whole in batches:
+            for start in range(0, len(whole), _TEXTS):
+                data = model.windows_of(Coded(whole["text"].iloc[start:start + _TEXTS], subwords))
+                order = rng.permutation(len(data[0]))
+                for i in range(0, len(order), _STEP):
+                    model.learn(order[i:i + _STEP], *data, _RATE)
+                seen += len(order)
+        weights = np.concatenate([w.ravel() for w in model.attention.w.values()]).astype(float)
+        yield pd.DataFrame({"sums": [np.append(np.rint(weights * seen / _UNIT), seen).astype(np.int64).tobytes()]})
+
+    sums = _added(training.select("text").mapInPandas(run, "sums binary"))
+    if not np.ndim(sums) or not sums[-1]:
+        return 0
+    mean, start = (sums[:-1] / sums[-1] * _UNIT).astype(np.float32), 0
+    for name, w in model.attention.w.items():
+        model.attention.w[name] = mean[start:start + w.size].reshape(w.shape)
+        start += w.size
+    return int(sums[-1])
+
+
+def train(counts: DataFrame, training: DataFrame, sample: list[str | None], path: str, steps: int) -> Model:
+    """A model from word counts (word, count) and all training texts (doc_id, text).
 
     The tables that come to the driver are bounded by the number of subwords
-    and by SLOTS squared, however many words there are.
+    and by SLOTS squared, however many words there are.  The attention starts
+    with ``steps`` steps on the texts of ``sample``.
     """
     def pieces_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords = Subwords(path)
@@ -194,9 +298,9 @@ def train(counts: DataFrame, sample: list[str | None], path: str, steps: int) ->
     pairs[frame["pair"].to_numpy(np.int64)] = frame["count"]
     pairs = pairs.reshape(SLOTS + 1, SLOTS + 1)
     model = Model(path, pieces, pairs[:, :SLOTS], pairs[:SLOTS, SLOTS])
-    coded = [Subwords(path).encode(words_of(t)) for t in sample]
-    slots = [slot[ids] for ids, _ in coded]
-    model.fit(slots, [_previous(s, lengths) for s, (_, lengths) in zip(slots, coded)], steps)
+    model.group(text_marks(training, model))
+    model.start(sample, steps)
+    train_attention(training, model)
     return model
 
 
@@ -207,9 +311,9 @@ def score_texts(docs: DataFrame, held_out: Column, model_file: str | None = None
     Learns from the rows for which ``held_out`` is false.  Returns doc_id,
     held_out, n_tokens (words and the end), n_known (those seen in training),
     train_tokens, base_score and score, both log10 chances of the whole text;
-    base_score uses smoothed word counts.  ``sample_texts`` documents, picked
-    by a hash of their id, train the attention weights.  Null texts count as
-    empty.  The model file must exist on every executor and defaults to the 32k
+    base_score uses smoothed word counts.  The attention weights start with
+    ``steps`` steps on ``sample_texts`` documents, picked by a hash of their id,
+    and are then trained on all.  Null texts count as empty.  The model file must exist on every executor and defaults to the 32k
     piece model in the folder named by TOKENIZER_DIR.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -220,53 +324,49 @@ def score_texts(docs: DataFrame, held_out: Column, model_file: str | None = None
     known = {bytes(r.word): r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect()}
     picked = (training.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
               .select("text").collect())
-    shared = docs.sparkSession.sparkContext.broadcast((train(counts, [r.text for r in picked], path, steps), known))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (train(counts, training, [r.text for r in picked], path, steps), known))
+    all_words = total + 0.1 * distinct
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, known = shared.value
         subwords = Subwords(model.path)
-        all_known = sum(known.values()) + 0.1 * len(known)
         for whole in batches:
-            for start in range(0, len(whole), 500):  # bounds the arrays of a step
-                batch = whole.iloc[start:start + 500]
-                texts = [words_of(t) for t in batch["text"]]
-                distinct = list(set(chain.from_iterable(texts)))
-                ids, lengths = subwords.encode(distinct)
-                slots, before, chances = model.word_scores(ids, lengths)
-                number = {w: i for i, w in enumerate(distinct)}
-                begins = np.cumsum(lengths) - lengths
-                logs = np.array([np.log10(known[w] + 0.1) if w in known else np.nan for w in distinct])
-                sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-                words = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
-                firsts = np.cumsum(sizes) - sizes
-                # Subwords of all texts end to end, picked from those of the distinct words.
-                n = lengths[words]
-                at = np.repeat(begins[words] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                gains = model.shifts(slots[at], before[at], np.add.reduceat(n, firsts))
-                spelled = chances[words] + np.add.reduceat(gains, np.cumsum(n) - n)
+            for start in range(0, len(whole), _TEXTS):  # bounds the arrays of a step
+                batch = whole.iloc[start:start + _TEXTS]
+                coded = Coded(batch["text"], subwords)
+                words, sizes, firsts = coded.words, coded.sizes, coded.firsts
+                slots, before, chances = model.word_scores(coded.ids, coded.lengths)
+                logs = np.array([np.log10(known[w] + 0.1) if w in known else np.nan for w in coded.distinct])
+                gains = model.shifts(slots[coded.at], before[coded.at], coded.spans)
+                spelled = chances[words] + np.add.reduceat(gains, coded.begins) + np.log(1 - WHOLE)
                 local = logs[words]
                 rare = np.isnan(local)
-                # A word comes whole from the known ones or is spelled in subwords.
-                whole_word = np.where(rare, -np.inf, local * np.log(10) - np.log(all_known))
-                score = np.add.reduceat(np.logaddexp(whole_word + np.log(WHOLE), spelled + np.log(1 - WHOLE)), firsts)
-                rest = [Counter(distinct[w] for w in words[a:a + s][rare[a:a + s]]) for a, s in zip(firsts, sizes)]
+                # A word comes whole from those seen or is spelled in subwords. The join below scores the rare ones.
+                whole_word = local * np.log(10) + np.log(WHOLE / all_words)
+                score = np.where(rare, 0, np.logaddexp(whole_word, spelled))
+                rest = [[{"word": coded.distinct[w], "spelled": c} for w, c in
+                         zip(words[a:a + s][rare[a:a + s]], spelled[a:a + s][rare[a:a + s]])] for a, s in zip(firsts, sizes)]
                 yield pd.DataFrame({
-                    "row": batch["row"], "n_tokens": sizes, "score": score / np.log(10),
+                    "row": batch["row"], "n_tokens": sizes, "logs_model": np.add.reduceat(score, firsts),
                     "known": np.add.reduceat((~rare).astype(np.int64), firsts),
-                    "logs": np.add.reduceat(np.where(rare, 0, local), firsts),
-                    "rare": [[{"word": w, "n": c} for w, c in r.items()] for r in rest]})
+                    "logs": np.add.reduceat(np.where(rare, 0, local), firsts), "rare": rest})
 
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    columns = "row bigint, n_tokens bigint, score double, known bigint, logs double, rare array<struct<word: binary, n: bigint>>"
+    columns = ("row bigint, n_tokens bigint, logs_model double, known bigint, logs double, "
+               "rare array<struct<word: binary, spelled: double>>")
     scored = materialize(numbered.select("row", "text").mapInPandas(run, columns))
     seen = F.coalesce("count", F.lit(0))
-    rare = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.n")
+    either = F.when(seen > 0, F.log((seen + 0.1) * F.lit(WHOLE / all_words) + F.exp("spelled"))).otherwise(F.col("spelled"))
+    rare = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.spelled")
             .join(counts, "word", "left").groupBy("row")
-            .agg(F.sum(F.when(seen > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-                 F.sum(F.col("n") * F.log10(seen + 0.1)).alias("rare_logs")))
+            .agg(F.sum((seen > 0).cast("bigint")).alias("rare_known"), F.sum(F.log10(seen + 0.1)).alias("rare_logs"),
+                 F.sum(either).alias("rare_model")))
+    score = (F.col("logs_model") + F.coalesce("rare_model", F.lit(0.0))) / float(np.log(10))
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(
         F.lit(total + 0.1 * (distinct + 1)))
     return (numbered.select("row", "doc_id", "held_out").join(scored.drop("rare"), "row").join(rare, "row", "left")
             .select("doc_id", "held_out", "n_tokens",
                     (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                    F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"), "score"))
+                    F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"),
+                    score.alias("score")))

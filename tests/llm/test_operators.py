@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagtrail.llm import lm_scoring
 from tagtrail.llm.attention import CONTEXT, SCORED, Attention, windows
 from tagtrail.llm.components import components
 from tagtrail.llm.licences import TEXTS, known_licences, scan_licences
@@ -182,3 +183,31 @@ def test_word_scores_equal_plain_counts(corpus):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert r.base_score == pytest.approx(base) and r.score < 0
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="no piece model")
+def test_scores_count_rare_words_too(corpus, monkeypatch):
+    docs = corpus()
+    def scores():
+        rows = score_texts(docs, F.col("doc_id") % 10 == 0, MODEL, sample_texts=20, steps=20).collect()
+        return {r.doc_id: r.score for r in rows}
+    every_task_knows_all = scores()
+    monkeypatch.setattr(lm_scoring, "KNOWN_WORDS", 5)
+    assert scores() == pytest.approx(every_task_knows_all)
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="no piece model")
+def test_attention_learns_from_all_texts(corpus, monkeypatch):
+    docs, seen, learn = corpus(), [], lm_scoring.train_attention
+    def watched(training, model):
+        before = model.attention.w["embed"].copy()
+        count = learn(training, model)
+        seen.append((model, count, (model.attention.w["embed"] != before).any(1)))
+        return count
+    monkeypatch.setattr(lm_scoring, "train_attention", watched)
+    score_texts(docs, F.lit(False), MODEL, sample_texts=1, steps=1)
+    (model, count, moved), = seen
+    coded = lm_scoring.Coded([r.text for r in docs.collect()], lm_scoring.Subwords(MODEL))
+    inputs = model.windows_of(coded)[0]
+    assert count == len(inputs)
+    assert moved[np.setdiff1d(inputs, [0])].all()  # 0 is the end of a text, which nothing follows

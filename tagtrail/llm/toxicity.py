@@ -5,7 +5,8 @@ weighted transducers read the symbols of a clause side by side, each adding its
 factor to a match: an insult aimed at a person weighs more, a negated or
 reported one less, and a threat counts only with a person.  The weight of an
 insult is the share of toxic documents among the labelled ones that hold it, so
-labels extend the built-in word list to words and languages it lacks.
+labels extend the built-in word list to words and languages it lacks.  A built-in
+insult starts from its own weight, which only clean documents can lower.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 #: Insults by word stem, with a weight for when labels say nothing about them.
@@ -29,7 +30,9 @@ REPORTS = "said says called calls wrote claimed quoted sagte nannte schrieb disa
 INSULT_WEIGHT = 0.7
 #: Labelled documents that an insult's weight starts from, at the usual share of toxic ones.
 DOUBT = 4
-#: Power that lets a stem of some clean documents count only beside others.
+#: Labelled documents up to which every task gets the whole list of them.
+SHORT_LIST = 1 << 21
+#: Power that lets a learnt stem of some clean documents count only beside others.
 CAUTION = 5
 SHORTEST_STEM, LONGEST_STEM = 4, 8
 #: Words that a task remembers; it works them out again beyond that.
@@ -79,7 +82,9 @@ class Lexicon(dict[str, tuple[str, float]]):
         found = [self.stems[word[:n]] for n in range(SHORTEST_STEM, LONGEST_STEM + 1) if word[:n] in self.stems]
         if len(self) >= WORDS_KEPT:
             self.clear()
-        self[word] = ("insult", max(found)) if found else self.listed.get(word, ("other", 0.0))
+        listed = self.listed.get(word, ("other", 0.0))
+        # A threat stays one unless labels give it more weight.
+        self[word] = ("insult", max(found)) if found and max(found) > listed[1] else listed
         return self[word]
 
 
@@ -97,32 +102,33 @@ def text_score(text: str | None, lexicon: Lexicon) -> float:
     return 1 - clean
 
 
-def learn_stems(docs: DataFrame, labels: DataFrame, learn_from: Column, most_documents: int = 20_000,
-                most_stems: int = 5_000) -> dict[str, float]:
+def learn_stems(docs: DataFrame, labels: DataFrame, learn_from: Column, most_stems: int = 5_000) -> dict[str, float]:
     """Weights of word stems that labelled documents show to be insults.
 
-    Learns from at most ``most_documents`` labelled documents, picked by a hash
-    of their id, for which ``learn_from`` holds.  A stem counts when it occurs
-    in at least four toxic documents and one in 200 of them, and when nine in
-    ten documents that hold it are toxic.  The ``most_stems`` most frequent go
-    to the driver.  Built-in stems keep their weight where labels are silent.
+    Learns from all labelled documents for which ``learn_from`` holds.  A new
+    stem counts when it occurs in at least four toxic documents and one in 200
+    of them, and when nine in ten documents that hold it are toxic.  The
+    ``most_stems`` most frequent go to the driver.  Built-in stems start from
+    ``INSULT_WEIGHT``: toxic documents raise it and clean ones lower it.
     """
-    sample = (labels.where(F.col("toxic").isNotNull() & learn_from).select("doc_id", "toxic")
-              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents))
+    known = (labels.where(F.col("toxic").isNotNull() & learn_from).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    seen, toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    built_in = {stem[:LONGEST_STEM]: INSULT_WEIGHT for stem in INSULTS}
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
     stems = F.array_distinct(F.flatten(F.transform(words, lambda w: F.transform(
         F.sequence(F.lit(SHORTEST_STEM), F.least(F.length(w), F.lit(LONGEST_STEM))), lambda n: F.substring(w, F.lit(1), n)))))
-    # The sample is at most most_documents ids, so the texts stay where they are.
-    learnt = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", stems.alias("stems"))
-    seen, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    # With a short list of ids the texts stay where they are.
+    learnt = docs.select("doc_id", "text").join(F.broadcast(known) if seen <= SHORT_LIST else known, "doc_id").select("toxic", stems.alias("stems"))
     least, usual = max(4, toxic // 200), toxic / max(seen, 1)
     # A plain explode would have Spark work out the stems of all texts before the join, to skip empty lists.
     rows = (learnt.select("toxic", F.explode_outer("stems").alias("stem")).where("stem IS NOT NULL").groupBy("stem")
             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-            .where((F.col("toxic") >= least) & (F.col("toxic") >= 0.9 * F.col("all")))
-            .orderBy(F.desc("toxic"), "stem").limit(most_stems).collect())
-    built_in = {stem[:LONGEST_STEM]: INSULT_WEIGHT for stem in INSULTS}
-    return built_in | {r.stem: ((r.toxic + DOUBT * usual) / (r["all"] + DOUBT)) ** CAUTION for r in rows}
+            .withColumn("built_in", F.col("stem").isin(list(built_in)))
+            .where(F.col("built_in") | (F.col("toxic") >= least) & (F.col("toxic") >= 0.9 * F.col("all")))
+            .orderBy(F.desc("built_in"), F.desc("toxic"), "stem").limit(most_stems + len(built_in)).collect())
+    def share(r: Row, before: float) -> float:
+        return (r.toxic + DOUBT * before) / (r["all"] + DOUBT)
+    return built_in | {r.stem: share(r, INSULT_WEIGHT) if r.built_in else share(r, usual) ** CAUTION for r in rows}
 
 
 def score_toxicity(text: Column, stems: dict[str, float]) -> Column:

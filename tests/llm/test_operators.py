@@ -21,7 +21,7 @@ from tagtrail.llm.mixing import mix_sources
 from tagtrail.llm.near_copies import link_near_copies
 from tagtrail.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from tagtrail.llm.sharding import shard_documents
-from tagtrail.llm.toxicity import INSULTS, INSULT_WEIGHT, Lexicon, text_score
+from tagtrail.llm.toxicity import INSULTS, INSULT_WEIGHT, Lexicon, learn_stems, text_score
 from tagtrail.llm.url_filter import judge_urls
 from tagtrail.llm.vector_search import top_k
 
@@ -138,6 +138,16 @@ def test_toxic_clauses():
     assert text_score("I will hurt you", stems) > text_score("my feet hurt", stems) == text_score(None, stems) == 0
 
 
+def test_labels_that_confirm_an_insult_never_weaken_it(spark):
+    # Texts and labels are made up for the test.
+    texts = ["what an idiot, I will strangle you"] * 5 + ["a fine day"] * 15 + ["stupid weather"] * 9
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 5).cast("int").alias("toxic"))
+    stems = learn_stems(docs, labels, F.lit(True))
+    assert stems["idiot"] > INSULT_WEIGHT == stems["moron"] > stems["stupid"]
+    assert text_score("You are an idiot.", Lexicon(stems)) > 0.5 < text_score("I will strangle you", Lexicon(stems))
+
+
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="no piece model")
 def test_pieces_are_the_best_and_decode_exactly(spark, corpus):
     model = PieceModel(MODEL)

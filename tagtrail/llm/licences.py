@@ -1,7 +1,7 @@
 """Finding known licences in documents by digest.
 
 A text is brought into a canonical form in which case, punctuation, white
-space, copyright lines and British or American spelling make no difference.
+space, line lengths, copyright statements and British or American spelling make no difference.
 The digest of the whole form is looked up among those of known licence texts,
 and the digest of each line among those of known one-line notices.
 """
@@ -35,14 +35,30 @@ _OPENINGS = ["Licensed under", "Released under", "Distributed under", "Published
 SPELLINGS = {"licenc": "licens", "organis": "organiz", "recognis": "recogniz", "authoris": "authoriz",
              "favour": "favor", "honour": "honor", "labour": "labor", "behaviour": "behavior"}
 
+_BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
+#: The rest of a copyright statement: up to a blank line or a word that begins or belongs to other text.
+_HOLDER = (rf"(?:(?!{_BLANK_LINE}|\b(?:permission|redistribution|everyone|this|licen[cs]ed|released|distributed|published"
+           r"|available|developed|you|may|must|shall|not|no|only|use|used)\b)[\s\S]){0,500}")
+#: Copyright statements in lower case; the first group is what stays.
+_STATEMENTS = [
+    # With a year or a placeholder, anywhere.
+    r"()(?:\bcopyright\b|\(c\)|©)[\s:,]*(?:(?:\(c\)|©)\s*)?(?=\d{4}|[<\[{])" + _HOLDER,
+    # With a sign and a holder, on a line of its own.
+    r"(\A|[^,\s]\s*\n)[^\p{L}\p{N}\n©]*(?:copyright\s*(?:\(c\)|©)|©)\s*(?=\p{L})" + _HOLDER,
+    # With a holder alone, at the start of a paragraph.
+    rf"(\A|{_BLANK_LINE})[^\p{{L}}\p{{N}}\n]*copyright\s+(?!(?:and|or|in|is|laws?|licen[cs]es?|notices?|holders?|owners?"
+    r"|statements?|interests?|protection)\b)(?=\p{L})" + _HOLDER,
+    r"()<copyright notice>", r"()\ball\s+rights\s+reserved\b"]
+
 
 def canonical(text: Column) -> Column:
     """Lower-case words parted by single blanks, line breaks kept.
 
-    Copyright lines vanish, and both spellings of a word end up the same.
+    Copyright statements vanish, wherever lines are wrapped, and both spellings of a word end up the same.
     """
     text = F.lower(text)
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\n©]*(?:copyright\b|\(c\)|©|all rights reserved).*$", "")
+    for statement in _STATEMENTS:
+        text = F.regexp_replace(text, statement, "$1\n")
     for ours, theirs in SPELLINGS.items():
         text = F.replace(text, F.lit(ours), F.lit(theirs))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -97,6 +99,20 @@ def test_licences_in_any_spelling(spark):
         0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, [])}
 
 
+def test_licences_at_any_line_length(spark):
+    rows = []
+    for path in sorted(TEXTS.glob("*.txt")):
+        paragraphs = re.split(r"\n\s*\n", path.read_text())
+        for width in (40, 60, 72, 80, 100, 10**6):
+            text = "\n\n".join(textwrap.fill(" ".join(p.split()), width, break_long_words=False, break_on_hyphens=False)
+                               for p in paragraphs)
+            rows.append((f"{path.stem} {width}", text))
+    mit = (TEXTS / "MIT.txt").read_text()
+    rows.append(("None changed", mit.replace("<copyright holders>", "Ann\nNot for use at sea.")))
+    got = scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()
+    assert [(r.doc_id, r.licence) for r in got if str(r.licence) != r.doc_id.split()[0]] == []
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (1, 0)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

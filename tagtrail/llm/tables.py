@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtrail.llm.content_sort import mark_copies
 from tagtrail.llm.licences import known_licences, scan_licences
 from tagtrail.llm.lm_scoring import score_texts
 from tagtrail.llm.merkle import fingerprint_edits
 from tagtrail.llm.mixing import mix_sources
 from tagtrail.llm.near_copies import link_near_copies
 from tagtrail.llm.pieces import encode_pieces
+from tagtrail.llm.ranked_search import index_documents, search
+from tagtrail.llm.resampling import resample
 from tagtrail.llm.sharding import shard_documents
 from tagtrail.llm.toxicity import learn_stems, score_toxicity
 from tagtrail.llm.url_filter import judge_urls
@@ -86,3 +89,19 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model and word-count scores; one document in ten stays out of training."""
     return score_texts(_table(spark, data_dir, "documents"), _one_in(10))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row that stays of every group of equal texts, for all documents."""
+    return mark_copies(_table(spark, data_dir, "documents"), keep="largest")
+
+
+def resembling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark text."""
+    index, documents = index_documents(_table(spark, data_dir, "documents"))
+    return search(index, documents, _table(spark, data_dir, "benchmark"))

@@ -26,7 +26,7 @@ from tagtrail.llm.folding import fold
 from tagtrail.session import materialize
 
 #: Words per block, which bounds the memory of a task; a longer document is a block of its own.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 #: Document ranges that are opened at once.
 WAVE = 256
 #: Words of queries that are searched in one pass over the index.
@@ -57,8 +57,12 @@ class Treap:
         self.depth = depth
         # Empty quarters lead to one more node without impact or children.
         self.masks = np.concatenate([masks, np.zeros(len(tops) + 1 - len(masks), np.uint8)])
-        self.tops = np.append(tops, 0).astype(np.int64)
-        self.children = 1 + np.cumsum(_BITS[self.masks], dtype=np.int64) - _BITS[self.masks]
+        self.tops = np.append(tops, 0).astype(np.int32)
+        self.children = 1 + np.cumsum(_BITS[self.masks], dtype=np.int32) - _BITS[self.masks]
+
+    def worth(self, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The most that a document below each row of nodes can score."""
+        return self.tops[nodes].astype(np.int64) @ weights
 
     @classmethod
     def build(cls, rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> Treap:
@@ -88,7 +92,7 @@ class Treap:
         the smaller id counts.  Only results above ``bar`` (sum, -id) matter.
         """
         nodes, levels, columns = starts[None], np.array([level]), np.array([0])
-        sums = self.tops[nodes] @ weights
+        sums = self.worth(nodes, weights)
         found_columns, found = np.zeros(0, np.int64), np.zeros(0, np.int64)
         while len(sums):
             open_ = np.argpartition(-sums, WAVE)[:WAVE] if len(sums) > WAVE else np.arange(len(sums))
@@ -99,7 +103,7 @@ class Treap:
             new_nodes = np.concatenate(halves)
             new_levels = np.tile(levels[open_] + 1, 2)
             new_columns = np.concatenate([2 * columns[open_], 2 * columns[open_] + 1])
-            new_sums = self.tops[new_nodes] @ weights
+            new_sums = self.worth(new_nodes, weights)
             leaf = (new_levels == self.depth) & (new_sums > 0)
             if leaf.any():
                 found_columns = np.append(found_columns, new_columns[leaf])
@@ -131,13 +135,14 @@ def _block(ids: list[int], words: list[np.ndarray], vocabulary: list[bytes], len
     size = 100 - LENGTH_PERCENT + LENGTH_PERCENT * lengths[order].astype(np.int64) * documents // all_words
     impacts = 1_000_000_000 * times // (1000 * times + 8 * size[columns])
     treap = Treap.build(rows, columns, impacts)
-    return {"words": [w.decode() for w in vocabulary], "holders": np.bincount(rows).astype(np.int32),
+    return {"words": b" ".join(vocabulary).decode(), "holders": np.bincount(rows).astype(np.int32),
             "ids": np.array(ids, np.int64)[order].tobytes(), "depth": treap.depth,
             "masks": treap.masks[:np.flatnonzero(treap.masks)[-1] + 1].tobytes(),
             "tops": treap.tops[:-1].astype(np.uint32).tobytes()}
 
 
-INDEX = "words array<string>, holders array<int>, ids binary, depth int, masks binary, tops binary"
+#: A block per row: its words in the order of their rows, the number of documents with each, and the grid.
+INDEX = "words string, holders array<int>, ids binary, depth int, masks binary, tops binary"
 
 
 def index_documents(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -188,7 +193,7 @@ def search(index: DataFrame, documents: int, items: DataFrame, k: int = 10) -> D
         return pd.Series([sorted({w.decode() for w in fold(t).split()}) for t in texts], dtype=object)
 
     wanted = materialize(items.select("item_id", F.explode(distinct_words("text")).alias("word")).distinct())
-    holders = (index.select(F.explode(F.arrays_zip("words", "holders")).alias("_w")).select("_w.*")
+    holders = (index.select(F.explode(F.arrays_zip(F.split("words", " ").alias("words"), "holders")).alias("_w")).select("_w.*")
                .join(wanted.select(F.col("word").alias("words")).distinct(), "words", "left_semi")
                .groupBy(F.col("words").alias("word")).agg(F.sum("holders").alias("df")))
     weight = F.floor(1000 * F.log(F.lit(2.0 * documents + 2) / (2 * F.col("df") + 1)))
@@ -211,21 +216,24 @@ def _search_pass(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The best documents of every task for a bounded number of query words."""
     asked = [(r.item_id, r.words, np.array(r.weights, np.int64)) for r in queries.collect()]
 
+    every_word = {w for _, words, _ in asked for w in words}
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: list[list[tuple[int, int]]] = [[] for _ in asked]  # (score, -doc_id), best first
         for batch in batches:
             for block in batch.itertuples(index=False):
-                _search_block(block, asked, best, k)
+                number = {w: i for i, w in enumerate(block.words.split(" ")) if w in every_word}
+                _search_block(block, number, asked, best, k)
         rows = [(item, -doc, score) for (item, _, _), top in zip(asked, best) for score, doc in top]
         yield pd.DataFrame(rows, columns=["item_id", "doc_id", "score"])
 
     return index.drop("holders").mapInPandas(run, _result_type(queries))
 
 
-def _search_block(block, asked: list[tuple], best: list[list[tuple[int, int]]], k: int) -> None:
-    """Add the best documents of one block to the best found before."""
+def _search_block(block, number: dict[str, int], asked: list[tuple], best: list[list[tuple[int, int]]], k: int) -> None:
+    """Add the best documents of one block to the best found before; ``number`` gives the rows of words."""
     treap = Treap(block.depth, np.frombuffer(block.masks, np.uint8), np.frombuffer(block.tops, np.uint32))
-    ids, number = np.frombuffer(block.ids, np.int64), {w: i for i, w in enumerate(block.words)}
+    ids = np.frombuffer(block.ids, np.int64)
     # Above this level every node spans all documents, so each word has one path.
     level = treap.depth - max(1, int(len(ids) - 1).bit_length())
     for i, (_, words, weights) in enumerate(asked):

@@ -17,13 +17,23 @@ from tagtrail.functions.text import start_instant
 from tagtrail.schemas import ATTENDEE, REPLY_PAGE, SEARCH_EVENT
 
 
-def _one_value() -> Column:
-    """Whether the body is exactly one JSON value, with no text after it.
+#: Spark's parser is lenient in these points by default.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    A parser stops at the end of the first value; as the only element of an
-    array, the value shows what follows it.
+
+def _parsed(element: str) -> Column:
+    """The body as the first of two elements, of type ``element``.
+
+    A parser stops at the end of the first value.  With a null behind it in an
+    array, the body is one JSON value exactly when two elements come out.
     """
-    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1, F.lit(False))
+    return F.from_json(F.concat(F.lit("["), "body", F.lit(",null]")), f"array<{element}>", _STRICT)
+
+
+def _with_page(replies: DataFrame) -> DataFrame:
+    """Add _page, the parsed body; null when that is not one JSON object."""
+    parsed = add_columns_once(replies, _found=_parsed(REPLY_PAGE.simpleString()))
+    return parsed.withColumn("_page", F.when(F.size("_found") == 2, F.get("_found", F.lit(0))))
 
 
 def _listed(replies: DataFrame, item: StructType, *columns: str) -> DataFrame:
@@ -31,9 +41,8 @@ def _listed(replies: DataFrame, item: StructType, *columns: str) -> DataFrame:
 
     Elements are parsed one by one, so one that is no object costs only itself.
     """
-    good = add_columns_once(replies.where(F.col("http_status") == 200), _page=F.from_json("body", REPLY_PAGE),
-                            _json=_one_value())
-    listed = good.where("_json").select(*columns, F.posexplode("_page.data").alias("pos", "_raw"))
+    good = _with_page(replies.where(F.col("http_status") == 200))
+    listed = good.select(*columns, F.posexplode("_page.data").alias("pos", "_raw"))
     return add_columns_once(listed, item=F.from_json("_raw", item))
 
 
@@ -86,18 +95,15 @@ def classify_pages(replies: DataFrame, source: str, key_col: str) -> DataFrame:
     a readable page, else the first of 'status', 'no_body', 'bad_json',
     'no_data' that applies.
     """
+    # Only pages without data are parsed again, to see whether they are JSON at all.
+    is_json = F.coalesce(F.size(_parsed("string")) == 2, F.lit(False))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("status"))
         .when(F.col("body").isNull(), F.lit("no_body"))
-        .when(~F.col("_json"), F.lit("bad_json"))
-        .when(F.col("_page.data").isNull(), F.lit("no_data"))
+        .when(F.col("_page.data").isNull(), F.when(is_json, F.lit("no_data")).otherwise(F.lit("bad_json")))
     )
     return (
-        add_columns_once(
-            replies,
-            _page=F.from_json("body", REPLY_PAGE),
-            _json=_one_value(),
-        )
+        _with_page(replies)
         .select(
             F.lit(source).alias("source"),
             "page_id",

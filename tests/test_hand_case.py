@@ -133,13 +133,16 @@ def test_stream_reads_tables_stored_as_folders(spark, hand):
 
 def test_odd_reply_bodies(spark):
     # Bodies made up for this test.
-    bodies = {"p1": '{"data": [1, {"id": "2"}, null]}', "p2": '{"data": [{"id": "3"}]} xyz', "p3": '{"data": 4}'}
+    bodies = {"p1": '{"data": [1, {"id": "2"}, null]}', "p2": '{"data": [{"id": "3"}]} xyz', "p3": '{"data": 4}',
+              "p4": "{'data': []}", "p5": '{"data": [{"id": NaN}]}', "p6": '[{"data": [{"id": "4"}]}]', "p7": "null",
+              "p8": "", "p9": '{"data": []},{"data": []}', "q1": '{"data": []}],[null', "q2": '{"data": []}\n'}
     pages = spark.createDataFrame([page(k, "r", "jazz", 0, 200, v) for k, v in bodies.items()], SEARCH_REPLIES)
     people = pages.withColumnRenamed("request_key", "event_id")
     assert rows(decode_search_replies(pages), "page_id", "event_id") == [("p1", "2")]
     assert rows(decode_attendee_replies(people), "page_id", "user_id") == [("p1", "2")]
     reasons = rows(bad_reply_pages(pages, people).where("source = 'search'"), "page_id", "reason")
-    assert reasons == [("p2", "bad_json"), ("p3", "no_data")]
+    assert reasons == [("p2", "bad_json"), ("p3", "no_data"), ("p4", "bad_json"), ("p5", "bad_json"), ("p6", "no_data"),
+                       ("p7", "no_data"), ("p8", "bad_json"), ("p9", "bad_json"), ("q1", "bad_json")]
 
 
 def test_repeated_batches_change_no_streamed_report(spark, hand):

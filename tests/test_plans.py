@@ -47,7 +47,7 @@ def test_log_line_split_once(spark, small_dir):
 def test_page_filter_reaches_scan(spark, small_dir):
     text = plan(q.decode_search_replies(spark, small_dir))
     assert "PushedFilters: [IsNotNull(http_status), EqualTo(http_status,200)]" in text
-    assert text.count("from_json") == 1
+    assert text.count("from_json") == 2  # the page, then each listed event
 
 
 def test_log_scan_reads_only_needed_columns(spark, small_dir):

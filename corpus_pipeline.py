@@ -18,15 +18,26 @@ from tagtrail.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic; texts without words stay."""
+    """Documents that are more likely clean than toxic; null texts and texts without words stay."""
     stems = learn_stems(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), F.lit(True))
     return docs.where(score_toxicity(F.col("text"), stems) < 0.5)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each class of near copies."""
-    others = (link_near_copies(docs).where("doc_id <> class_id").select(F.col("doc_id").alias("_copy")).distinct())
-    return docs.join(others, F.col("doc_id") == F.col("_copy"), "left_anti").dropDuplicates(["doc_id", "text"])
+    """The document with the smallest doc_id of each class of near copies.
+
+    Of rows that repeat both doc_id and text one stays.  Null and empty texts
+    are copies of nothing and stay.
+    """
+    others = link_near_copies(docs).where("doc_id <> class_id").select(F.col("doc_id").alias("_copy")).distinct()
+    kept = docs.join(others, F.col("doc_id") == F.col("_copy"), "left_anti")
+    # Ids are hardly ever repeated, so only the rows concerned are compared with their texts.
+    again = materialize(docs.groupBy(F.col("doc_id").alias("_again")).count().where("count > 1").select("_again"))
+    if again.isEmpty():
+        return kept
+    same_id = F.col("doc_id").eqNullSafe(F.col("_again"))
+    return kept.join(again, same_id, "left_anti").unionByName(
+        kept.join(again, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +53,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Subword pieces of every text, in place of the text."""
+    """Subword pieces of every text, in place of the text.
+
+    A null text has null pieces, an empty one none; repeated rows stay.
+    """
     coded = docs.withColumn("_coded", encode_pieces(F.col("text")))
     return coded.select("doc_id", "lang", "source", F.col("_coded.pieces").alias("pieces"),
                         F.col("_coded.exact").alias("exact"))

@@ -313,8 +313,10 @@ def score_texts(docs: DataFrame, held_out: Column, model_file: str | None = None
     train_tokens, base_score and score, both log10 chances of the whole text;
     base_score uses smoothed word counts.  The attention weights start with
     ``steps`` steps on ``sample_texts`` documents, picked by a hash of their id,
-    and are then trained on all.  Null texts count as empty.  The model file must exist on every executor and defaults to the 32k
-    piece model in the folder named by TOKENIZER_DIR.
+    and are then trained on all.  Null texts count as empty.  An empty table
+    gives an empty result; without training rows all subwords count alike.  The
+    model file must exist on every executor and defaults to the 32k piece model
+    in the folder named by TOKENIZER_DIR.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
@@ -326,7 +328,7 @@ def score_texts(docs: DataFrame, held_out: Column, model_file: str | None = None
               .select("text").collect())
     shared = docs.sparkSession.sparkContext.broadcast(
         (train(counts, training, [r.text for r in picked], path, steps), known))
-    all_words = total + 0.1 * distinct
+    all_words = total + 0.1 * distinct or 1.0  # without training rows there is no word to share it
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, known = shared.value

@@ -211,6 +211,15 @@ def test_word_scores_equal_plain_counts(corpus):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="no piece model")
+def test_scores_without_training_rows(corpus):
+    docs = corpus()
+    assert score_texts(docs.limit(0), F.lit(False), MODEL).count() == 0
+    rows = score_texts(docs, F.lit(True), MODEL).collect()
+    assert len(rows) == docs.count() and {(r.n_known, r.train_tokens) for r in rows} == {(0, 0)}
+    assert all(r.base_score == 0 and math.isfinite(r.score) and r.score < 0 for r in rows)
+
+
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="no piece model")
 def test_scores_count_rare_words_too(corpus, monkeypatch):
     docs = corpus()

@@ -60,10 +60,10 @@ def merge_log_batch(spark: SparkSession, lines: DataFrame, tag_dict: DataFrame,
         "log_file", "line_no", "day", "city_id", "tags_id")
     sets = city_day_tags(enriched_key_counts(log_key_counts(accepted), tag_dict, city_dict))
     stored = stored_city_day_tags(spark, folder, before=batch_id)
-    write_batch(merge_city_day_tags(stored, sets), f"{folder}/changes", batch_id)
+    write_batch(merge_city_day_tags(stored, sets), f"{folder}/changes", batch_id, ["city", "day"])
     write_batch(classified.where(F.col("reason").isNotNull())
                 .select("log_file", "line_no", "value", "reason"), f"{folder}/rejects", batch_id)
-    write_batch(files, f"{folder}/files", batch_id)
+    write_batch(files, f"{folder}/files", batch_id, ["log_file"])
     return n_files
 
 
@@ -104,8 +104,8 @@ def merge_search_pages(spark: SparkSession, pages: DataFrame, folder: str) -> No
     changed = merged.join(stored.select("event_id", "version"), ["event_id", "version"], "left_anti")
     new_pairs = pairs.join(stored_pairs, ["event_id", "request_id"], "left_anti")
     batch_id = next_batch_id(spark, f"{folder}/versions")
-    write_batch(new_pairs, f"{folder}/pairs", batch_id)
-    write_batch(changed, f"{folder}/versions", batch_id)
+    write_batch(new_pairs, f"{folder}/pairs", batch_id, ["event_id", "request_id"])
+    write_batch(changed, f"{folder}/versions", batch_id, ["event_id"])
 
 
 def stored_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,16 @@ again later cannot bring them back.
 
 from __future__ import annotations
 
+import json
 import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtrail.session import checkpoint_dir
+from tagtrail.sources.notes import delete_parts, read_note, replace_note, wrote
 from tagtrail.sources.tables import read_table
 
 
@@ -23,26 +26,32 @@ class CompactedTable:
     change_id and op.
 
     A key's row is its change with the greatest batch_id, then change_id; op
-    'delete' removes it.  The table lives in a new folder under the session's
-    checkpoint folder.  One process writes and compacts it.
+    'delete' removes it.  The table lives in ``folder``, by default a new one
+    under the session's checkpoint folder, and is opened again by naming that
+    folder.  One process at a time writes and compacts it.
     """
 
-    def __init__(self, spark: SparkSession, key: str) -> None:
+    def __init__(self, spark: SparkSession, key: str, folder: str | None = None) -> None:
         self.spark, self.key = spark, key
-        self.root = f"{checkpoint_dir(spark).rstrip('/')}/compacted/{uuid.uuid4().hex}"
-        self.snapshot: str | None = None
-        self.changes: list[str] = []
+        self.root = folder or f"{checkpoint_dir(spark).rstrip('/')}/compacted/{uuid.uuid4().hex}"
+
+    def _parts(self) -> dict:
+        return read_note(self.spark, f"{self.root}/current") or {"schema": None, "snapshot": None, "changes": []}
 
     def add(self, changes: DataFrame) -> None:
         """Store changes, parted by batch."""
-        path = f"{self.root}/changes-{uuid.uuid4().hex}"
-        self.schema = changes.schema
-        changes.write.partitionBy("batch_id").parquet(path)
-        self.changes.append(path)
+        path, parts = f"{self.root}/changes-{uuid.uuid4().hex}", self._parts()
+        changes.write.partitionBy("batch_id").parquet(wrote(path))
+        replace_note(self.spark, f"{self.root}/current", parts | {
+            "schema": parts["schema"] or json.loads(changes.schema.json()), "changes": [*parts["changes"], path]})
 
     def _latest(self) -> DataFrame:
+        note = self._parts()
+        if note["schema"] is None:
+            raise ValueError(f"no changes were ever stored in {self.root}")
         # With the schema given, a part without rows can be read, too.
-        parts = [self.spark.read.schema(self.schema).parquet(p) for p in [self.snapshot, *self.changes] if p]
+        schema = StructType.fromJson(note["schema"])
+        parts = [self.spark.read.schema(schema).parquet(p) for p in [note["snapshot"], *note["changes"]] if p]
         rows = reduce(DataFrame.unionByName, parts)
         fields = [c for c in rows.columns if c != self.key]
         return rows.groupBy(self.key).agg(
@@ -51,18 +60,17 @@ class CompactedTable:
     def compact(self) -> None:
         """Replace the snapshot and the changes by one new snapshot.
 
-        The old files go only once the new snapshot is complete.  Frames read
-        before that must be read anew.
+        The old parts go only once the table names the new snapshot; parts that
+        another process wrote are left behind unused.  Frames read before that
+        must be read anew.
         """
-        if not self.changes:
+        parts = self._parts()
+        if not parts["changes"]:
             return
-        replaced = [p for p in [self.snapshot, *self.changes] if p]
         path = f"{self.root}/snapshot-{uuid.uuid4().hex}"
-        self._latest().write.parquet(path)
-        self.snapshot, self.changes = path, []
-        for old in replaced:
-            where = self.spark._jvm.org.apache.hadoop.fs.Path(old)
-            where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
+        self._latest().write.parquet(wrote(path))
+        replace_note(self.spark, f"{self.root}/current", parts | {"snapshot": path, "changes": []})
+        delete_parts(self.spark, [p for p in [parts["snapshot"], *parts["changes"]] if p])
 
     def rows(self) -> DataFrame:
         """The rows present now."""

@@ -94,7 +94,7 @@ def event_catalog_stream(pages: DataFrame, folder: str,
     with the source name, the batch, its number and its store function, and
     runs the store (see PairTracker)."""
     def write(df: DataFrame, batch_id: int) -> None:
-        _store(after_batch, "catalog", df, batch_id, lambda: write_batch(df, f"{folder}/catalog", batch_id))
+        _store(after_batch, "catalog", df, batch_id, lambda: write_batch(df, f"{folder}/catalog", batch_id, ["event_id"]))
 
     main = run_to_end(catalog_updates(pages).writeStream.outputMode("update").foreachBatch(write),
                       f"{folder}/catalog_checkpoint")
@@ -119,7 +119,8 @@ def attendance_stream(pages: DataFrame, folder: str,
     triples = decode_attendee_replies(pages).select("event_id", "user_id", "user_name").dropDuplicates()
 
     def write(df: DataFrame, batch_id: int) -> None:
-        _store(after_batch, "attendance", df, batch_id, lambda: write_batch(df, f"{folder}/attendance", batch_id))
+        _store(after_batch, "attendance", df, batch_id, lambda: write_batch(df, f"{folder}/attendance", batch_id,
+                                                                    ["event_id", *att.PERSON]))
 
     main = run_to_end(triples.writeStream.outputMode("append").foreachBatch(write),
                       f"{folder}/attendance_checkpoint")
@@ -135,7 +136,7 @@ def tag_stream(lines: DataFrame, tag_dict: DataFrame, folder: str,
                after_batch: AfterBatch | None = None) -> StreamingQuery:
     """Store each newly seen tag once in ``<folder>/tags``."""
     def write(df: DataFrame, batch_id: int) -> None:
-        _store(after_batch, "tags", df, batch_id, lambda: write_batch(df, f"{folder}/tags", batch_id))
+        _store(after_batch, "tags", df, batch_id, lambda: write_batch(df, f"{folder}/tags", batch_id, ["tag"]))
 
     return run_to_end(stream_tags(lines, tag_dict).writeStream.outputMode("append").foreachBatch(write),
                       f"{folder}/tags_checkpoint")
@@ -163,7 +164,7 @@ def write_diff(spark: SparkSession, root: str, keys: list[str], schema: StructTy
         *[F.when(gone, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c) for c in values],
         gone.alias("deleted"),
     )
-    write_batch(changes, root, next_batch_id(spark, root))
+    write_batch(changes, root, next_batch_id(spark, root), keys, "deleted")
 
 
 PAIRS = StructType([
@@ -229,7 +230,8 @@ class PairTracker:
             store()
             self.on_other(source, batch)
             return
-        write_batch(delta, f"{self.folder}/pairs", next_batch_id(self.spark, f"{self.folder}/pairs"))
+        write_batch(delta, f"{self.folder}/pairs", next_batch_id(self.spark, f"{self.folder}/pairs"),
+                    ["tag", "event_id"], "deleted")
         self.on_pairs(changed, touched, old_groups)
 
     def on_pairs(self, changed: DataFrame, touched: DataFrame, old_groups: DataFrame | None) -> None:
@@ -271,7 +273,7 @@ class SummaryMaintainer(PairTracker):
             "tag", "city", "day", F.lit(None).cast("bigint").alias("total_attending"),
             F.lit(None).cast(ArrayType(WORD_COUNT)).alias("top_words"), F.lit(True).alias("deleted"))
         changes = fresh.withColumn("deleted", F.lit(False)).unionByName(removed)
-        write_batch(changes, self.report, next_batch_id(self.spark, self.report))
+        write_batch(changes, self.report, next_batch_id(self.spark, self.report), ["tag", "city", "day"], "deleted")
 
 
 COUNTS = StructType([
@@ -320,7 +322,7 @@ class RankingMaintainer(PairTracker):
         new = (theirs.join(tags, "event_id", "left").groupBy(*att.PERSON)
                .agg(F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("count"))
                .withColumn("deleted", F.col("count") == 0))
-        write_batch(new, self.counts_root, next_batch_id(self.spark, self.counts_root))
+        write_batch(new, self.counts_root, next_batch_id(self.spark, self.counts_root), att.PERSON, "deleted")
         write_diff(self.spark, self.report, ["rank"], RANKED, att.frequent_attendees(self.counts(), self.n))
 
 

@@ -88,7 +88,7 @@ def city_day_tags_stream(lines: DataFrame, tag_dict: DataFrame, city_dict: DataF
     )
     main = run_to_end(
         sets.writeStream.outputMode("update").foreachBatch(
-            lambda df, batch_id: write_batch(df, f"{folder}/changes", batch_id)),
+            lambda df, batch_id: write_batch(df, f"{folder}/changes", batch_id, ["city", "day"])),
         f"{folder}/checkpoint",
     )
     rejects = run_to_end(

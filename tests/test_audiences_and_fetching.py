@@ -144,4 +144,6 @@ def test_a_late_batch_brings_nothing_back(spark):
     changes.add(old.limit(0))
     assert [r.event_id for r in changes.rows().collect()] == [r.event_id for r in before] == ["b"]
     changes.compact()
-    assert changes.rows().count() == 1 and len(os.listdir(changes.root.removeprefix("file:"))) == 1
+    reopened = CompactedTable(spark, "event_id", changes.root)
+    assert reopened.rows().collect() == changes.rows().collect() and changes.rows().count() == 1
+    assert sum(e.is_dir() for e in os.scandir(changes.root.removeprefix("file:"))) == 1

@@ -12,13 +12,23 @@ from pyspark.sql import functions as F
 
 from tagtrail.operators import city_day
 from tagtrail.plans import queries as q
+from tagtrail.plans import streams
 from tagtrail.plans.incremental import merge_log_batch, stored_city_day_tags
 from tagtrail.plans.inputs import AudienceData
 from tagtrail.schemas import BID_LOG, SEARCH_REPLIES
 from tagtrail.sources.tables import read_table
 from tagtrail.streaming import events as ev
 from tagtrail.streaming import logs as lg
-from tagtrail.streaming.common import await_all, new_job_folder, read_stream
+from tagtrail.streaming.common import (
+    OPEN_BATCHES,
+    await_all,
+    current_rows,
+    new_job_folder,
+    next_batch_id,
+    read_batches,
+    read_stream,
+    write_batch,
+)
 from tests.compare import spark_rows
 from tests.hand_case import write_hand_case
 
@@ -174,3 +184,28 @@ def test_ranking_stream_follows_tags_versions_and_attendees(spark, hand):
             arrive(att_paths[2:], att_in)
     got = spark_rows(report.current())
     assert Counter(got) == Counter(spark_rows(q.frequent_attendees(spark, hand)))
+
+
+def test_tables_stay_few_folders_over_many_batches(spark):
+    root = f"{new_job_folder(spark, 'test-folding')}/table"
+    schema = "k long, v long, deleted boolean"
+    for b in range(1, 31):
+        changes = [(b % 7, b, False), (100 + b, b, False), (99 + b, b, True)]
+        for _ in range(2):  # a batch repeated after a stop counts once
+            write_batch(spark.createDataFrame(changes, schema), root, b, ["k"], "deleted")
+        assert next_batch_id(spark, root) == b + 1
+        folders = [e.name for r in (root, f"{root}-folded") if os.path.exists(r.removeprefix("file:"))
+                   for e in os.scandir(r.removeprefix("file:")) if e.is_dir()]
+        assert len(folders) <= 2 * (OPEN_BATCHES + 2)
+    stored = read_batches(spark, root, spark.createDataFrame([], schema).schema)
+    assert len(stored.inputFiles()) <= 3 * 4 * (OPEN_BATCHES + 2)
+    want = {k: max(b for b in range(1, 31) if b % 7 == k) for k in range(7)} | {130: 30}
+    assert {r.k: r.v for r in current_rows(stored, ["k"], "deleted").collect()} == want
+
+
+def test_streams_keep_their_state_in_rocksdb(spark, hand):
+    d = AudienceData(spark, hand)
+    folder = new_job_folder(spark, "test-state")
+    await_all(lg.city_day_tags_stream(streams._lines(spark, hand), d.tag_dict, d.city_dict, folder))
+    saved = [f for _, _, names in os.walk(f"{folder}/checkpoint/state".removeprefix("file:")) for f in names]
+    assert any(f.endswith((".zip", ".changelog")) for f in saved)

@@ -37,10 +37,15 @@ def event_words(events: DataFrame) -> DataFrame:
 
 def match_pairs(tags: DataFrame, events: DataFrame) -> DataFrame:
     """tag, event_id for every tag whose words all occur in the event."""
-    tw = tag_words(tags)
+    return match_words(tag_words(tags), event_words(events))
+
+
+def match_words(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """tag, event_id where all of a tag's words (see tag_words) are among the
+    event's (event_id, word)."""
     return (
-        event_words(events)
-        .join(tw, "word")
+        held.select("event_id", "word")
+        .join(wanted, "word")
         .groupBy("tag", "event_id", "n_words")
         .agg(F.count(F.lit(1)).alias("_hits"))
         .where(F.col("_hits") == F.col("n_words"))

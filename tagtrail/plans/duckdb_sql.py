@@ -333,6 +333,11 @@ FROM decoded_search
 
 EVENT_CATALOG_SQL = _with(_SEARCH_CTES.split(",\nevents AS")[0], "SELECT * FROM catalog")
 
+EVENT_WORD_INDEX_SQL = _with(_SEARCH_CTES.split(",\nevents AS")[0], """
+SELECT word, event_id, count(*) AS occurrences
+FROM (SELECT event_id, lower(unnest(regexp_extract_all(concat_ws(' ', name, description), '[A-Za-z0-9_]+'))) AS word FROM catalog)
+GROUP BY word, event_id""")
+
 TAG_EVENTS_SQL = _with(_EVENT_CTES, "SELECT * FROM matched")
 
 UNKNOWN_CITY_EVENTS_SQL = _with(_EVENT_CTES, "SELECT * FROM matched WHERE city = 'Unknown'")

@@ -66,6 +66,14 @@ def stream_event_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.streamed_catalog(spark, folder)
 
 
+def event_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """word, event_id, occurrences: the word index after all search pages have arrived."""
+    folder = new_job_folder(spark, "event-words")
+    queries, index = ev.event_words_job(spark, _search_pages(spark, data_dir), folder)
+    await_all(queries)
+    return index.entries()
+
+
 def stream_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_job_folder(spark, "attendance")
     await_all(ev.attendance_stream(_attendee_pages(spark, data_dir), folder))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +40,26 @@ def _delete_at_exit(spark: SparkSession, path: str) -> None:
     where.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(where)
 
 
+_scratch = threading.local()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that materialize writes inside this block at its end.
+
+    For work that is repeated for as long as a process runs, such as the
+    batches of a stream.  Nothing read from those tables may be used later.
+    """
+    outer, _scratch.tables = getattr(_scratch, "tables", None), []
+    try:
+        yield
+    finally:
+        for path in _scratch.tables:
+            where = spark._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+        _scratch.tables = outer
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the checkpoint folder and return a
     frame reading it back.
@@ -50,5 +73,8 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    _delete_at_exit(spark, path)
+    if getattr(_scratch, "tables", None) is None:
+        _delete_at_exit(spark, path)
+    else:
+        _scratch.tables.append(path)
     return spark.read.parquet(path)

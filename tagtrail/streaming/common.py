@@ -70,15 +70,21 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, keys: Sequence[str] | None = None,
-                deleted: str | None = None) -> None:
+                deleted: str | None = None, sort_by: str | None = None) -> None:
     """Write one micro-batch's rows into its own folder, replacing it.
 
     With ``keys``, older batches are folded into one part once there are more
     than OPEN_BATCHES of them, so a read opens a bounded number of folders.
+    With ``sort_by``, a part's files hold separate ranges of that column, so
+    that a filter on it skips most of them.
     """
-    df.write.mode("overwrite").parquet(wrote(f"{root}/{BATCH_COL}={batch_id}"))
+    _sorted(df, sort_by).write.mode("overwrite").parquet(wrote(f"{root}/{BATCH_COL}={batch_id}"))
     if keys:
-        _fold(df.sparkSession, root, df.schema, batch_id, keys, deleted)
+        _fold(df.sparkSession, root, df.schema, batch_id, keys, deleted, sort_by)
+
+
+def _sorted(df: DataFrame, column: str | None) -> DataFrame:
+    return df.repartitionByRange(column).sortWithinPartitions(column) if column else df
 
 
 def _batch_ids(spark: SparkSession, root: str) -> list[int]:
@@ -100,7 +106,8 @@ def _read(spark: SparkSession, root: str, schema: StructType, part: str | None,
     return rows.unionByName(spark.read.schema(full).parquet(part)) if part else rows
 
 
-def _fold(spark: SparkSession, root: str, schema: StructType, batch_id: int, keys: Sequence[str], deleted: str | None) -> None:
+def _fold(spark: SparkSession, root: str, schema: StructType, batch_id: int, keys: Sequence[str], deleted: str | None,
+          sort_by: str | None) -> None:
     """Fold all batches before ``batch_id`` into one part with the latest row of every key.
 
     Only the last batch can be written again after a stop, so it stays alone.
@@ -112,7 +119,8 @@ def _fold(spark: SparkSession, root: str, schema: StructType, batch_id: int, key
     if len(older) <= OPEN_BATCHES:
         return
     part = wrote(f"{root}-folded/{uuid.uuid4().hex}")
-    latest_changes(_read(spark, root, schema, folded["part"], older), keys, deleted).write.parquet(part)
+    latest = latest_changes(_read(spark, root, schema, folded["part"], older), keys, deleted)
+    _sorted(latest, sort_by).write.parquet(part)
     replaced = [f"{root}/{BATCH_COL}={b}" for b in older] + ([folded["part"]] if folded["part"] else [])
     replace_note(spark, f"{root}-folded/current", {"part": part, "upto": older[-1], "replaced": replaced})
     delete_parts(spark, folded["replaced"])

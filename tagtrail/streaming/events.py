@@ -24,7 +24,7 @@ from tagtrail.operators import attendees as att
 from tagtrail.operators import catalog as cat
 from tagtrail.operators import matching, summary
 from tagtrail.schemas import WORD_COUNT
-from tagtrail.session import materialize
+from tagtrail.session import materialize, temporary_tables
 from tagtrail.sources.replies import (
     classify_attendee_pages,
     classify_search_pages,
@@ -33,6 +33,7 @@ from tagtrail.sources.replies import (
 )
 from tagtrail.streaming.common import current_rows, next_batch_id, read_batches, run_to_end, write_batch
 from tagtrail.streaming.logs import stream_tags
+from tagtrail.streaming.word_index import WordIndex
 
 CATALOG = StructType([
     StructField("event_id", StringType()),
@@ -177,8 +178,8 @@ PAIRS = StructType([
 class PairTracker:
     """Keeps the matched (tag, event) pairs of a streaming job current.
 
-    New tags are matched against the current catalog; events whose version
-    changed are matched again against all tags.  Added and removed pairs
+    New tags find their events in a stored word index; events whose version
+    changed are indexed and matched again against all tags.  Added and removed pairs
     are stored as a change table.  Subclasses update their report from
     those changes.  Stores and updates run under one lock, so an update
     never sees a batch being written.  Every update is computed from the
@@ -189,6 +190,7 @@ class PairTracker:
         self.spark = spark
         self.folder = folder
         self.report = f"{folder}/report"
+        self.index = WordIndex(spark, f"{folder}/words")
         self.lock = threading.Lock()
 
     def pairs(self) -> DataFrame:
@@ -203,13 +205,14 @@ class PairTracker:
             # The batch is read several times; keep it instead of re-running
             # the micro-batch for each read.
             batch = batch.persist()
-            self._apply(source, batch, batch_id, store)
+            with temporary_tables(self.spark):
+                self._apply(source, batch, batch_id, store)
             batch.unpersist()
 
     def _apply(self, source: str, batch: DataFrame, batch_id: int, store: Callable[[], None]) -> None:
         if source == "tags":
             store()
-            touched = matching.match_pairs(batch, self.events())
+            touched = materialize(self.index.match(batch))
             delta = touched.withColumn("deleted", F.lit(False))
             changed, old_groups = touched.select("event_id").distinct(), None
         elif source == "catalog":
@@ -221,6 +224,7 @@ class PairTracker:
             old_groups = matching.match_pairs(stored_tags(self.spark, self.folder), found).join(
                 found, "event_id").select("tag", "city", "day")
             now = self.events().join(changed, "event_id", "left_semi")
+            self.index.update(batch_id, found, now)
             touched = materialize(matching.match_pairs(stored_tags(self.spark, self.folder), now))
             added = touched.join(before, ["tag", "event_id"], "left_anti")
             gone = before.join(touched, ["tag", "event_id"], "left_anti")
@@ -344,6 +348,20 @@ RANKED = StructType([
 ])
 
 
+def event_words_job(spark: SparkSession, pages: DataFrame, folder: str) -> tuple[list[StreamingQuery], WordIndex]:
+    """Keep the index from words to events current while search pages arrive."""
+    index = WordIndex(spark, f"{folder}/words")
+
+    def after_batch(source: str, batch: DataFrame, batch_id: int, store: Callable[[], None]) -> None:
+        batch = batch.persist()
+        store()
+        before = streamed_catalog(spark, folder, batch_id).join(batch, "event_id", "left_semi")
+        index.update(batch_id, before, batch)
+        batch.unpersist()
+
+    return event_catalog_stream(pages, folder, after_batch), index
+
+
 def event_summary_job(spark: SparkSession, lines: DataFrame, tag_dict: DataFrame,
                       pages: DataFrame, folder: str) -> tuple[list[StreamingQuery], SummaryMaintainer]:
     """Keep the event summary current while log lines and search pages arrive."""
@@ -369,6 +387,7 @@ __all__ = [
     "attendance_stream",
     "event_catalog_stream",
     "event_summary_job",
+    "event_words_job",
     "frequent_attendees_job",
     "streamed_attendance",
     "streamed_catalog",

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtrail.operators import city_day
+from tagtrail.operators.matching import match_pairs
 from tagtrail.plans import queries as q
 from tagtrail.plans import streams
+from tagtrail.plans.duckdb_sql import EVENT_WORD_INDEX_SQL
 from tagtrail.plans.incremental import merge_log_batch, stored_city_day_tags
 from tagtrail.plans.inputs import AudienceData
 from tagtrail.schemas import BID_LOG, SEARCH_REPLIES
@@ -29,7 +31,8 @@ from tagtrail.streaming.common import (
     read_stream,
     write_batch,
 )
-from tests.compare import spark_rows
+from tagtrail.streaming.word_index import event_entries
+from tests.compare import diff, duckdb_rows, spark_rows
 from tests.hand_case import write_hand_case
 
 
@@ -209,3 +212,30 @@ def test_streams_keep_their_state_in_rocksdb(spark, hand):
     await_all(lg.city_day_tags_stream(streams._lines(spark, hand), d.tag_dict, d.city_dict, folder))
     saved = [f for _, _, names in os.walk(f"{folder}/checkpoint/state".removeprefix("file:")) for f in names]
     assert any(f.endswith((".zip", ".changelog")) for f in saved)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_word_index_equals_its_statement(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    got = spark_rows(streams.event_word_index(spark, data_dir))
+    want = duckdb_rows(data_dir, EVENT_WORD_INDEX_SQL)
+    assert Counter(got) == Counter(want), diff(got, want)
+
+
+def test_word_index_follows_versions_and_answers_tags(spark, hand):
+    pages = read_table(spark, hand, "search_replies")
+    paths, incoming = staged_files(spark, pages, "page_id")  # the newest versions arrive first
+    folder = new_job_folder(spark, "test-words")
+    for chunk in (paths[:3], paths[3:], []):
+        arrive(chunk, incoming)
+        queries, index = ev.event_words_job(
+            spark, read_stream(spark, incoming, SEARCH_REPLIES, max_files_per_trigger=1), folder)
+        await_all(queries)
+    d = AudienceData(spark, hand)
+    assert Counter(spark_rows(index.entries())) == Counter(spark_rows(event_entries(d.events)))
+    assert Counter(spark_rows(index.match(d.tags))) == Counter(spark_rows(match_pairs(d.tags, d.events)))
+    # A single tag reads the stored files through a filter on its own words.
+    assert "PushedFilters: [In(word, [food,truck])]" in index.entries(["food", "truck"])._jdf.queryExecution().toString()
+    files = index.entries().count()
+    index.update(99, d.events, d.events)
+    assert spark.read.parquet(f"{folder}/words/batch_id=99").count() == 0 and index.entries().count() == files

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tagtrail.operators.attendees import pending_lookups
 from tagtrail.plans.inputs import AudienceData
 from tagtrail.session import materialize
+from tagtrail.sources.ledger import CallLedger, recorded_service
 from tagtrail.sources.lookup import replay_lookups
+from tagtrail.streaming.common import new_job_folder
 
 #: Pages for the keys (column lookup_key) of a kind, laid out as its reply table.
 LookUp = Callable[[str, DataFrame], DataFrame]
@@ -37,9 +39,8 @@ def fetch_missing(data: AudienceData, look_up: LookUp) -> tuple[AudienceData, Da
 
     Returns the inputs with the new pages and one row per key looked up: kind,
     lookup_key, replies, pages (those with status 200) and whether the key is
-    still pending.  The pages received are written before they are used, so
-    the service is called once; to keep them, write the reply tables of the
-    returned inputs.
+    still pending.  With the lookup of a CallLedger, the pages stay in its
+    folder and no call is made twice.
     """
     done = []
     for kind, table, key in (("search", "search_replies", "request_key"), ("attendees", "attendee_replies", "event_id")):
@@ -56,16 +57,15 @@ def fetch_missing(data: AudienceData, look_up: LookUp) -> tuple[AudienceData, Da
     return data, report
 
 
-def recorded_service(replies: DataFrame) -> LookUp:
-    """A service that answers with recorded replies."""
-    def look_up(kind: str, keys: DataFrame) -> DataFrame:
-        wanted = replies.where(F.col("kind") == kind).join(keys, "lookup_key", "left_semi")
-        requests = keys.select("lookup_key", F.uuid().alias("request_id"))
-        return replay_lookups(wanted).join(requests, "lookup_key").select(
-            F.col("reply_id").alias("page_id"), "request_id",
-            F.col("lookup_key").alias("request_key" if kind == "search" else "event_id"),
-            "page_no", "fetched_at", "http_status", "body")
-    return look_up
+def with_fetched(data: AudienceData, ledger: CallLedger) -> AudienceData:
+    """The same inputs with all pages that a ledger holds, for example from earlier sessions."""
+    return _extended(_extended(data, "search_replies", ledger.pages("search")), "attendee_replies", ledger.pages("attendees"))
+
+
+def recorded_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> CallLedger:
+    """A ledger in ``folder``, by default a new one, whose service answers with table service_replies."""
+    replies = AudienceData(spark, data_dir).table("service_replies")
+    return CallLedger(spark, folder or new_job_folder(spark, "fetched-replies"), recorded_service(replies))
 
 
 def paged_lookup_service_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,11 @@ def paged_lookup_service_replay(spark: SparkSession, data_dir: str) -> DataFrame
     return materialize(replay_lookups(replies)).drop("fetched_at")
 
 
-def fetch_missing_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome of every pending lookup, answered by the recorded replies."""
-    data = AudienceData(spark, data_dir)
-    return fetch_missing(data, recorded_service(data.table("service_replies")))[1]
+def fetch_missing_replies(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Outcome of every pending lookup, answered by the recorded replies.
+
+    The pages stay in the ledger in ``folder``, by default a new one under the
+    checkpoint folder.
+    """
+    ledger = recorded_ledger(spark, data_dir, folder)
+    return fetch_missing(with_fetched(AudienceData(spark, data_dir), ledger), ledger.look_up)[1]

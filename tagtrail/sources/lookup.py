@@ -21,7 +21,8 @@ import itertools
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Generator, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,38 +36,53 @@ PAGE_COLUMNS = ["page_id", "request_id", "request_key", "page_no", "fetched_at",
 _PAGES_HELD = 64
 
 
-def _digest(*parts: str) -> str:
+def digest(*parts: str) -> str:
     return hashlib.md5("\x1f".join(parts).encode("utf-8")).hexdigest()
 
 
-def follow(key: str, fetch: Fetch, page_size: int | None = None, retries: int | None = 2,
-           backoff: float = 0.0) -> Generator[tuple[int, Reply], None, bool]:
-    """(page number, reply) of every call for one key, failed calls included.
+@dataclass
+class Progress:
+    """How far a lookup has come: the next call's page and cursor, the cursors
+    called before, and the failed calls for the next one."""
+
+    page_no: int = 0
+    cursor: str | None = None
+    called: Sequence[str] = ()
+    failures: int = 0
+
+
+def follow(key: str, fetch: Fetch, page_size: int | None = None, retries: int | None = 2, backoff: float = 0.0,
+           start: Progress = Progress()) -> Iterator[tuple[int, str | None, Reply | None, bool | None]]:
+    """(page number, cursor, reply, complete) of every call for one key, failed calls included.
 
     After any status but 200 the same page is asked for again, up to
-    ``retries`` more times (None: until there is no answer).  Returns whether
-    the last page was reached.  A cursor that was called before ends the
-    lookup, so a looping service cannot trap a task.
+    ``retries`` more times (None: until there is no answer, which gives a null
+    reply).  ``complete`` is null until the last call, then whether the last
+    page was reached.  A cursor that was called before ends the lookup, so a
+    looping service cannot trap a task.
     """
-    cursor, called = None, {None}
-    for page_no in itertools.count():
-        for attempt in itertools.count():
-            try:
-                reply = fetch(key, cursor, page_size)
-            except Exception as exc:
-                reply = 599, f'{{"error": {{"type": "{type(exc).__name__}"}}}}', None
-            if reply is None:
-                return False
-            yield page_no, reply
-            if reply[0] == 200:
-                break
-            if attempt == retries:
-                return False
-            time.sleep(backoff * (2 ** attempt))
-        cursor = reply[2]
-        if cursor is None or cursor in called:
-            return cursor is None
-        called.add(cursor)
+    page_no, cursor, failures = start.page_no, start.cursor, start.failures
+    called = {None, cursor, *start.called}
+    while True:
+        try:
+            reply = fetch(key, cursor, page_size)
+        except Exception as exc:
+            reply = 599, f'{{"error": {{"type": "{type(exc).__name__}"}}}}', None
+        if reply is None:
+            complete = False
+        elif reply[0] == 200:
+            complete = True if reply[2] is None else False if reply[2] in called else None
+        else:
+            complete = False if failures == retries else None
+        yield page_no, cursor, reply, complete
+        if complete is not None:
+            return
+        if reply[0] == 200:
+            page_no, cursor, failures = page_no + 1, reply[2], 0
+            called.add(cursor)
+        else:
+            time.sleep(backoff * 2 ** failures)
+            failures += 1
 
 
 def paged_lookup(keys: DataFrame, fetch: Fetch, key_col: str = "key", page_size: int | None = None,
@@ -88,10 +104,11 @@ def paged_lookup(keys: DataFrame, fetch: Fetch, key_col: str = "key", page_size:
         F.col("key").isNotNull()).distinct().repartition(n, "key")
 
     def pages(key: str) -> Iterator[tuple]:
-        request_id = _digest(token, key)
-        for call_no, (page_no, (status, body, _)) in enumerate(follow(key, fetch, page_size, retries, backoff)):
-            now = dt.datetime.now(dt.timezone.utc)
-            yield _digest(request_id, str(call_no)), request_id, key, page_no, now, int(status), body
+        request_id = digest(token, key)
+        for call_no, (page_no, _, reply, _) in enumerate(follow(key, fetch, page_size, retries, backoff)):
+            if reply is not None:
+                now = dt.datetime.now(dt.timezone.utc)
+                yield digest(request_id, str(call_no)), request_id, key, page_no, now, int(reply[0]), reply[1]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = (page for batch in batches for key in batch["key"] for page in pages(key))
@@ -103,38 +120,59 @@ def paged_lookup(keys: DataFrame, fetch: Fetch, key_col: str = "key", page_size:
              "http_status int, body string").withColumnRenamed("request_key", key_name)
 
 
+#: Lookups to go on with: one row per key, as in Progress, with the number of calls made.
+OPEN = "kind string, lookup_key string, calls bigint, page_no int, cursor string, called array<string>, failures int"
+
+
+def replay_calls(open_lookups: DataFrame, replies: DataFrame, limit: int | None = None) -> DataFrame:
+    """The next calls of every open lookup (see OPEN), answered by recorded ``replies``.
+
+    Successive calls with one cursor get its replies in order of attempt, then
+    reply_id.  Returns kind, lookup_key, call_no, page_no, cursor, reply_id (null
+    where no reply was left) and complete, whether the lookup reached its last
+    page: the same on all rows of a lookup, and null when ``limit`` calls were
+    not enough.  Cursors are followed without the bodies of the replies.
+    """
+    def run(lookups: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        rows: list[tuple] = []
+        for lookup in lookups.itertuples():
+            start = Progress(lookup.page_no, lookup.cursor, lookup.called, lookup.failures)
+            left = defaultdict(list)
+            for row in answers.sort_values(["attempt", "reply_id"], ascending=False).itertuples():
+                left[row.cursor].append(row)
+            del left[start.cursor][len(left[start.cursor]) - start.failures:]
+            received = []
+
+            def fetch(key: str, cursor: str | None, page_size: int | None) -> Reply | None:
+                received.append(left[cursor].pop() if left[cursor] else None)
+                return received[-1] and (received[-1].http_status, None, received[-1].next_cursor)
+
+            made = list(itertools.islice(follow(lookup.lookup_key, fetch, retries=None, start=start), limit))
+            rows += [(lookup.kind, lookup.lookup_key, lookup.calls + i + 1, page_no, cursor, got and got.reply_id, made[-1][3])
+                     for i, ((page_no, cursor, _, _), got) in enumerate(zip(made, received))]
+        return pd.DataFrame(rows, columns=["kind", "lookup_key", "call_no", "page_no", "cursor", "reply_id", "complete"], dtype=object)
+
+    keys = ["kind", "lookup_key"]
+    narrow = replies.select(*keys, "cursor", "attempt", "reply_id", "http_status", "next_cursor")
+    return open_lookups.groupBy(*keys).cogroup(narrow.groupBy(*keys)).applyInPandas(
+        run, "kind string, lookup_key string, call_no bigint, page_no int, cursor string, reply_id string, complete boolean")
+
+
 def replay_lookups(replies: DataFrame) -> DataFrame:
     """Look up every (kind, lookup_key) of ``replies`` with these recorded
     replies as the service.
 
-    Successive calls with one cursor get its replies in order of attempt, then
-    reply_id.  Returns one row per reply received: reply_id, kind, lookup_key,
-    page_no, call_no, fetched_at, http_status, body and complete, whether the
-    lookup reached its last page.  The replies of one lookup meet in one task.
+    Returns one row per reply received: reply_id, kind, lookup_key, page_no,
+    call_no, fetched_at, http_status, body and complete (see replay_calls).
     """
-    def run(lookup: pd.DataFrame) -> pd.DataFrame:
-        answers = defaultdict(list)
-        for row in lookup.sort_values(["attempt", "reply_id"], ascending=False).itertuples():
-            answers[row.cursor].append(row)
-        received = []
-
-        def fetch(key: str, cursor: str | None, page_size: int | None) -> Reply | None:
-            if not answers[cursor]:
-                return None
-            received.append(answers[cursor].pop())
-            return received[-1].http_status, received[-1].body, received[-1].next_cursor
-
-        numbers, calls = [], follow(lookup["lookup_key"].iloc[0], fetch, retries=None)
-        while True:
-            try:
-                numbers.append(next(calls)[0])
-            except StopIteration as end:
-                complete = end.value
-                break
-        out = lookup.loc[[row.Index for row in received]]
-        return out.assign(page_no=numbers, call_no=range(1, len(out) + 1), complete=complete)[columns]
-
-    columns = ["reply_id", "kind", "lookup_key", "page_no", "call_no", "fetched_at", "http_status", "body", "complete"]
-    return replies.groupBy("kind", "lookup_key").applyInPandas(
-        run, "reply_id string, kind string, lookup_key string, page_no int, call_no bigint, fetched_at timestamp, "
-             "http_status int, body string, complete boolean")
+    calls = replay_calls(new_lookups(replies), replies)
+    return calls.join(replies.select("reply_id", "fetched_at", "http_status", "body"), "reply_id").select(
+        "reply_id", "kind", "lookup_key", "page_no", "call_no", "fetched_at", "http_status", "body", "complete")
+
+
+def new_lookups(keys: DataFrame) -> DataFrame:
+    """Every distinct (kind, lookup_key) as a lookup without calls (see OPEN)."""
+    return keys.select(
+        "kind", "lookup_key", F.lit(0).cast("bigint").alias("calls"), F.lit(0).alias("page_no"),
+        F.lit(None).cast("string").alias("cursor"), F.array().cast("array<string>").alias("called"),
+        F.lit(0).alias("failures")).distinct()

@@ -14,7 +14,7 @@ heap, and saved to the job's checkpoint folder.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,17 +70,19 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, keys: Sequence[str] | None = None,
-                deleted: str | None = None, sort_by: str | None = None) -> None:
+                deleted: str | None = None, sort_by: str | None = None,
+                fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write one micro-batch's rows into its own folder, replacing it.
 
-    With ``keys``, older batches are folded into one part once there are more
-    than OPEN_BATCHES of them, so a read opens a bounded number of folders.
+    With ``keys``, older batches are folded into one part with the latest row
+    of every key once there are more than OPEN_BATCHES of them, so a read opens
+    a bounded number of folders.  ``fold`` picks the rows that stay in another way.
     With ``sort_by``, a part's files hold separate ranges of that column, so
     that a filter on it skips most of them.
     """
     _sorted(df, sort_by).write.mode("overwrite").parquet(wrote(f"{root}/{BATCH_COL}={batch_id}"))
-    if keys:
-        _fold(df.sparkSession, root, df.schema, batch_id, keys, deleted, sort_by)
+    if keys or fold:
+        _fold(df.sparkSession, root, df.schema, batch_id, fold or (lambda rows: latest_changes(rows, keys, deleted)), sort_by)
 
 
 def _sorted(df: DataFrame, column: str | None) -> DataFrame:
@@ -106,9 +108,9 @@ def _read(spark: SparkSession, root: str, schema: StructType, part: str | None,
     return rows.unionByName(spark.read.schema(full).parquet(part)) if part else rows
 
 
-def _fold(spark: SparkSession, root: str, schema: StructType, batch_id: int, keys: Sequence[str], deleted: str | None,
+def _fold(spark: SparkSession, root: str, schema: StructType, batch_id: int, latest: Callable[[DataFrame], DataFrame],
           sort_by: str | None) -> None:
-    """Fold all batches before ``batch_id`` into one part with the latest row of every key.
+    """Fold all batches before ``batch_id`` into one part.
 
     Only the last batch can be written again after a stop, so it stays alone.
     Folders replaced now are deleted with the next fold: tables read by then
@@ -119,8 +121,7 @@ def _fold(spark: SparkSession, root: str, schema: StructType, batch_id: int, key
     if len(older) <= OPEN_BATCHES:
         return
     part = wrote(f"{root}-folded/{uuid.uuid4().hex}")
-    latest = latest_changes(_read(spark, root, schema, folded["part"], older), keys, deleted)
-    _sorted(latest, sort_by).write.parquet(part)
+    _sorted(latest(_read(spark, root, schema, folded["part"], older)), sort_by).write.parquet(part)
     replaced = [f"{root}/{BATCH_COL}={b}" for b in older] + ([folded["part"]] if folded["part"] else [])
     replace_note(spark, f"{root}-folded/current", {"part": part, "upto": older[-1], "replaced": replaced})
     delete_parts(spark, folded["replaced"])

@@ -3,6 +3,7 @@ compacted tables, each against a plain computation over the whole tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from collections import Counter, defaultdict
@@ -12,9 +13,14 @@ from pyspark.sql import functions as F
 
 from tagtrail.plans import fetching, queries
 from tagtrail.plans.inputs import AudienceData
+from tagtrail.schemas import ATTENDEE_REPLIES
+from tagtrail.sources import ledger as ledgers
+from tagtrail.sources.ledger import CallLedger, live_service
 from tagtrail.sources.lookup import paged_lookup
-from tagtrail.sources.replies import decode_attendee_replies
+from tagtrail.sources.replies import decode_attendee_replies, decode_search_replies
+from tagtrail.streaming.common import new_job_folder
 from tagtrail.streaming.compaction import CompactedTable, compact_change_tables
+from tagtrail.streaming.stored_attendance import AttendanceTable
 from tests.hand_case import write_hand_case
 
 
@@ -87,7 +93,7 @@ def test_recorded_lookups_are_followed_to_their_end(spark, data_dir):
 
 def test_missing_replies_are_fetched_once(spark, small_dir):
     data = AudienceData(spark, small_dir)
-    service = fetching.recorded_service(data.table("service_replies"))
+    service = fetching.recorded_ledger(spark, small_dir).look_up
     pending = {tuple(r) for r in queries.pending_lookups(spark, small_dir).collect()}
     more, report = fetching.fetch_missing(data, service)
     rows = {(r.kind, r.lookup_key): r for r in report.collect()}
@@ -104,6 +110,64 @@ def test_missing_replies_are_fetched_once(spark, small_dir):
         assert getattr(data, name).exceptAll(after).count() == 0
 
 
+def test_fetched_pages_are_there_in_a_later_session(spark, small_dir):
+    folder = new_job_folder(spark, "test-ledger")
+    first = {(r.kind, r.lookup_key): r for r in fetching.fetch_missing_replies(spark, small_dir, folder).collect()}
+
+    def no_calls(lookups):
+        raise AssertionError("a stored lookup was made again")
+    ledger = CallLedger(spark, folder, no_calls)
+    data = fetching.with_fetched(AudienceData(spark, small_dir), ledger)
+    pages = Counter(r.request_key for r in ledger.pages("search").collect())
+    assert {k: r.replies for (kind, k), r in first.items() if kind == "search" and r.replies} == pages
+    assert data.search_replies.count() == AudienceData(spark, small_dir).search_replies.count() + pages.total()
+    again = fetching.fetch_missing(data, ledger.look_up)[1].collect()
+    assert {(r.kind, r.lookup_key) for r in again} == {k for k, r in first.items() if r.pending}
+
+
+def test_a_stopped_lookup_goes_on_after_its_last_stored_page(spark, tmp_path, monkeypatch):
+    # The service is made up: key k has 7 pages, its page 5 fails at first, and the process stops at page 4.
+    monkeypatch.setattr(ledgers, "ROUND", 3)
+    calls, stop = tmp_path / "calls", tmp_path / "stop"
+    calls.touch()
+    stop.touch()
+
+    def service(key, cursor, page_size):
+        if cursor == "4" and stop.exists():
+            raise SystemExit
+        made = calls.read_text().split()
+        calls.write_text(" ".join([*made, f"{key}{cursor}"]))
+        if cursor == "5" and made.count("k5") < 2:
+            return 500, None, None
+        at = int(cursor or 0)
+        return 200, json.dumps({"data": [{"id": f"{key}{at}"}]}), None if at == 6 else str(at + 1)
+
+    keys = spark.createDataFrame([("k",)], "lookup_key string")
+    folder = new_job_folder(spark, "test-stopped")
+    ledger = CallLedger(spark, folder, live_service(service, partitions=1))
+    with pytest.raises(Exception):
+        ledger.look_up("search", keys)
+    assert calls.read_text().split() == ["kNone", "k1", "k2", "k3"] and ledger.rounds() == 1
+    stop.unlink()
+    pages = CallLedger(spark, folder, live_service(service, partitions=1)).look_up("search", keys)
+    assert calls.read_text().split() == ["kNone", "k1", "k2", "k3", "k3", "k4", "k5", "k5", "k5", "k6"]
+    assert {r.event_id for r in decode_search_replies(pages).collect()} == {f"k{i}" for i in range(7)}
+    assert pages.count() == 9 and pages.select("request_id").distinct().count() == 1
+
+
+def test_a_newer_complete_list_replaces_the_older_one(spark):
+    def pages(request, minute, *people, last=True):  # people made up for the test
+        body = json.dumps({"data": [{"id": p, "name": p.upper()} for p in people], "paging": {} if last else {"next": "x"}})
+        return [(f"{request}-{minute}", request, "e1", 0 if last else minute % 2, dt.datetime(2024, 1, 1, 0, minute), 200, body)]
+    table, stored = AttendanceTable(spark, new_job_folder(spark, "test-lists")), []
+    steps = [(pages("r1", 5, "a", "b"), {"a", "b"}), (pages("r2", 8, "c", last=False), {"a", "b"}), (pages("r0", 1, "d"), {"a", "b"}),
+             (pages("r3", 9, "b", "e"), {"b", "e"}), (pages("r4", 10), set()), (pages("r3", 9, "b", "e"), set())]
+    for arrived, want in steps:
+        stored += arrived
+        table.update(*(spark.createDataFrame(rows, ATTENDEE_REPLIES) for rows in (arrived, stored)))
+        assert {r.user_id for r in table.rows().collect()} == want
+
+
 def queries_replay(spark, data_dir):
     return fetching.paged_lookup_service_replay(spark, data_dir).select("kind", "lookup_key").collect()
 

@@ -22,10 +22,16 @@ MARK = "▁"
 _LITERAL_MARK = "\ud800"
 #: A character spelled in bytes costs this much more than the rarest piece.
 _BYTES_COST = 10.0
+#: About so many of the first pieces are equally frequent (Mandelbrot's offset).
+_FLAT_RANKS = 100
 
 
 class PieceModel:
-    """Pieces and scores of a SentencePiece model file with byte pieces."""
+    """Pieces of a SentencePiece model file with byte pieces, and their log chances.
+
+    A unigram model states the chances.  A byte-pair model only ranks its
+    pieces, so their chances are estimated from the ranks.
+    """
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -34,8 +40,12 @@ class PieceModel:
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         usual = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+        scores = np.array([model.get_score(i) for i in usual])
+        if (scores == np.rint(scores)).all():
+            # Merge ranks: the chance of a piece falls with its rank by Zipf's law.
+            scores = -np.log(_FLAT_RANKS - scores)
         # A mark only ever opens a word.
-        self.pieces = {p: (model.get_score(i), i) for i in usual if MARK not in (p := model.id_to_piece(i))[1:]}
+        self.pieces = {p: (s, i) for s, i in zip(scores.tolist(), usual) if MARK not in (p := model.id_to_piece(i))[1:]}
         self.longest = max(map(len, self.pieces))
         self.rarest = min(score for score, _ in self.pieces.values()) - _BYTES_COST
         self.spelled = [b""] * len(ids)
@@ -79,10 +89,13 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Piece ids of every text; null stays null and '' has no pieces."""
-        cut = [text.split(" ") if text else [] for text in texts]
-        coded = self.encode_words(set(chain.from_iterable(cut)))
-        return [None if text is None else np.fromiter(chain.from_iterable(map(coded.__getitem__, words)), np.int32)
-                for text, words in zip(texts, cut)]
+        # Texts are cut twice, as the words of all texts at once would fill the memory.
+        words: set[str] = set()
+        for text in texts:
+            words.update(text.split(" ") if text else [])
+        coded = self.encode_words(words)
+        return [None if text is None else np.fromiter(
+            chain.from_iterable(map(coded.__getitem__, text.split(" ") if text else [])), np.int32) for text in texts]
 
     def decode(self, ids: np.ndarray | None) -> str | None:
         """The text whose pieces these are."""

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from tagtrail.llm import lm_scoring
 from tagtrail.llm.attention import CONTEXT, SCORED, Attention, windows
@@ -176,6 +177,8 @@ def test_pieces_are_the_best_and_decode_exactly(spark, corpus):
     score = {i: s for s, i in model.pieces.values()}
     for word, ids in model.encode_words({"other", "others", "otter", "a", "thermal"}).items():
         assert sum(score[i] for i in ids) == best("▁" + word)
+    own, words = SentencePieceProcessor(model_file=MODEL), "the quick brown foxes were jumping over seven lazy dogs".split()
+    assert sum(map(len, model.encode_words(set(words)).values())) <= sum(map(len, own.encode(words)))
     docs = corpus(["  two  blanks ", "▁ mark ▁▁x", "naïve 梦🙂\n\ttab", "\u0000"])
     coded = docs.withColumn("c", encode_pieces(F.col("text"), MODEL))
     for r in coded.select("text", "c.*", decode_pieces(F.col("c.pieces"), MODEL).alias("again")).collect():

@@ -47,7 +47,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """
     times = (mix_sources(docs, share=1.5, most=2, whole_epochs=1)
              .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_times")))
-    repeated = docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
+    # A merge join at any size, as both sides grow with the corpus.
+    repeated = docs.join(times.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
     # Sources without words have no budget, but nothing is lost with them.
     return repeated.withColumn("_nth", F.explode(F.sequence(F.lit(1), F.greatest("_times", F.lit(1))))).select(docs.columns)
 

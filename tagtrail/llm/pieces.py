@@ -9,8 +9,8 @@ forward scores of the prefix that a word shares with the one before it are kept.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,8 @@ _LITERAL_MARK = "\ud800"
 _BYTES_COST = 10.0
 #: About so many of the first pieces are equally frequent (Mandelbrot's offset).
 _FLAT_RANKS = 100
+#: Texts whose distinct words are held at once.
+_TEXTS = 2500
 
 
 class PieceModel:
@@ -46,7 +48,8 @@ class PieceModel:
             scores = -np.log(_FLAT_RANKS - scores)
         # A mark only ever opens a word.
         self.pieces = {p: (s, i) for s, i in zip(scores.tolist(), usual) if MARK not in (p := model.id_to_piece(i))[1:]}
-        self.longest = max(map(len, self.pieces))
+        # Every ending of a piece; null where it is no piece itself.
+        self.endings = {p[i:]: None for p in self.pieces for i in range(len(p))} | self.pieces
         self.rarest = min(score for score, _ in self.pieces.values()) - _BYTES_COST
         self.spelled = [b""] * len(ids)
         for byte, i in self.bytes.items():
@@ -54,9 +57,9 @@ class PieceModel:
         for piece, (_, i) in self.pieces.items():
             self.spelled[i] = piece.replace(MARK, " ").encode()
 
-    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: set[str]) -> dict[str, array]:
         """Piece ids of each distinct word, which is given without its mark."""
-        pieces, longest, out = self.pieces, self.longest, {}
+        endings, out = self.endings, {}
         scores, starts, ids = [0.0], [0], [-1]  # by end position in the marked word
         last = ""
         for word in sorted(words):
@@ -69,9 +72,11 @@ class PieceModel:
             del scores[shared + 1:], starts[shared + 1:], ids[shared + 1:]
             for end in range(shared + 1, len(marked) + 1):
                 best, start, piece = scores[end - 1] + self.rarest, end - 1, -1
-                for begin in range(max(0, end - longest), end):
-                    hit = pieces.get(marked[begin:end])
-                    if hit is not None and scores[begin] + hit[0] > best:
+                for begin in range(end - 1, -1, -1):
+                    hit = endings.get(marked[begin:end], False)
+                    if hit is False:
+                        break  # no longer piece ends here
+                    if hit and scores[begin] + hit[0] > best:
                         best, start, piece = scores[begin] + hit[0], begin, hit[1]
                 scores.append(best)
                 starts.append(start)
@@ -84,7 +89,7 @@ class PieceModel:
                     char = marked[end - 1].replace(_LITERAL_MARK, MARK)
                     path.extend(self.bytes[b] for b in reversed(char.encode()))
                 end = starts[end]
-            out[word] = path[::-1]
+            out[word] = array("i", path[::-1])
         return out
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
@@ -94,8 +99,8 @@ class PieceModel:
         for text in texts:
             words.update(text.split(" ") if text else [])
         coded = self.encode_words(words)
-        return [None if text is None else np.fromiter(
-            chain.from_iterable(map(coded.__getitem__, text.split(" ") if text else [])), np.int32) for text in texts]
+        return [None if text is None else np.frombuffer(
+            b"".join(map(coded.__getitem__, text.split(" ") if text else [])), np.int32) for text in texts]
 
     def decode(self, ids: np.ndarray | None) -> str | None:
         """The text whose pieces these are."""
@@ -120,10 +125,12 @@ def encode_pieces(text: Column, model_file: str | None = None) -> Column:
     @F.pandas_udf("struct<pieces: array<int>, exact: boolean>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = PieceModel(path)
-        for texts in batches:
-            texts = texts.astype(object).where(texts.notna(), None).tolist()
-            ids = model.encode(texts)
-            yield pd.DataFrame({"pieces": ids, "exact": [model.decode(i) == t for i, t in zip(ids, texts)]})
+        for batch in batches:
+            batch = batch.astype(object).where(batch.notna(), None).tolist()
+            for start in range(0, len(batch), _TEXTS):
+                texts = batch[start:start + _TEXTS]
+                ids = model.encode(texts)
+                yield pd.DataFrame({"pieces": ids, "exact": [model.decode(i) == t for i, t in zip(ids, texts)]})
 
     return run(text)
 

@@ -8,10 +8,13 @@ summed per person.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.operators.ordering import top_n, with_rank
+from tagtrail.operators.sketches import merge_sketches, sketch_items, sketched_counts
 from tagtrail.sources.replies import request_status
 
 PERSON = ["user_id", "user_name"]
@@ -180,13 +183,20 @@ def approx_distinct_attendees_by_tag(matched: DataFrame, attended: DataFrame,
     )
 
 
-def approx_frequent_attendees(counts: DataFrame, n: int = TOP_N) -> DataFrame:
-    """rank, user_id, user_name, count_estimate for the top n people.
+def attendee_sketches(matched: DataFrame, attended: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mergeable sketches of how often people attend matched events, one per
+    group of ``by`` (columns of ``matched``, such as the event's day)."""
+    rows = matched.select("event_id", *by).join(attended, "event_id")
+    return sketch_items(rows, F.to_json(F.struct(*PERSON)), by)
+
 
-    Estimates come from the exact counts, so their error is zero."""
-    top = top_n(counts.withColumnRenamed("count", "count_estimate"),
-                person_order("count_estimate"), n)
-    return top.select("rank", *PERSON, "count_estimate")
+def approx_frequent_attendees(sketches: DataFrame, n: int = TOP_N) -> DataFrame:
+    """rank, user_id, user_name, count_estimate for the top n people of all
+    ``sketches`` (see attendee_sketches) together."""
+    counts = sketched_counts(merge_sketches(sketches))
+    people = counts.select(F.from_json("item", "user_id string, user_name string").alias("_p"), "count_estimate").select(
+        "_p.*", "count_estimate")
+    return top_n(people, person_order("count_estimate"), n).select("rank", *PERSON, "count_estimate")
 
 
 def listed_attendance_by_tag_city_day(matched: DataFrame, attended: DataFrame,

@@ -287,7 +287,8 @@ def approx_distinct_attendees_by_tag(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_frequent_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return att.approx_frequent_attendees(_data(spark, data_dir).counts)
+    d = _data(spark, data_dir)
+    return att.approx_frequent_attendees(att.attendee_sketches(d.matched, d.attended, ["day"]))
 
 
 def listed_attendance_by_tag_city_day(spark: SparkSession, data_dir: str) -> DataFrame:

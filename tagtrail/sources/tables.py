@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtrail.schemas import INPUT_SCHEMAS
+from tagtrail.session import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,12 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as (log_file, line_no, value), line_no 1-based per file.
 
-    Large files are split across tasks.  Each split is stamped with its file
-    and byte offset and its rows with a per-partition increasing id; the
-    number of lines before each split comes from a small per-split count
-    table, so numbering needs no sort of the lines themselves.
+    Large files are split across tasks.  The lines are written once as a table,
+    each with its file, the byte offset of its split and an increasing id within
+    the task, so the text is read once and the splits can't change between two
+    passes.  The number of lines before each split comes from a small per-split
+    count table, so numbering needs no sort of the lines themselves.
     """
-    lines = (
+    lines = materialize(
         spark.read.text(path)
         .select(
             F.col("_metadata.file_path").alias("log_file"),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tagtrail.plans import queries as q
 from tagtrail.plans.duckdb_sql import APPROX_DISTINCT_ATTENDEES_BY_TAG_SQL, APPROX_DISTINCT_TAGS_BY_CITY_DAY_SQL
+from tagtrail.operators.sketches import merge_sketches, sketch_items, sketched_counts
 from tests.compare import duckdb_rows
 
 
@@ -35,3 +38,18 @@ def test_top_word_and_attendee_estimates_meet_bounds(spark, small_dir):
     c20 = sorted(exact.values(), reverse=True)[len(top) - 1]
     for r in top:
         assert exact[(r.user_id, r.user_name)] <= r.count_estimate and r.count_estimate >= c20
+
+
+def test_stored_sketches_of_batches_merge_within_their_error(spark, tmp_path):
+    tracked, exact = 100, {}
+    for batch in range(2):  # made-up items: 2,000 rare ones in each batch and 10 frequent ones
+        items = [f"rare{batch}-{i}" for i in range(2000)] + [f"top{i}" for i in range(10) for _ in range(500 + 100 * i)]
+        for item in items:
+            exact[item] = exact.get(item, 0) + 1
+        rows = spark.createDataFrame([(item, "all") for item in items] + [(None, "all")], "item string, place string")
+        sketch_items(rows, F.col("item"), ["place"], tracked).write.parquet(f"{tmp_path}/day={batch}")
+    merged = merge_sketches(spark.read.parquet(str(tmp_path)), ["place"])
+    got = {r.item: r.count_estimate for r in sketched_counts(merged, ["place"], tracked).collect()}
+    slack = 3.5 / tracked * sum(exact.values())
+    assert len(got) <= tracked and all(exact[i] <= n <= exact[i] + slack for i, n in got.items())
+    assert {i for i, n in exact.items() if n > slack} <= got.keys()

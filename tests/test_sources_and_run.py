@@ -22,9 +22,12 @@ def test_read_text_lines_numbers_lines_per_file(spark):
         f.write("first\n\nthird\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
-        rows = read_text_lines(spark, folder).collect()
+        lines = read_text_lines(spark, folder)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # Read under other settings, which would split the text elsewhere.
+    rows = lines.collect()
+    assert "Scan text" not in lines._jdf.queryExecution().toString()
     by_file: dict[str, dict[int, str]] = {}
     for r in rows:
         by_file.setdefault(os.path.basename(r.log_file), {})[r.line_no] = r.value

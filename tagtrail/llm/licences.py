@@ -36,9 +36,9 @@ SPELLINGS = {"licenc": "licens", "organis": "organiz", "recognis": "recogniz", "
              "favour": "favor", "honour": "honor", "labour": "labor", "behaviour": "behavior"}
 
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
-#: The rest of a copyright statement: up to a blank line or a word that begins or belongs to other text.
-_HOLDER = (rf"(?:(?!{_BLANK_LINE}|\b(?:permission|redistribution|everyone|this|licen[cs]ed|released|distributed|published"
-           r"|available|developed|you|may|must|shall|not|no|only|use|used)\b)[\s\S]){0,500}")
+#: The rest of a copyright statement, of any length: up to a blank line or a word that begins or belongs to other text.
+_HOLDER = (rf"[\s\S]*?(?=\z|{_BLANK_LINE}|\b(?:permission|redistribution|everyone|this|licen[cs]ed|released|distributed|published"
+           r"|available|developed|you|may|must|shall|not|no|only|use|used)\b)")
 #: Copyright statements in lower case; the first group is what stays.
 _STATEMENTS = [
     # With a year or a placeholder, anywhere.

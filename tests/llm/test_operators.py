@@ -109,6 +109,9 @@ def test_licences_at_any_line_length(spark):
                                for p in paragraphs)
             rows.append((f"{path.stem} {width}", text))
     mit = (TEXTS / "MIT.txt").read_text()
+    for names in (60, 5000):  # holders made up for the test
+        holders = ",\n".join(f"Holder Number{i}" for i in range(names))
+        rows.append((f"MIT {names}", mit.replace("<copyright holders>", holders)))
     rows.append(("None changed", mit.replace("<copyright holders>", "Ann\nNot for use at sea.")))
     got = scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()
     assert [(r.doc_id, r.licence) for r in got if str(r.licence) != r.doc_id.split()[0]] == []

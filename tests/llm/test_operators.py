@@ -70,11 +70,12 @@ def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(400, 8)).round(2)
     vectors[100:160] = vectors[100]  # many equal vectors, so many ties
+    vectors[333, 2] = 10.0 ** 9
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(400, None), (420, [None] * 8), (440, [float("nan")] * 8)]
     got = defaultdict(list)
     for r in top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("query_id", "rank").collect():
         got[r.query_id].append((r.vec_id, r.score))
-    whole = np.floor(64 * vectors)
+    whole = np.floor(64 * vectors).astype(np.int64)
     for q in range(0, 400, 20):
         best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:20]
         assert got[q] == [(i, -s) for s, i in best]

@@ -41,10 +41,8 @@ def attendance_latest(decoded: DataFrame, pages: DataFrame) -> DataFrame:
     status = request_status(pages).where(F.col("complete"))
     latest = status.groupBy(F.col("request_key").alias("event_id")).agg(
         F.max_by("request_id", F.struct("requested_at", "request_id")).alias("request_id"))
-    good_pages = pages.where(F.col("reason").isNull()).select("page_id")
     return (
         decoded.join(latest, ["event_id", "request_id"], "left_semi")
-        .join(good_pages, "page_id", "left_semi")
         .select("event_id", *PERSON)
         .distinct()
     )

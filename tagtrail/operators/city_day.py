@@ -99,12 +99,13 @@ def approx_distinct_tags_by_city_day(keys: DataFrame, lg_config_k: int = 16) ->
 
 
 def merge_city_day_tags(stored: DataFrame, batch_sets: DataFrame) -> DataFrame:
-    """New values of the groups a batch touches: the union of the stored
-    set and the batch's set.  Groups the batch does not touch are absent, so
-    writing the result as changes leaves them untouched."""
+    """New values of the groups that a batch changes: the union of the stored
+    set and the batch's set.  Groups that gain no tag are absent, so writing
+    the result as changes leaves them untouched."""
     s = stored.select(F.col("city").alias("_s_city"), F.col("day").alias("_s_day"),
                       F.col("tags").alias("_s_tags"))
     on = F.col("city").eqNullSafe(F.col("_s_city")) & (F.col("day") == F.col("_s_day"))
     merged = F.array_sort(F.array_distinct(F.concat(
         F.coalesce(F.col("_s_tags"), F.array().cast("array<string>")), F.col("tags"))))
-    return batch_sets.join(s, on, "left").select("city", "day", merged.alias("tags"))
+    return (batch_sets.join(s, on, "left").select("city", "day", merged.alias("tags"), "_s_tags")
+            .where(~F.col("tags").eqNullSafe(F.col("_s_tags"))).drop("_s_tags"))

@@ -131,6 +131,14 @@ def test_incremental_merge_is_idempotent(spark, small_dir):
     assert Counter(got) == Counter(spark_rows(city_day.city_day_tags(d.keys)))
 
 
+def test_merging_writes_only_groups_that_gain_a_tag(spark):
+    sets = "city string, day string, tags array<string>"
+    stored = spark.createDataFrame([("a", "1", ["x", "y"]), (None, "1", ["x"]), ("b", "1", [])], sets)
+    batch = spark.createDataFrame([("a", "1", ["y"]), (None, "1", ["z"]), ("b", "1", []), ("c", "2", [])], sets)
+    assert {(r.city, r.day, *r.tags) for r in city_day.merge_city_day_tags(stored, batch).collect()} == {
+        (None, "1", "x", "z"), ("c", "2")}
+
+
 def test_event_summary_stream_moves_events_between_groups(spark, hand):
     d = AudienceData(spark, hand)
     line_paths, lines_in = staged_files(spark, d.bid_log, "log_file")

@@ -2,12 +2,15 @@
 
 Documents with equal texts are linked.  Balanced label propagation starts from
 scattered shards; in each round linked documents move to the shard that holds
-most of their copies, as long as it has room.  Unlinked documents then fill the
-shards up, so their sizes in rows differ by at most one.
+most of their copies, as long as it has room for all of them, else to another
+that has.  Unlinked documents then fill the shards up, so their sizes in rows
+differ by at most one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,53 +23,64 @@ def _pick(values: list[int], index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("bigint") for v in values]), index + 1)
 
 
-def _per_shard(rows: DataFrame, shards: int) -> list[int]:
-    counts = {r[0]: r[1] for r in rows.groupBy("shard").count().collect()}
-    return [counts.get(s, 0) for s in range(shards)]
-
+def propagate(linked: DataFrame, rooms: list[int]) -> tuple[DataFrame, list[int]]:
+    """Move linked documents (link, mix, doc_id, shard) next to their copies.
 
-def propagate(linked: DataFrame, rooms: list[int], rounds: int) -> tuple[DataFrame, list[int]]:
-    """Move linked documents (link, mix, shard) next to their copies.
+    In each round every link without a place asks for the shard where most of
+    its documents are among those with room for all of them, or for any shard
+    with that room.  A shard takes whole links in turn, the largest first, until
+    the next one does not fit; that one and those behind it ask again.  Each
+    shard asked takes one link at least, so the rounds end, namely when no
+    shard can hold any link that still waits.
 
-    Each round, every document not settled yet asks for the open shard where
-    most of its link's documents are; a shard accepts whole links in turn
-    while it has room, and the last one in part.  Returns all rows with
-    ``settled`` and their place ``slot`` in the shard, and what room is left.
+    Returns all rows with their place ``slot`` in ``shard``, null for links that
+    no shard can hold, and the number of rows placed in each shard.
     """
     shards = len(rooms)
     taken = [0] * shards
-    state = linked.withColumn("settled", F.lit(False)).withColumn("slot", F.lit(None).cast("bigint"))
-    for _ in range(rounds):
+    here = F.struct(F.count("*").alias("rows"), F.xxhash64("link", "shard"), "shard")
+    waiting = materialize(
+        linked.groupBy("link", "shard").agg(here.alias("here"))
+        .groupBy("link").agg(F.sum("here.rows").alias("copies"),
+                             F.sort_array(F.collect_list("here"), asc=False)["shard"].alias("near")))
+    placed = []
+    while True:
         free = [room - used for room, used in zip(rooms, taken)]
-        if not any(free):
-            break
-        waiting = state.where(~F.col("settled"))
-        near = (state.where(_pick(free, F.col("shard")) > 0).groupBy("link", "shard").count()
-                .groupBy("link").agg(F.max(F.struct("count", F.xxhash64("link", "shard"), "shard"))["shard"].alias("near")))
-        # Written out so that the join sees its size and can split a hot link.
-        near = materialize(near)
-        asked = (waiting.join(near.withColumnRenamed("link", "_link"), F.col("link") == F.col("_link"), "left")
-                 .withColumn("shard", F.coalesce("near", "shard")).drop("near", "_link", "slot")
-                 .withColumn("_one", F.lit(1).cast("bigint")))
-        queued = running_totals(asked, "shard", [F.col("link"), F.col("mix"), F.col("doc_id")], "_one", "_turn")
-        accepted = F.col("_turn") < _pick(free, F.col("shard"))
-        moved = (queued.withColumn("settled", accepted)
-                 .withColumn("slot", F.when(accepted, F.col("_turn") + _pick(taken, F.col("shard"))))
-                 .drop("_turn", "_one"))
-        state = materialize(state.where("settled").unionByName(moved))
-        taken = _per_shard(state.where("settled"), shards)
-        if sum(taken) == state.count():
+        def fits(shard: Column) -> Column:
+            return _pick(free, shard) >= F.col("copies")
+        able = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), fits)
+        any_able = F.pmod(F.xxhash64("link", F.lit(len(placed))), F.greatest(F.size(able), F.lit(1))).cast("int")
+        asking = (waiting.withColumn("shard", F.coalesce(F.get(F.filter("near", fits), F.lit(0)), F.get(able, any_able)))
+                  .where("shard IS NOT NULL"))
+        queued = running_totals(asking, "shard", [-F.col("copies"), F.col("link")], "copies", "_turn")
+        round_ = materialize(queued.withColumn("_taken", F.col("_turn") + F.col("copies") <= _pick(free, F.col("shard"))))
+        moved = {r[0]: r[1] for r in round_.where("_taken").groupBy("shard").agg(F.sum("copies")).collect()}
+        if not moved:
             break
-    return state, taken
+        placed.append(round_.where("_taken").select(
+            F.col("link").alias("_link"), F.col("shard").alias("_shard"), F.lit(len(placed)).alias("_round"), "_turn"))
+        taken = [used + moved.get(s, 0) for s, used in enumerate(taken)]
+        waiting = round_.where("not _taken").select("link", "copies", "near")
+    rows = linked.withColumn("slot", F.lit(None).cast("bigint"))
+    if not placed:
+        return rows, taken
+    places = materialize(reduce(DataFrame.unionByName, placed))
+    rows = materialize(linked.join(places, F.col("link") == F.col("_link"), "left").drop("_link")
+                       .withColumn("_one", F.lit(1).cast("bigint")))
+    settled = running_totals(rows.where("_shard IS NOT NULL").drop("shard").withColumnRenamed("_shard", "shard"), "shard",
+                             [F.col(c) for c in ("_round", "_turn", "mix", "doc_id")], "_one", "slot")
+    left = rows.where("_shard IS NULL").withColumn("slot", F.lit(None).cast("bigint"))
+    return settled.select(*linked.columns, "slot").unionByName(left.select(*linked.columns, "slot")), taken
 
 
-def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 3) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Shard and slot of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, size (UTF-8 bytes of the text plus 8), text_crc32, copies
     (rows with the same text), shard and slot.  Shard sizes in rows differ by
     at most one and slots run from 0 without gaps.  A null text counts as an
     empty one.  A group of copies is split only when no shard has room for it.
+    An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     rows = materialize(docs.select(
@@ -79,10 +93,10 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 3) -> DataF
     scattered = (rows.join(groups, F.col("link") == F.col("_link"), "left").drop("_link")
                  .withColumn("copies", F.coalesce("copies", F.lit(1).cast("bigint")))
                  .withColumn("shard", F.pmod("mix", F.lit(shards)).cast("int")))
-    linked, taken = propagate(scattered.where("copies > 1"), rooms, rounds)
+    linked, taken = propagate(scattered.where("copies > 1"), rooms)
     # All others fill the rooms left, in one numbering; links without a place
     # come first and stay side by side.
-    others = (linked.where("not settled").drop("settled", "slot").unionByName(scattered.where("copies = 1"))
+    others = (linked.where("slot IS NULL").drop("slot").unionByName(scattered.where("copies = 1"))
               .withColumn("_all", F.lit(0)).withColumn("_one", F.lit(1).cast("bigint")))
     order = [F.col("copies") == 1, F.when(F.col("copies") > 1, F.col("link")), F.col("mix"), F.col("doc_id")]
     numbered = running_totals(others, "_all", order, "_one", "_place")
@@ -91,4 +105,4 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 3) -> DataF
     filled = (numbered.withColumn("shard", shard)
               .withColumn("slot", F.col("_place") - _pick([0, *ends], F.col("shard")) + _pick(taken, F.col("shard"))))
     columns = ["doc_id", "size", "text_crc32", "copies", "shard", "slot"]
-    return linked.where("settled").select(columns).unionByName(filled.select(columns))
+    return linked.where("slot IS NOT NULL").select(columns).unionByName(filled.select(columns))

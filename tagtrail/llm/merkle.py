@@ -1,8 +1,9 @@
 """Fingerprints of texts as Merkle trees.
 
-A text is cut into phrases of six words, which together hold every character.
-Phrases hang under their paragraph (a line) and paragraphs under their section
-(up to a blank line).  A fingerprint holds the root digest and the short
+A text is cut into phrases of about six words, which together hold every
+character.  Words themselves say where a phrase ends, so phrases after an edit
+are cut as before.  Phrases hang under their paragraph (a line) and paragraphs
+under their section (up to a blank line).  A fingerprint holds the root digest and the short
 digests of all phrases in their branches: equal roots mean equal texts, and
 branches that differ show where texts do.
 """
@@ -14,6 +15,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -21,7 +23,10 @@ from pyspark.sql import functions as F
 
 from tagtrail.session import materialize
 
-_PHRASE = re.compile(r"\s*(?:\S{1,64}\s*){1,6}|\s+")
+#: A word with the white space before it.  Characters of scripts written without spaces stand alone.
+_WORD = re.compile(r"\s*(?:[^\s\u2e80-\U0010ffff]{1,64}|\S)|\s+")
+#: Words of a phrase on average and at most.
+_MEAN_WORDS, _MOST_WORDS = 6, 24
 _LEAF_BYTES = 3
 _LEAF_CHARS = 4  # base64 of a leaf's digest
 
@@ -30,6 +35,18 @@ def _digest(data: bytes, size: int = 16) -> bytes:
     return hashlib.blake2b(data, digest_size=size).digest()
 
 
+def _phrases(line: str) -> list[str]:
+    """Pieces of a line that end after every word with a fitting hash."""
+    out, start, end, words = [], 0, 0, 0
+    for word in _WORD.findall(line):
+        end += len(word)
+        words += 1
+        if words == _MOST_WORDS or crc32(word.encode()) % _MEAN_WORDS == 0:
+            out.append(line[start:end])
+            start, words = end, 0
+    return out if start == len(line) else [*out, line[start:]]
+
+
 def fingerprint(text: str) -> str:
     """Root digest, then sections after '/', paragraphs after ' ', phrases joined."""
     sections: list[list[bytes]] = [[]]
@@ -37,7 +54,7 @@ def fingerprint(text: str) -> str:
         if not paragraph and sections[-1]:
             sections.append([])
         else:
-            sections[-1].append(b"".join([_digest(p.encode(), _LEAF_BYTES) for p in _PHRASE.findall(paragraph)]))
+            sections[-1].append(b"".join([_digest(p.encode(), _LEAF_BYTES) for p in _phrases(paragraph)]))
     # The digest of the whole text makes the root exact; short leaves alone could collide.
     tree = _digest(b"".join(_digest(b"".join([_digest(p) for p in s])) for s in sections) + _digest(text.encode()))
     return tree.hex() + "".join("/" + " ".join([base64.urlsafe_b64encode(p).decode() for p in s]) for s in sections)
@@ -51,14 +68,18 @@ def _leaves(mark: str) -> Counter:
     return Counter(p[i:i + _LEAF_CHARS] for s in _branches(mark) for p in s for i in range(0, len(p), _LEAF_CHARS))
 
 
-def changed_branches(a: str, b: str) -> list[tuple[int, int]]:
-    """(section, paragraph) places, from 0, at which two fingerprints differ."""
-    x, y = _branches(a), _branches(b)
-    out = []
-    for i in range(max(len(x), len(y))):
-        left, right = (s[i] if i < len(s) else [] for s in (x, y))
-        out += [(i, j) for j in range(max(len(left), len(right))) if left[j:j + 1] != right[j:j + 1]]
-    return out
+def changed_branches(a: str, b: str) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """(section, paragraph) places, from 0, of paragraphs that only ``a`` has, and only ``b``."""
+    def without(mark: str, other: str) -> list[tuple[int, int]]:
+        held, out = Counter(p for s in _branches(other) for p in s), []
+        for i, section in enumerate(_branches(mark)):
+            for j, paragraph in enumerate(section):
+                if held[paragraph]:
+                    held[paragraph] -= 1
+                else:
+                    out.append((i, j))
+        return out
+    return without(a, b), without(b, a)
 
 
 def likeness(a: str, b: str) -> float:

@@ -19,7 +19,7 @@ from tagtrail.llm.attention import CONTEXT, SCORED, Attention, windows
 from tagtrail.llm.components import components
 from tagtrail.llm.licences import TEXTS, known_licences, scan_licences
 from tagtrail.llm.lm_scoring import score_texts
-from tagtrail.llm.merkle import changed_branches, fingerprint, fingerprint_edits, likeness
+from tagtrail.llm.merkle import _phrases, changed_branches, fingerprint, fingerprint_edits, likeness
 from tagtrail.llm.mixing import mix_sources
 from tagtrail.llm.near_copies import link_near_copies
 from tagtrail.llm.pieces import PieceModel, decode_pieces, encode_pieces
@@ -93,6 +93,19 @@ def test_shards_are_even_and_keep_copies_together(corpus):
     assert sum(len(s) > 1 for s in by_text.values()) == 1  # only the group that no shard can hold
 
 
+def test_no_copies_are_split_while_a_shard_can_hold_them(spark):
+    # Groups as large as half a shard leave little choice.
+    sizes = [50, 50, 50, 49, 40, 30, 30, 20, 13, 13, 13, 7, 5, 5, 3, 2, 2]
+    texts = [f"text {i}" for i, n in enumerate(sizes) for _ in range(n)] + [None, ""] + [f"single {i}" for i in range(16)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shard_documents(docs, shards=4).collect()
+    sizes_of = Counter(r.shard for r in rows)
+    assert max(sizes_of.values()) - min(sizes_of.values()) <= 1 and len(rows) == len(texts)
+    split = Counter(c for c, _ in {(r.text_crc32, r.shard) for r in rows})
+    assert sum(n > 1 for n in split.values()) == 0
+    assert shard_documents(docs.limit(0)).count() == 0
+
+
 def test_licences_in_any_spelling(spark):
     mit = (TEXTS / "MIT.txt").read_text()
     texts = [mit.upper().replace("<year>", "2020").replace(",", " ;"), "All mine.\nreleased under the MIT licence!", "", None]
@@ -148,7 +161,20 @@ def test_fingerprints_of_edited_texts(corpus):
         assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert (r.fingerprint, r.edited_fingerprint) == (fingerprint(text), fingerprint(edited))
         assert r.near_next == likeness(fingerprint(text), fingerprint(following))
-    assert changed_branches(fingerprint("a b\nc\n\nd"), fingerprint("a b\nx\n\nd")) == [(0, 1)]
+    assert changed_branches(fingerprint("a b\nc\n\nd"), fingerprint("a b\nx\n\nd")) == ([(0, 1)], [(0, 1)])
+
+
+def test_fingerprints_realign_after_an_insertion():
+    words = [f"w{i * i % 977}" for i in range(600)]
+    line = fingerprint(" ".join(words))
+    for place in (0, 300, 599):
+        assert likeness(line, fingerprint(" ".join(words[:place] + ["new"] + words[place:]))) > 0.9
+    unspaced = "".join(chr(0x4E00 + i * i % 977) for i in range(600))
+    assert likeness(fingerprint(unspaced), fingerprint("新" + unspaced)) > 0.9
+    lines = ["one", "two", "", "three", "three", "four"]
+    assert changed_branches(fingerprint("\n".join(lines)), fingerprint("\n".join(["new", *lines]))) == ([], [(0, 0)])
+    for odd in ("", " ", "\n\n", " \u3000 a  ", "x" * 1000, "梦🙂 é\tb "):
+        assert "".join(_phrases(odd)) == odd
 
 
 def test_toxic_clauses():

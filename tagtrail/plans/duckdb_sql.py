@@ -338,6 +338,21 @@ SELECT word, event_id, count(*) AS occurrences
 FROM (SELECT event_id, lower(unnest(regexp_extract_all(concat_ws(' ', name, description), '[A-Za-z0-9_]+'))) AS word FROM catalog)
 GROUP BY word, event_id""")
 
+EVENT_HISTORY_SQL = _with(_SEARCH_CTES.split(",\ncatalog AS")[0], """
+SELECT event_id, CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from,
+       lead(fetched_at) OVER w AS valid_to, name, description, attending_count, place_city, start_time,
+       attending_count - lag(attending_count) OVER w AS attending_change
+FROM (SELECT *, row_number() OVER t = 1 OR name IS DISTINCT FROM lag(name) OVER t
+             OR description IS DISTINCT FROM lag(description) OVER t
+             OR attending_count IS DISTINCT FROM lag(attending_count) OVER t
+             OR place_city IS DISTINCT FROM lag(place_city) OVER t
+             OR start_time IS DISTINCT FROM lag(start_time) OVER t AS is_new
+      FROM (SELECT * FROM decoded_search QUALIFY row_number() OVER
+            (PARTITION BY event_id, fetched_at ORDER BY page_id DESC NULLS LAST, pos) = 1)
+      WINDOW t AS (PARTITION BY event_id ORDER BY fetched_at NULLS FIRST))
+WHERE is_new
+WINDOW w AS (PARTITION BY event_id ORDER BY fetched_at NULLS FIRST)""")
+
 TAG_EVENTS_SQL = _with(_EVENT_CTES, "SELECT * FROM matched")
 
 UNKNOWN_CITY_EVENTS_SQL = _with(_EVENT_CTES, "SELECT * FROM matched WHERE city = 'Unknown'")
@@ -482,6 +497,15 @@ APPROX_DISTINCT_ATTENDEES_BY_TAG_SQL = _with(_ALL_CTES, """
 SELECT tag, count(DISTINCT (user_id, user_name)) AS people_estimate FROM tag_att GROUP BY tag
 """)
 
+#: Exact numbers that the estimates of audience_reach come near to.
+AUDIENCE_REACH_SQL = _with(_ALL_CTES.rstrip() + ",", """
+came AS (SELECT DISTINCT a.tag, CAST(m.day AS DATE) AS day, a.user_id, a.user_name
+           FROM tag_att a JOIN matched m USING (tag, event_id) WHERE m.day <> '2000-01-01')
+SELECT d.tag, strftime(d.day, '%Y-%m-%d') AS day, count(DISTINCT (c.user_id, c.user_name)) AS reach_estimate
+FROM (SELECT DISTINCT tag, day FROM came) d
+JOIN came c ON c.tag = d.tag AND c.day BETWEEN d.day - 6 AND d.day
+GROUP BY d.tag, d.day""")
+
 LISTED_ATTENDANCE_BY_TAG_CITY_DAY_SQL = _with(_ALL_CTES, """
 SELECT g.tag, g.city, g.day, g.reported,
        coalesce(l.listed, 0) AS listed, coalesce(l.events_listed, 0) AS events_listed

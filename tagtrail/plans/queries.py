@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.operators import attendees as att
-from tagtrail.operators import audiences, city_day, enrich, matching, quality, reports, summary
+from tagtrail.operators import audiences, city_day, enrich, matching, quality, reach, reports, summary
 from tagtrail.plans.inputs import AudienceData
+from tagtrail.session import materialize
 from tagtrail.sources import dictionaries as dicts
 from tagtrail.sources import logs, replies
 
@@ -286,6 +287,12 @@ def approx_distinct_attendees_by_tag(spark: SparkSession, data_dir: str) -> Data
     return att.approx_distinct_attendees_by_tag(d.matched, d.attended)
 
 
+def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different people that each tag's events draw in the week up to each day, estimated from daily summaries."""
+    d = _data(spark, data_dir)
+    return reach.rolling_reach(materialize(reach.daily_reach(d.matched, d.attended)))
+
+
 def approx_frequent_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return att.approx_frequent_attendees(att.attendee_sketches(d.matched, d.attended, ["day"]))

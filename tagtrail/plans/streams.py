@@ -16,6 +16,7 @@ from tagtrail.plans.inputs import AudienceData
 from tagtrail.schemas import ATTENDEE_REPLIES, BID_LOG, SEARCH_REPLIES
 from tagtrail.streaming import events as ev
 from tagtrail.streaming import logs as lg
+from tagtrail.streaming.event_history import EventHistory
 from tagtrail.streaming.common import await_all, new_job_folder, read_stream
 
 
@@ -74,6 +75,15 @@ def event_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.entries()
 
 
+def event_history(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
+    """Every version of every event after the search pages arrived in several groups, in any order."""
+    pages = AudienceData(spark, data_dir).search_replies
+    history = EventHistory(spark, new_job_folder(spark, "event-history"))
+    for i in range(arrivals):
+        history.update(pages.where(F.crc32("page_id") % arrivals == i))
+    return history.rows()
+
+
 def stream_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_job_folder(spark, "attendance")
     await_all(ev.attendance_stream(_attendee_pages(spark, data_dir), folder))

@@ -33,6 +33,7 @@ from tagtrail.sources.replies import (
 )
 from tagtrail.streaming.common import current_rows, next_batch_id, read_batches, run_to_end, write_batch
 from tagtrail.streaming.logs import stream_tags
+from tagtrail.streaming.top_people import TopPeople
 from tagtrail.streaming.word_index import WordIndex
 
 CATALOG = StructType([
@@ -294,13 +295,14 @@ class RankingMaintainer(PairTracker):
     A person's count is the sum, over the events they attend, of the number
     of tags matching the event.  Changed pairs change an event's number of
     tags, and new attendance triples add events to people; only the people
-    concerned are counted anew, as a change table.  The ranking is
-    then taken from the current counts and stored when it changes."""
+    concerned are counted anew, as a change table.  The ranking comes from
+    them and a short list of candidates, and is stored when it changes."""
 
     def __init__(self, spark: SparkSession, folder: str, n: int = att.TOP_N):
         super().__init__(spark, folder)
         self.n = n
         self.counts_root = f"{folder}/counts"
+        self.top = TopPeople(spark, f"{folder}/top-people", n)
 
     def counts(self) -> DataFrame:
         return current_rows(read_batches(self.spark, self.counts_root, COUNTS), att.PERSON, deleted="deleted")
@@ -323,11 +325,11 @@ class RankingMaintainer(PairTracker):
             F.col("p.user_name"))
         theirs = streamed_attendance(self.spark, self.folder).alias("a").join(
             people.alias("p"), same_person, "left_semi")
-        new = (theirs.join(tags, "event_id", "left").groupBy(*att.PERSON)
-               .agg(F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("count"))
-               .withColumn("deleted", F.col("count") == 0))
+        new = materialize(theirs.join(tags, "event_id", "left").groupBy(*att.PERSON)
+                          .agg(F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("count"))
+                          .withColumn("deleted", F.col("count") == 0))
         write_batch(new, self.counts_root, next_batch_id(self.spark, self.counts_root), att.PERSON, "deleted")
-        write_diff(self.spark, self.report, ["rank"], RANKED, att.frequent_attendees(self.counts(), self.n))
+        write_diff(self.spark, self.report, ["rank"], RANKED, self.top.update(new, self.counts))
 
 
 SUMMARY = StructType([

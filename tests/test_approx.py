@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tagtrail.plans import queries as q
-from tagtrail.plans.duckdb_sql import APPROX_DISTINCT_ATTENDEES_BY_TAG_SQL, APPROX_DISTINCT_TAGS_BY_CITY_DAY_SQL
+from tagtrail.plans.duckdb_sql import (
+    APPROX_DISTINCT_ATTENDEES_BY_TAG_SQL,
+    APPROX_DISTINCT_TAGS_BY_CITY_DAY_SQL,
+    AUDIENCE_REACH_SQL,
+)
+from tagtrail.operators.reach import daily_reach, merge_reach, reach_within, rolling_reach
 from tagtrail.operators.sketches import merge_sketches, sketch_items, sketched_counts
 from tests.compare import duckdb_rows
 
@@ -53,3 +58,26 @@ def test_stored_sketches_of_batches_merge_within_their_error(spark, tmp_path):
     slack = 3.5 / tracked * sum(exact.values())
     assert len(got) <= tracked and all(exact[i] <= n <= exact[i] + slack for i, n in got.items())
     assert {i for i, n in exact.items() if n > slack} <= got.keys()
+
+
+def test_weekly_reach_estimate(spark, small_dir):
+    est = {(r.tag, r.day): r.reach_estimate for r in q.audience_reach(spark, small_dir).collect()}
+    exact = {(t, d): n for t, d, n in duckdb_rows(small_dir, AUDIENCE_REACH_SQL)}
+    assert est
+    within(est, exact, 0.05)
+
+
+def test_reach_of_stored_days(spark):
+    # Made-up events on three days, of which each shares half its people with the next.
+    days = {"a": "2024-02-28", "b": "2024-03-01", "c": "2024-03-06", "d": "2000-01-01"}
+    matched = spark.createDataFrame([("t", e, d) for e, d in days.items()], "tag string, event_id string, day string")
+    attended = spark.createDataFrame(
+        [(e, str(i), None if i % 2 else "n") for k, e in enumerate("abcd") for i in range(k * 10_000, k * 10_000 + 20_000)]
+        + [("a", "0", "")], "event_id string, user_id string, user_name string")
+    stored = daily_reach(matched, attended)
+    twice = merge_reach(stored.unionByName(stored))
+    assert twice.agg(F.max(F.length("people"))).first()[0] < 10_000
+    got = {r.day: r.reach_estimate for r in rolling_reach(twice).collect()}
+    within(got, {"2024-02-28": 20_001, "2024-03-01": 30_001, "2024-03-06": 30_000}, 0.05)
+    assert got == {r.day: r.reach_estimate for r in rolling_reach(stored).collect()}
+    within({r.tag: r.reach_estimate for r in reach_within(stored, "2024-02-01", "2024-03-31").collect()}, {"t": 40_001}, 0.05)

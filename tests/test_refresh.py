@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tagtrail.operators import attendees as att
-from tagtrail.plans import fetching, queries, refresh
-from tagtrail.plans.duckdb_sql import ATTENDANCE_LATEST_SQL
+from tagtrail.operators.catalog import EVENT_FIELDS
+from tagtrail.plans import fetching, queries, refresh, streams
+from tagtrail.plans.duckdb_sql import ATTENDANCE_LATEST_SQL, EVENT_HISTORY_SQL
 from tagtrail.plans.inputs import AudienceData
 from tagtrail.sources import ledger
 from tagtrail.sources.ledger import recorded_service
 from tagtrail.streaming.common import new_job_folder
+from tagtrail.streaming.top_people import TopPeople
 from tests.compare import diff, duckdb_rows, spark_rows
 
 
@@ -24,6 +27,36 @@ def test_kept_attendance_equals_its_statement(spark, small_dir, odd_dir, which):
     assert Counter(got) == Counter(want), diff(got, want)
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_event_history_equals_its_statement(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    rows = streams.event_history(spark, data_dir)
+    got, want = spark_rows(rows), duckdb_rows(data_dir, EVENT_HISTORY_SQL)
+    assert Counter(got) == Counter(want), diff(got, want)
+    last = rows.where("valid_to IS NULL").select("event_id", *EVENT_FIELDS)
+    catalog = queries.event_catalog(spark, data_dir).select("event_id", *EVENT_FIELDS)
+    assert Counter(spark_rows(last)) == Counter(spark_rows(catalog))
+
+
+def test_top_people_follow_all_changes(spark):
+    rng, counts, refills = random.Random(4), {}, []
+    def frame(people):
+        return spark.createDataFrame([(u, n, counts[u, n]) for u, n in people], "user_id string, user_name string, count long")
+    def everybody():
+        refills.append(1)
+        return frame(counts).where("count > 0")
+    path = f"{new_job_folder(spark, 'test-top')}/top"
+    names = [(f"u{i}", rng.choice([None, "", "n"])) for i in range(60)]
+    for step in range(14):
+        changed = names if step == 0 else rng.sample(names, 8)
+        for person in changed:  # falling counts empty the list in the end; small numbers make ties
+            counts[person] = rng.randint(0, 9) if step < 7 else max(0, counts[person] - 5)
+        got = spark_rows(TopPeople(spark, path, 5, held=12).update(frame(changed), everybody).orderBy("rank"))
+        order = sorted((p for p in counts if counts[p]), key=lambda p: (-counts[p], p[0], p[1] is None, p[1] or ""))
+        assert got == [(i + 1, *p, counts[p]) for i, p in enumerate(order[:5])]
+    assert 1 <= len(refills) < 8
+
+
 def test_refresh_over_arrivals_and_a_stop(spark, small_dir, monkeypatch):
     monkeypatch.setattr(ledger, "ROUND", 4)
     data = AudienceData(spark, small_dir)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tagtrail.operators import attendees as att
 from tagtrail.operators.catalog import EVENT_FIELDS
 from tagtrail.plans import fetching, queries, refresh, streams
-from tagtrail.plans.duckdb_sql import ATTENDANCE_LATEST_SQL, EVENT_HISTORY_SQL
+from tagtrail.plans.duckdb_sql import ATTENDANCE_LATEST_SQL, EVENT_HISTORY_SQL, TAG_ATTENDANCE_SQL
 from tagtrail.plans.inputs import AudienceData
 from tagtrail.sources import ledger
+from tagtrail.sources.buckets import BucketedRows
 from tagtrail.sources.ledger import recorded_service
 from tagtrail.streaming.common import new_job_folder
 from tagtrail.streaming.top_people import TopPeople
@@ -38,6 +39,32 @@ def test_event_history_equals_its_statement(spark, small_dir, odd_dir, which):
     assert Counter(spark_rows(last)) == Counter(spark_rows(catalog))
 
 
+def test_stored_lists_join_in_place(spark, odd_dir):
+    got, want = spark_rows(refresh.stored_tag_attendance(spark, odd_dir)), duckdb_rows(odd_dir, TAG_ATTENDANCE_SQL)
+    assert Counter(got) == Counter(want), diff(got, want)
+
+    rows = [("hot", str(i)) for i in range(50)] + [(f"e{i % 9}", str(i)) for i in range(40)] + [(None, "x")]
+    folder = new_job_folder(spark, "test-buckets")
+    stored = BucketedRows(spark, folder, "event_id", many=20)
+    stored.replace(spark.createDataFrame(rows[:3], "event_id string, user_id string"))
+    stored.replace(spark.createDataFrame(rows, "event_id string, user_id string"))
+    bucketed, frequent = stored.parts()
+    assert (bucketed.count(), frequent.count()) == (41, 50)
+    for table in spark.catalog.listTables(pattern="bucketed_*"):  # a new session knows no table
+        spark.sql(f"DROP TABLE {table.name}")
+    again = BucketedRows(spark, folder, "event_id")
+    tags = spark.createDataFrame([("hot", "a"), ("e1", "a"), ("e1", "b"), (None, "c")], "event_id string, tag string")
+    users = {e: [u for k, u in rows if k == e] for e in ("hot", "e1")}
+    want = [("a", u) for u in users["hot"]] + [(t, u) for t in "ab" for u in users["e1"]]
+    assert Counter(spark_rows(again.join(tags).select("tag", "user_id"))) == Counter(want)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = again.parts()[0].join(tags, "event_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1, plan  # only the tags move
+
+
 def test_top_people_follow_all_changes(spark):
     rng, counts, refills = random.Random(4), {}, []
     def frame(people):

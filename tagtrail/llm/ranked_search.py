@@ -6,7 +6,8 @@ A quadtree keeps the filled cells only: each node has a mask of its four
 quarters and the largest impact below it (a K2-treap).  A query follows the rows
 of its words down the tree together, over ranges of documents, most promising
 ranges first, and leaves out every range whose largest impacts cannot reach the
-best documents found so far.
+best documents found so far.  Many queries go down a tree at once, since they
+share most of their words.
 """
 
 from __future__ import annotations
@@ -27,8 +28,12 @@ from tagtrail.session import materialize
 
 #: Words per block, which bounds the memory of a task; a longer document is a block of its own.
 BLOCK_WORDS = 500_000
-#: Document ranges that are opened at once.
-WAVE = 256
+#: Document ranges that are opened at once for a query.
+WAVE = 16
+#: Words times document ranges of a block that are looked at before any range is opened.
+TABLE_CELLS = 2**23
+#: Words of the queries that go down a tree together.
+GROUP_WORDS = 4096
 #: Words of queries that are searched in one pass over the index.
 PASS_WORDS = 200_000
 #: A document's length counts for 90 percent of its size against the mean.
@@ -60,10 +65,6 @@ class Treap:
         self.tops = np.append(tops, 0).astype(np.int32)
         self.children = 1 + np.cumsum(_BITS[self.masks], dtype=np.int32) - _BITS[self.masks]
 
-    def worth(self, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The most that a document below each row of nodes can score."""
-        return self.tops[nodes].astype(np.int64) @ weights
-
     @classmethod
     def build(cls, rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> Treap:
         """From filled cells, each given once."""
@@ -78,50 +79,63 @@ class Treap:
             codes = codes[first] >> 2
         return cls(depth, np.concatenate(masks[::-1]), np.concatenate(tops[::-1]))
 
+    @classmethod
+    def load(cls, depth: int, masks: np.ndarray, impacts: np.ndarray) -> Treap:
+        """From the masks of all levels and the impacts of the filled cells, in the order of their nodes."""
+        levels, tops = [masks[:1]], [impacts]
+        while len(levels) < depth:
+            done = sum(map(len, levels))
+            levels.append(masks[done:done + int(_BITS[levels[-1]].sum())])
+        for level in reversed(levels):
+            filled = _BITS[level]
+            tops.append(np.maximum.reduceat(tops[-1], np.cumsum(filled, dtype=np.int64) - filled))
+        return cls(depth, masks, np.concatenate(tops[::-1]))
+
     def step(self, nodes: np.ndarray, row_bits: np.ndarray, column_bit: int) -> np.ndarray:
         """The child of each node in the given row half and column half."""
-        nth = _NTH[self.masks[nodes], 2 * row_bits + column_bit]
+        nth = _NTH.ravel()[4 * self.masks[nodes].astype(np.int32) + 2 * row_bits + column_bit]
         return np.where(nth < 0, len(self.tops) - 1, self.children[nodes] + nth)
 
-    def best(self, rows: np.ndarray, weights: np.ndarray, starts: np.ndarray, level: int, ids: np.ndarray,
-             k: int, bar: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Columns of the ``k`` highest sums of weight times impact, with the sums.
-
-        ``starts`` are the rows' nodes at the first level that tells columns
-        apart.  ``ids`` are the columns' ids in ascending order; of equal sums
-        the smaller id counts.  Only results above ``bar`` (sum, -id) matter.
-        """
-        nodes, levels, columns = starts[None], np.array([level]), np.array([0])
-        sums = self.worth(nodes, weights)
-        found_columns, found = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        while len(sums):
-            open_ = np.argpartition(-sums, WAVE)[:WAVE] if len(sums) > WAVE else np.arange(len(sums))
-            rest = np.ones(len(sums), bool)
-            rest[open_] = False
-            bits = rows[None] >> (self.depth - 1 - levels[open_])[:, None] & 1
-            halves = [self.step(nodes[open_], bits, half) for half in (0, 1)]
-            new_nodes = np.concatenate(halves)
-            new_levels = np.tile(levels[open_] + 1, 2)
-            new_columns = np.concatenate([2 * columns[open_], 2 * columns[open_] + 1])
-            new_sums = self.worth(new_nodes, weights)
-            leaf = (new_levels == self.depth) & (new_sums > 0)
-            if leaf.any():
-                found_columns = np.append(found_columns, new_columns[leaf])
-                found = np.append(found, new_sums[leaf])
-                order = np.lexsort((found_columns, -found))[:k]
-                found_columns, found = found_columns[order], found[order]
-                if len(found) == k:
-                    bar = max(bar, (int(found[-1]), -int(ids[found_columns[-1]])))
-            stay = new_levels < self.depth
-            nodes = np.concatenate([nodes[rest], new_nodes[stay]])
-            levels = np.concatenate([levels[rest], new_levels[stay]])
-            columns = np.concatenate([columns[rest], new_columns[stay]])
-            sums = np.concatenate([sums[rest], new_sums[stay]])
-            first = np.minimum(columns << (self.depth - levels), len(ids) - 1)
-            alive = (sums > bar[0]) | ((sums == bar[0]) & (-ids[first] > bar[1]))
-            alive &= sums > 0
-            nodes, levels, columns, sums = nodes[alive], levels[alive], columns[alive], sums[alive]
-        return found_columns, found
+    def ranges(self, rows: np.ndarray, levels: int) -> np.ndarray:
+        """The node of each row (down) and range of columns (across) after a number of levels from the root."""
+        nodes, row, column = np.zeros(len(rows), np.int32), np.arange(len(rows)), np.zeros(len(rows), np.int64)
+        for level in range(levels):
+            at, half, nodes = self.open(nodes, rows[row] >> (self.depth - 1 - level) & 1)
+            row, column = row[at], 2 * column[at] + half
+        table = np.full((len(rows), int(column.max(initial=0)) + 1), len(self.tops) - 1, np.int32)
+        table[row, column] = nodes
+        return table
+
+    def open(self, nodes: np.ndarray, row_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The filled children in the given row halves: places of their parents, column halves and nodes."""
+        found = []
+        for half in (0, 1):
+            below = self.step(nodes, row_bits, half)
+            at = np.flatnonzero(below < len(self.tops) - 1)
+            found.append((at, np.full(len(at), half), below[at]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+class Best:
+    """The ``k`` best documents found so far for each of some queries; of equal scores the smaller id counts."""
+
+    def __init__(self, queries: int, k: int) -> None:
+        self.scores, self.ids = np.zeros((queries, k), np.int64), np.zeros((queries, k), np.int64)
+
+    def missed_by(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether documents of at most these scores and at least these ids cannot be among the best."""
+        last, last_id = self.scores[queries, -1], self.ids[queries, -1]
+        return (scores <= 0) | (scores < last) | ((scores == last) & (ids >= last_id))
+
+    def add(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        touched, k = np.unique(queries), self.scores.shape[1]
+        queries = np.concatenate([np.repeat(touched, k), queries])
+        scores = np.concatenate([self.scores[touched].ravel(), scores])
+        ids = np.concatenate([self.ids[touched].ravel(), ids])
+        order = np.lexsort((ids, -scores, queries))
+        first = np.searchsorted(queries[order], touched)
+        kept = order[first[:, None] + np.arange(k)]
+        self.scores[touched], self.ids[touched] = scores[kept], ids[kept]
 
 
 def _block(ids: list[int], words: list[np.ndarray], vocabulary: list[bytes], lengths: np.ndarray, scale: tuple[int, int]) -> dict:
@@ -138,11 +152,12 @@ def _block(ids: list[int], words: list[np.ndarray], vocabulary: list[bytes], len
     return {"words": b" ".join(vocabulary).decode(), "holders": np.bincount(rows).astype(np.int32),
             "ids": np.array(ids, np.int64)[order].tobytes(), "depth": treap.depth,
             "masks": treap.masks[:np.flatnonzero(treap.masks)[-1] + 1].tobytes(),
-            "tops": treap.tops[:-1].astype(np.uint32).tobytes()}
+            "impacts": treap.tops[-1 - len(cells):-1].tobytes()}
 
 
-#: A block per row: its words in the order of their rows, the number of documents with each, and the grid.
-INDEX = "words string, holders array<int>, ids binary, depth int, masks binary, tops binary"
+#: A block per row: its words in the order of their rows, the number of documents with each, and the grid
+#: without the largest impacts, which follow from the cells.
+INDEX = "words string, holders array<int>, ids binary, depth int, masks binary, impacts binary"
 
 
 def index_documents(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -214,35 +229,87 @@ def _result_type(items: DataFrame) -> str:
 
 def _search_pass(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The best documents of every task for a bounded number of query words."""
-    asked = [(r.item_id, r.words, np.array(r.weights, np.int64)) for r in queries.collect()]
-
-    every_word = {w for _, words, _ in asked for w in words}
+    asked = queries.collect()
+    numbers = {w: i for i, w in enumerate(sorted({w for q in asked for w in q.words}))}
+    # Of each query word: the query, the word's number and its weight.
+    query = np.repeat(np.arange(len(asked)), [len(q.words) for q in asked])
+    word = np.array([numbers[w] for q in asked for w in q.words], np.int64)
+    weight = np.array([x for q in asked for x in q.weights], np.int64)
+    ends = np.cumsum([len(q.words) for q in asked])
+    groups = np.searchsorted(query, np.flatnonzero(np.diff(ends // GROUP_WORDS, prepend=0)))
+    items = [q.item_id for q in asked]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: list[list[tuple[int, int]]] = [[] for _ in asked]  # (score, -doc_id), best first
+        best = Best(len(items), k)
         for batch in batches:
             for block in batch.itertuples(index=False):
-                number = {w: i for i, w in enumerate(block.words.split(" ")) if w in every_word}
-                _search_block(block, number, asked, best, k)
-        rows = [(item, -doc, score) for (item, _, _), top in zip(asked, best) for score, doc in top]
-        yield pd.DataFrame(rows, columns=["item_id", "doc_id", "score"])
+                rows = np.full(len(numbers), -1)
+                for row, w in enumerate(block.words.split(" ")):
+                    if w in numbers:
+                        rows[numbers[w]] = row
+                treap = Treap.load(block.depth, np.frombuffer(block.masks, np.uint8), np.frombuffer(block.impacts, np.int32))
+                search_block(treap, np.frombuffer(block.ids, np.int64), rows, np.split(np.stack([query, word, weight]), groups, 1), best)
+        found, place = np.nonzero(best.scores)
+        yield pd.DataFrame({"item_id": pd.Series([items[i] for i in found], dtype=object),
+                            "doc_id": best.ids[found, place], "score": best.scores[found, place]})
 
     return index.drop("holders").mapInPandas(run, _result_type(queries))
 
 
-def _search_block(block, number: dict[str, int], asked: list[tuple], best: list[list[tuple[int, int]]], k: int) -> None:
-    """Add the best documents of one block to the best found before; ``number`` gives the rows of words."""
-    treap = Treap(block.depth, np.frombuffer(block.masks, np.uint8), np.frombuffer(block.tops, np.uint32))
-    ids = np.frombuffer(block.ids, np.int64)
-    # Above this level every node spans all documents, so each word has one path.
-    level = treap.depth - max(1, int(len(ids) - 1).bit_length())
-    for i, (_, words, weights) in enumerate(asked):
-        here = [j for j, w in enumerate(words) if w in number]
-        rows = np.array([number[words[j]] for j in here], np.int64)
-        starts = np.zeros(len(rows), np.int64)
-        for upper in range(level):
-            starts = treap.step(starts, rows >> (treap.depth - 1 - upper) & 1, 0)
-        bar = best[i][-1] if len(best[i]) == k else (0, -2 ** 63)
-        if len(rows):
-            columns, sums = treap.best(rows, weights[here], starts, level, ids, k, bar)
-            best[i] = sorted([*best[i], *zip(sums.tolist(), (-ids[columns]).tolist())], reverse=True)[:k]
+def search_block(treap: Treap, ids: np.ndarray, rows: np.ndarray, groups: list[np.ndarray], best: Best) -> None:
+    """Add the best documents of one block for some queries.
+
+    ``ids`` are the columns' ids in ascending order and ``rows`` the row of each
+    query word, -1 for a word that is not in the block.  A group has the query
+    (ascending), the word and its weight for each word of its queries.
+    """
+    held = np.flatnonzero(rows >= 0)
+    if not len(held):
+        return
+    # Above this level every node spans all documents.  Ranges of two documents
+    # are small enough for their largest impacts to tell most of them apart.
+    bits = max(1, int(len(ids) - 1).bit_length())
+    start = treap.depth - bits + max(0, min(bits - 1, (TABLE_CELLS // len(held)).bit_length() - 1))
+    nodes, place = treap.ranges(rows[held], start), np.cumsum(rows >= 0) - 1
+    for query, word, weight in groups:
+        here = rows[word] >= 0
+        if here.any():
+            _search_group(treap, ids, start, nodes, rows[held], query[here], place[word[here]], weight[here], best)
+
+
+def _search_group(treap: Treap, ids: np.ndarray, start: int, nodes: np.ndarray, rows: np.ndarray,
+                  query: np.ndarray, word: np.ndarray, weight: np.ndarray, best: Best) -> None:
+    """Follow the words of some queries down from the ``nodes`` (words by ranges) of level ``start``.
+
+    Scores are summed as doubles, which hold them exactly.
+    """
+    asked, first, lengths = np.unique(query, return_index=True, return_counts=True)
+    words, column = np.unique(word, return_inverse=True)
+    weights = np.zeros((len(asked), len(words)))
+    weights[np.repeat(np.arange(len(asked)), lengths), column] = weight
+    most = weights @ treap.tops[nodes[words]].astype(float)
+    lowest = ids[np.minimum(np.arange(nodes.shape[1]) << (treap.depth - start), len(ids) - 1)]
+    while True:
+        most[best.missed_by(asked[:, None], most, lowest)] = 0
+        if not most.any():
+            return
+        wave = min(WAVE, most.shape[1])
+        column = np.argpartition(-most, wave - 1, axis=1)[:, :wave]
+        i, at = np.nonzero(np.take_along_axis(most, column, 1))
+        column = column[i, at]
+        most[i, column] = 0
+        # The words of every opened range, one after the other.
+        owner = np.repeat(np.arange(len(i)), lengths[i])
+        at = np.arange(len(owner)) + np.repeat(first[i] - np.cumsum(lengths[i]) + lengths[i], lengths[i])
+        node, row, factor = nodes[word[at], column[owner]], rows[word[at]], weight[at]
+        for level in range(start, treap.depth):
+            at, half, node = treap.open(node, row >> (treap.depth - 1 - level) & 1)
+            owner, row, factor = 2 * owner[at] + half, row[at], factor[at]
+            i, column = np.repeat(i, 2), np.stack([2 * column, 2 * column + 1], 1).ravel()
+            sums = np.bincount(owner, treap.tops[node] * factor, len(i)).astype(np.int64)
+            low = ids[np.minimum(column << (treap.depth - 1 - level), len(ids) - 1)]
+            alive = ~best.missed_by(asked[i], sums, low)
+            kept = alive[owner]
+            owner, node, row, factor = (np.cumsum(alive) - 1)[owner[kept]], node[kept], row[kept], factor[kept]
+            i, column, sums = i[alive], column[alive], sums[alive]
+        best.add(asked[i], sums, ids[column])

@@ -131,6 +131,24 @@ def test_search_equals_scoring_every_document(spark, corpus, monkeypatch, block_
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_queries_with_the_same_words_go_down_the_tree_together(monkeypatch):
+    opened, open_ = [], Treap.open
+    monkeypatch.setattr(Treap, "open", lambda *args: opened.append(1) or open_(*args))
+    cells = np.unique(np.random.default_rng(0).integers(0, 6400, 2000))
+    treap = Treap.build(cells // 64, cells % 64, cells % 7 + 1)
+    times = []
+    for queries in (1, 200):
+        query, word = np.divmod(np.arange(20 * queries), 20)
+        best = ranked_search.Best(queries, 3)
+        ranked_search.search_block(treap, np.arange(64), np.arange(100), [np.stack([query, word, word + 1])], best)
+        times.append(len(opened))
+        opened.clear()
+        scores = np.bincount(cells % 64, (cells % 7 + 1) * (cells // 64 + 1) * (cells // 64 < 20), 64)
+        order = np.lexsort((np.arange(64), -scores))[:3]
+        assert (best.ids == order).all() and (best.scores == scores[order]).all()
+    assert times[0] == times[1]
+
+
 def test_search_in_empty_tables(spark, corpus):
     docs = corpus()
     items = docs.select(F.col("doc_id").alias("item_id"), "text")

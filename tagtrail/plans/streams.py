@@ -109,14 +109,14 @@ def stream_frequent_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.current()
 
 
-def incremental_city_day_tags(spark: SparkSession, data_dir: str, files_per_batch: int = 3) -> DataFrame:
-    """Merge the bid log into the city-day table a few log files at a time,
-    newest files first, so late lines of earlier days arrive after their
-    day's group already exists."""
+def incremental_city_day_tags(spark: SparkSession, data_dir: str, arrivals: int = 6) -> DataFrame:
+    """The city-day table after the log files arrived in several groups, in any
+    order, so that late lines of earlier days meet groups that exist already.
+
+    A merge looks up the dictionaries and the stored table, so their number
+    must not grow with the number of files."""
     d = AudienceData(spark, data_dir)
     folder = new_job_folder(spark, "incremental-city-day-tags")
-    names = sorted((r[0] for r in d.bid_log.select("log_file").distinct().collect()), reverse=True)
-    for i in range(0, len(names), files_per_batch):
-        batch = d.bid_log.where(F.col("log_file").isin(names[i:i + files_per_batch]))
-        merge_log_batch(spark, batch, d.tag_dict, d.city_dict, folder)
+    for i in range(arrivals):
+        merge_log_batch(spark, d.bid_log.where(F.crc32("log_file") % arrivals == i), d.tag_dict, d.city_dict, folder)
     return stored_city_day_tags(spark, folder)

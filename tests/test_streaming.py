@@ -131,6 +131,18 @@ def test_incremental_merge_is_idempotent(spark, small_dir):
     assert Counter(got) == Counter(spark_rows(city_day.city_day_tags(d.keys)))
 
 
+def test_merges_do_not_grow_with_the_number_of_log_files(spark, tmp_path, monkeypatch):
+    # Log lines and dictionaries made up for the test.
+    lines = [(f"{i}.log", 1, "too short") for i in range(40)]
+    spark.createDataFrame(lines, BID_LOG).write.parquet(f"{tmp_path}/bid_log.parquet")
+    for name in ("keyword_file", "city_file"):
+        spark.createDataFrame([(1, "header")], "line_no long, value string").write.parquet(f"{tmp_path}/{name}.parquet")
+    merged = []
+    monkeypatch.setattr(streams, "merge_log_batch", lambda spark, batch, *_: merged.append([r.log_file for r in batch.collect()]))
+    assert streams.incremental_city_day_tags(spark, str(tmp_path)).count() == 0
+    assert sorted(sum(merged, [])) == sorted(name for name, *_ in lines) and 1 < len(merged) <= 6
+
+
 def test_merging_writes_only_groups_that_gain_a_tag(spark):
     sets = "city string, day string, tags array<string>"
     stored = spark.createDataFrame([("a", "1", ["x", "y"]), (None, "1", ["x"]), ("b", "1", [])], sets)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.operators.attendees import PERSON
+from tagtrail.session import materialize
 
 
 def _city_name(c: Column) -> Column:
@@ -47,25 +48,31 @@ def similar_interests(matched: DataFrame, attended: DataFrame, most: int = 10) -
 
     Tags are compared in lower case.  People with the same set of tags are
     counted together before any two tags are paired, so the pairs grow with
-    the variety of interests, not with the number of people.
+    the variety of interests, not with the number of people.  Pairs are counted
+    once for both directions and by numbers in place of the tags.
     """
-    events = matched.select(F.lower("tag").alias("tag"), "event_id").distinct()
-    people = events.join(attended, "event_id").groupBy(*PERSON).agg(F.sort_array(F.collect_set("tag")).alias("tags"))
-    groups = people.groupBy("tags").agg(F.count(F.lit(1)).alias("people"))
+    events = materialize(matched.select(F.lower("tag").alias("tag"), "event_id").distinct())
+    # The numbers stay as written.
+    names = materialize(events.select("tag").distinct().withColumn("id", F.monotonically_increasing_id()))
+    people = events.join(names, "tag").join(attended, "event_id").groupBy(*PERSON).agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    # The sets are few bytes but make many pairs, so they are dealt to all cores.
+    groups = (people.groupBy("ids").agg(F.count(F.lit(1)).alias("people"))
+              .repartition(matched.sparkSession.sparkContext.defaultParallelism))
     # A tag paired with itself gives the size of its audience.
-    pairs = (
-        groups.select("people", "tags", F.explode("tags").alias("tag"))
-        .select("people", "tag", F.explode("tags").alias("similar_tag"))
-        .groupBy("tag", "similar_tag")
+    counts = materialize(
+        groups.select("people", "ids", F.posexplode("ids").alias("pos", "a"))
+        .select("people", "a", F.explode(F.slice("ids", F.col("pos") + 1, F.size("ids"))).alias("b"))
+        .groupBy("a", "b")
         .agg(F.sum("people").alias("common"))
     )
-    sizes = pairs.where(F.col("tag") == F.col("similar_tag")).select("tag", F.col("common").alias("size"))
-    other_sizes = sizes.select(F.col("tag").alias("similar_tag"), F.col("size").alias("other_size"))
+    sizes = counts.where("a = b").join(names, F.col("a") == F.col("id")).select("id", "tag", F.col("common").alias("size"))
+    other_sizes = sizes.select(F.col("id").alias("b"), F.col("tag").alias("similar_tag"), F.col("size").alias("other_size"))
+    pairs = counts.where("a != b")
+    pairs = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "common"))
     closest = Window.partitionBy("tag").orderBy(F.desc("similarity"), F.desc("common"), "similar_tag")
     return (
-        pairs.where(F.col("tag") != F.col("similar_tag"))
-        .join(sizes, "tag")
-        .join(other_sizes, "similar_tag")
+        pairs.join(sizes.withColumnRenamed("id", "a"), "a")
+        .join(other_sizes, "b")
         .withColumn("similarity", F.col("common") / (F.col("size") + F.col("other_size") - F.col("common")))
         .withColumn("rank", F.row_number().over(closest))
         .where(F.col("rank") <= most)

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tagtrail.operators import audiences
 from tagtrail.plans import fetching, queries
 from tagtrail.plans.inputs import AudienceData
 from tagtrail.schemas import ATTENDEE_REPLIES
@@ -57,6 +58,17 @@ def test_similar_interests_equal_plain_sets(spark, data_dir):
     assert Counter(map(tuple, queries.similar_interests(spark, data_dir).collect())) == Counter(want)
 
 
+def test_each_pair_of_interests_is_counted_once(spark, monkeypatch):
+    kept, write = [], audiences.materialize
+    monkeypatch.setattr(audiences, "materialize", lambda df: kept.append(write(df)) or kept[-1])
+    matched = spark.createDataFrame([(t, e) for e, tags in (("e1", "abc"), ("e2", "Bcd")) for t in tags], "tag string, event_id string")
+    attended = spark.createDataFrame([("e1", "u1", "x"), ("e2", "u1", "x"), ("e2", "u2", None)], "event_id string, user_id string, user_name string")
+    got = {(r.tag, r.similar_tag): (r.common, r.similarity) for r in audiences.similar_interests(matched, attended).collect()}
+    assert len(got) == 12 and got["b", "a"] == got["a", "b"] == (1, 0.5) and got["c", "d"] == (2, 1.0)
+    pairs = [frozenset((r.a, r.b)) for r in kept[-1].collect()]
+    assert len(pairs) == len(set(pairs)) == 10
+
+
 def follow_plainly(replies):
     """(reply_id, page_no, call_no, complete) by a plain walk along the cursors."""
     answers = defaultdict(list)

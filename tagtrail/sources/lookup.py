@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +123,9 @@ def paged_lookup(keys: DataFrame, fetch: Fetch, key_col: str = "key", page_size:
 
 #: Lookups to go on with: one row per key, as in Progress, with the number of calls made.
 OPEN = "kind string, lookup_key string, calls bigint, page_no int, cursor string, called array<string>, failures int"
+#: Replayed calls, as they leave a task.
+_REPLAYED = pa.schema([("kind", pa.string()), ("lookup_key", pa.string()), ("call_no", pa.int64()), ("page_no", pa.int32()),
+                       ("cursor", pa.string()), ("reply_id", pa.string()), ("complete", pa.bool_())])
 
 
 def replay_calls(open_lookups: DataFrame, replies: DataFrame, limit: int | None = None) -> DataFrame:
@@ -133,29 +137,37 @@ def replay_calls(open_lookups: DataFrame, replies: DataFrame, limit: int | None
     page: the same on all rows of a lookup, and null when ``limit`` calls were
     not enough.  Cursors are followed without the bodies of the replies.
     """
-    def run(lookups: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        rows: list[tuple] = []
-        for lookup in lookups.itertuples():
-            start = Progress(lookup.page_no, lookup.cursor, lookup.called, lookup.failures)
-            left = defaultdict(list)
-            for row in answers.sort_values(["attempt", "reply_id"], ascending=False).itertuples():
-                left[row.cursor].append(row)
-            del left[start.cursor][len(left[start.cursor]) - start.failures:]
-            received = []
-
-            def fetch(key: str, cursor: str | None, page_size: int | None) -> Reply | None:
-                received.append(left[cursor].pop() if left[cursor] else None)
-                return received[-1] and (received[-1].http_status, None, received[-1].next_cursor)
-
-            made = list(itertools.islice(follow(lookup.lookup_key, fetch, retries=None, start=start), limit))
-            rows += [(lookup.kind, lookup.lookup_key, lookup.calls + i + 1, page_no, cursor, got and got.reply_id, made[-1][3])
-                     for i, ((page_no, cursor, _, _), got) in enumerate(zip(made, received))]
-        return pd.DataFrame(rows, columns=["kind", "lookup_key", "call_no", "page_no", "cursor", "reply_id", "complete"], dtype=object)
-
-    keys = ["kind", "lookup_key"]
-    narrow = replies.select(*keys, "cursor", "attempt", "reply_id", "http_status", "next_cursor")
-    return open_lookups.groupBy(*keys).cogroup(narrow.groupBy(*keys)).applyInPandas(
-        run, "kind string, lookup_key string, call_no bigint, page_no int, cursor string, reply_id string, complete boolean")
+    def replayed(lookup: dict) -> Iterator[tuple]:
+        start = Progress(lookup["page_no"], lookup["cursor"], lookup["called"], lookup["failures"])
+        left = defaultdict(list)
+        for answer in lookup["answers"] or ():
+            left[answer["cursor"]].append(answer)
+        del left[start.cursor][len(left[start.cursor]) - start.failures:]
+        received = []
+
+        def fetch(key: str, cursor: str | None, page_size: int | None) -> Reply | None:
+            received.append(left[cursor].pop() if left[cursor] else None)
+            return received[-1] and (received[-1]["http_status"], None, received[-1]["next_cursor"])
+
+        made = list(itertools.islice(follow(lookup["lookup_key"], fetch, retries=None, start=start), limit))
+        for i, ((page_no, cursor, _, _), got) in enumerate(zip(made, received)):
+            yield (lookup["kind"], lookup["lookup_key"], lookup["calls"] + i + 1, page_no, cursor,
+                   got and got["reply_id"], made[-1][3])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [dict(zip(_REPLAYED.names, row)) for lookup in batch.to_pylist() for row in replayed(lookup)]
+            yield pa.RecordBatch.from_pylist(rows, _REPLAYED)
+
+    # One row per key holds its replies, last attempt first.
+    answers = replies.groupBy(F.col("kind").alias("_kind"), F.col("lookup_key").alias("_key")).agg(F.sort_array(
+        F.collect_list(F.struct("attempt", "reply_id", "cursor", "http_status", "next_cursor")), asc=False).alias("answers"))
+    same = F.col("kind").eqNullSafe(F.col("_kind")) & F.col("lookup_key").eqNullSafe(F.col("_key"))
+    # A given number of tasks: Spark would join these few bytes into one task, however many lookups they hold.
+    spread = open_lookups.join(answers, same, "left").drop("_kind", "_key").repartition(
+        open_lookups.sparkSession.sparkContext.defaultParallelism, "kind", "lookup_key")
+    return spread.mapInArrow(run, "kind string, lookup_key string, call_no bigint, page_no int, cursor string, "
+                                  "reply_id string, complete boolean")
 
 
 def replay_lookups(replies: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
-from tagtrail.sources.lookup import paged_lookup
+from pyspark.sql import functions as F
+
+from tagtrail.sources.lookup import new_lookups, paged_lookup, replay_calls
 from tagtrail.sources.replies import decode_search_replies, reply_page_gaps
 
 
@@ -46,3 +48,13 @@ def test_every_page_of_every_key(spark):
         [], "page_id string, request_id string, event_id string, page_no int, fetched_at timestamp, "
             "http_status int, body string")).collect()}
     assert gaps == {"loop"}
+
+
+def test_replayed_lookups_are_spread_over_tasks(spark):
+    # Made-up replies: two pages for each of 200 keys.
+    replies = spark.range(400).selectExpr(
+        "concat('r', id) AS reply_id", "'search' AS kind", "concat('k', id div 2) AS lookup_key",
+        "if(id % 2 = 0, NULL, 'next') AS cursor", "1 AS attempt", "200 AS http_status", "if(id % 2 = 0, 'next', NULL) AS next_cursor")
+    calls = replay_calls(new_lookups(replies), replies).withColumn("task", F.spark_partition_id()).collect()
+    assert len(calls) == 400 and all(c.complete and c.reply_id for c in calls)
+    assert len({c.task for c in calls}) == spark.sparkContext.defaultParallelism

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtrail.operators import attendees as att
+from tagtrail.operators import summary
 from tagtrail.operators.catalog import EVENT_FIELDS
 from tagtrail.plans import fetching, queries, refresh, streams
 from tagtrail.plans.duckdb_sql import ATTENDANCE_LATEST_SQL, EVENT_HISTORY_SQL, TAG_ATTENDANCE_SQL
@@ -112,3 +113,20 @@ def test_refresh_over_arrivals_and_a_stop(spark, small_dir, monkeypatch):
     assert spark_rows(job.report("frequent_attendees").orderBy("rank")) == sorted(ranking)
     assert Counter(spark_rows(job.city_day_tags())) == Counter(spark_rows(queries.city_day_tags(spark, small_dir)))
     assert Counter(spark_rows(job.report("event_summary"))) == Counter(spark_rows(more.summary))
+
+
+def test_renewed_summary_counts_only_changed_groups(spark):
+    # Made-up events: "b" gets another description, "c" is new, the group of "a" stays as it is.
+    columns = "tag string, event_id string, city string, day string, attending_count long"
+    old = spark.createDataFrame([("t", "a", "X", "1", 1), ("t", "b", "Y", "1", 2)], columns)
+    new = old.unionByName(spark.createDataFrame([("t", "c", "Z", "1", 3)], columns))
+    told = "event_id string, description string"
+    texts = spark.createDataFrame([("a", "red"), ("b", "green")], told)
+    later = spark.createDataFrame([("a", "red"), ("b", "blue"), ("c", "grey")], told)
+    groups = summary.group_digests(new, later)
+    same = groups.join(summary.group_digests(old, texts), [*summary.GROUP, "digest"], "left_semi").select(*summary.GROUP)
+    assert [r.city for r in same.collect()] == ["X"]
+    before = summary.event_summary(old, summary.event_word_counts(texts)).withColumn("total_attending", F.lit(99).cast("long"))
+    got = {r.city: (r.total_attending, [w.word for w in r.top_words])
+           for r in summary.renewed_summary(before, same, new, later).collect()}
+    assert got == {"X": (99, ["red"]), "Y": (2, ["blue"]), "Z": (3, ["grey"])}

@@ -15,6 +15,21 @@ SCORED, CONTEXT = 32, 32
 _KEYS = SCORED + CONTEXT
 #: A scored place sees everything up to itself.
 _VISIBLE = np.arange(_KEYS)[None] <= np.arange(SCORED)[:, None] + CONTEXT
+#: How far each visible place lies before a scored one.
+_APART = np.clip(np.arange(SCORED)[:, None] + CONTEXT - np.arange(_KEYS)[None], 0, _KEYS - 1)
+
+#: Windows worked on at once: few enough for their arrays to stay in a core's cache.
+_BLOCK = 24
+
+
+def _added_by(numbers: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each number below ``size``; np.add.at takes several times as long."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(size)), kind="stable")  # small numbers sort faster
+    numbers = numbers[order]
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    total = np.zeros((size, rows.shape[1]), rows.dtype)
+    total[numbers[firsts]] = np.add.reduceat(rows[order], firsts)
+    return total
 
 
 def windows(ids: np.ndarray, lengths: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,42 +70,61 @@ class Attention:
         w = self.w
         x = w["embed"][inputs]
         q, k, v = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
-        apart = np.clip(np.arange(SCORED)[:, None] + CONTEXT - np.arange(_KEYS)[None], 0, _KEYS - 1)
-        near = np.where(_VISIBLE, w["distance"][apart], np.float32(-np.inf))
-        a = (q * np.float32(q.shape[-1] ** -0.5)) @ k.transpose(0, 2, 1)
-        a += near
+        q *= np.float32(q.shape[-1] ** -0.5)
+        a = q @ k.transpose(0, 2, 1)
+        a += np.where(_VISIBLE, w["distance"][_APART], np.float32(-np.inf))
         np.exp(np.minimum(a, 30, out=a), out=a)
-        a /= a.sum(-1, keepdims=True)
+        a /= np.einsum("ijk->ij", a)[..., None]
         c = a @ v
-        return c @ w["out"] + w["bias"], (inputs, x, q, k, v, a, c, apart)
+        scores = c @ w["out"]
+        scores += w["bias"]
+        return scores, (x, q, k, v, a, c)
 
     def learn(self, inputs: np.ndarray, odds: np.ndarray, classes: np.ndarray, counted: np.ndarray,
               rate: float) -> float:
         """One Adam step on windows; returns the mean loss of the counted places."""
+        n = np.float32(max(1, counted.sum()))
+        loss, gradients, moved = 0.0, {}, []
+        for i in range(0, len(inputs), _BLOCK):
+            some = slice(i, i + _BLOCK)
+            part, dx, found = self._gradients(inputs[some], odds[some], classes[some], counted[some] / n)
+            loss += part
+            moved.append(dx)
+            for name, g in found.items():
+                gradients[name] = gradients[name] + g if i else g
+        gradients["embed"] = _added_by(inputs.ravel(), np.concatenate(moved), len(self.w["embed"]))
+        self._step(gradients, rate)
+        return loss
+
+    def _gradients(self, inputs: np.ndarray, odds: np.ndarray, classes: np.ndarray,
+                   share: np.ndarray) -> tuple[float, np.ndarray, dict[str, np.ndarray]]:
+        """The loss of some windows, its gradient by each input's embedding, and by the other weights.
+
+        ``share`` is what each place counts for.
+        """
         w = self.w
-        scores, (inputs, x, q, k, v, a, c, apart) = self.forward(inputs)
-        p = odds * np.exp(scores)
-        total = p.sum(-1, keepdims=True)
-        n = max(1, counted.sum())
-        chosen = np.take_along_axis(scores, classes[..., None], -1)
-        loss = float(((np.log(total) - chosen)[..., 0] * counted).sum() / n)
-        ds = p / total
-        np.put_along_axis(ds, classes[..., None], np.take_along_axis(ds, classes[..., None], -1) - 1, -1)
-        ds *= (counted / np.float32(n))[..., None]
+        scores, (x, q, k, v, a, c) = self.forward(inputs)
+        wide = lambda m: m.reshape(-1, m.shape[-1])
+        ds = np.exp(scores)
+        ds *= odds
+        total = np.einsum("ijk->ij", ds)
+        place = np.arange(classes.size), classes.ravel()
+        loss = float(((np.log(total) - wide(scores)[place].reshape(total.shape)) * share).sum())
+        ds *= (share / total)[..., None]
+        wide(ds)[place] -= share.ravel()
         dc = ds @ w["out"].T
-        da = dc @ v.transpose(0, 2, 1)
-        de = a * (da - (da * a).sum(-1, keepdims=True))
-        scaled = de / np.float32(np.sqrt(q.shape[-1]))
-        dq, dk, dv = scaled @ k, scaled.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
-        dx = dk @ w["key"].T + dv @ w["value"].T
+        de = dc @ v.transpose(0, 2, 1)
+        de -= np.einsum("ijk,ijk->ij", de, a)[..., None]
+        de *= a
+        dq, dk, dv = de @ k, de.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
+        dq *= np.float32(q.shape[-1] ** -0.5)
+        dx = dk @ w["key"].T
+        dx += dv @ w["value"].T
         dx[:, CONTEXT:] += dq @ w["query"].T
-        wide = lambda m: m.reshape(-1, m.shape[-1])
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, inputs.ravel(), wide(dx))
-        self._step({"embed": embed, "query": wide(x[:, CONTEXT:]).T @ wide(dq), "key": wide(x).T @ wide(dk),
-                    "value": wide(x).T @ wide(dv), "out": wide(c).T @ wide(ds), "bias": wide(ds).sum(0),
-                    "distance": np.bincount(apart.ravel(), de.sum(0).ravel(), _KEYS).astype(np.float32)}, rate)
-        return loss
+        return loss, wide(dx), {
+            "query": wide(x[:, CONTEXT:]).T @ wide(dq), "key": wide(x).T @ wide(dk), "value": wide(x).T @ wide(dv),
+            "out": wide(c).T @ wide(ds), "bias": np.einsum("ijk->k", ds),
+            "distance": np.bincount(_APART.ravel(), de.sum(0).ravel(), _KEYS).astype(np.float32)}
 
     def _step(self, gradients: dict[str, np.ndarray], rate: float) -> None:
         self.t += 1

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import copy
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -37,6 +38,12 @@ _SMOOTH = 5.0
 WHOLE = 0.3
 #: Texts that a task turns into arrays at a time, and windows in a training step.
 _TEXTS, _STEP = 500, 96
+#: Windows scored at once: their arrays stay in a core's cache.
+_SCORED_AT_ONCE = 64
+#: Words whose subwords a task keeps at hand.
+_WORDS_KEPT = 1 << 16
+#: Marks the first subword of a word in a coded text.
+_FIRST = 1 << 15
 #: Learning rate after the common start.
 _RATE = 0.001
 #: Sums over tasks are whole numbers of this unit, so their order changes nothing.
@@ -67,17 +74,19 @@ class Subwords:
         from sentencepiece import SentencePieceProcessor
         self.model = SentencePieceProcessor(model_file=path)
         self.size = self.model.get_piece_size() + 1  # the last is the end of a text
+        self.kept = {END: np.uint32(self.size - 1).tobytes()}
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words end to end, and how many each word has."""
-        ids = self.model.encode([w.decode(errors="replace") for w in words])
-        for i, word in enumerate(words):
-            if word == END:
-                ids[i] = [self.size - 1]
-            elif not ids[i]:  # characters that the model drops
-                ids[i] = [0]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.int64, int(lengths.sum())), lengths
+        ids = list(map(self.kept.get, words))
+        new = [i for i, known in enumerate(ids) if known is None]
+        cut = self.model.encode([words[i].decode(errors="replace") for i in new], num_threads=1)
+        for i, found in zip(new, cut):
+            ids[i] = array("I", found or [0]).tobytes()  # [0]: characters that the model drops
+            if len(self.kept) < _WORDS_KEPT:
+                self.kept[words[i]] = ids[i]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        return np.frombuffer(b"".join(ids), np.uint32).astype(np.int64), lengths
 
 
 def _previous(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -153,11 +162,15 @@ class Model:
             self.class_odds[:, k] = self.odds[:, self.classes == k].sum(1)
         self.attention = Attention(SLOTS + 1, CLASSES)
 
+    def slots_in(self, coded: Coded) -> list[bytes]:
+        """The slots of each text, two bytes each, with _FIRST added where a word begins."""
+        slots = self.slot[coded.ids].astype(np.uint16)
+        slots[np.cumsum(coded.lengths) - coded.lengths] |= _FIRST
+        return [part.tobytes() for part in np.split(slots[coded.at], np.cumsum(coded.spans)[:-1])]
+
     def windows_of(self, coded: Coded) -> tuple[np.ndarray, ...]:
         """Inputs, targets, slots and previous slots of texts, to learn from."""
-        slots = self.slot[coded.ids]
-        flat, before = slots[coded.at], _previous(slots, coded.lengths)[coded.at]
-        return *windows(flat, coded.spans, SLOTS), flat, before
+        return windows_in(self.slots_in(coded))
 
     def learn(self, some: np.ndarray, inputs: np.ndarray, targets: np.ndarray, flat: np.ndarray, before: np.ndarray,
               rate: float) -> None:
@@ -179,9 +192,9 @@ class Model:
         """What the context adds to each subword's log chance."""
         inputs, targets = windows(slots, lengths, SLOTS)
         gains = np.zeros(len(slots))
-        for i in range(0, len(inputs), 512):
-            at = targets[i:i + 512]
-            scores, _ = self.attention.forward(inputs[i:i + 512])
+        for i in range(0, len(inputs), _SCORED_AT_ONCE):
+            at = targets[i:i + _SCORED_AT_ONCE]
+            scores, _ = self.attention.forward(inputs[i:i + _SCORED_AT_ONCE])
             real = at >= 0
             scores, at = scores[real], at[real]
             total = np.einsum("ij,ij->i", self.class_odds[before[at]], np.exp(scores))
@@ -189,6 +202,21 @@ class Model:
         return gains
 
 
+def _joined(cut: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of some texts end to end, and how many each text has."""
+    cut = list(cut)
+    spans = np.fromiter(map(len, cut), np.int64, len(cut)) // 2
+    return np.frombuffer(b"".join(cut), np.uint16).astype(np.int64), spans
+
+
+def windows_in(cut: Iterable[bytes]) -> tuple[np.ndarray, ...]:
+    """What Model.windows_of gives, for texts kept as their slots."""
+    flat, spans = _joined(cut)
+    slots = flat & (_FIRST - 1)
+    before = np.where(flat & _FIRST, SLOTS, np.roll(slots, 1))
+    return *windows(slots, spans, SLOTS), slots, before
+
+
 def slots_of(pieces: np.ndarray) -> np.ndarray:
     """Slot of each subword id: its rank by count, the end's own, or the shared last."""
     ranks = np.argsort(np.argsort(-pieces[:-1], kind="stable"), kind="stable") + 1
@@ -205,46 +233,60 @@ def _added(parts: DataFrame) -> np.ndarray | int:
     return sum(np.frombuffer(r.sums, np.int64) for r in parts.repartition(32).mapInPandas(add, "sums binary").collect())
 
 
-def text_marks(training: DataFrame, model: Model) -> np.ndarray:
+def cut_texts(training: DataFrame, model: Model) -> DataFrame:
+    """The slots of every training text (see Model.slots_in), stored with a hash of the row: slots, mark.
+
+    They are read several times, while cutting words is as much work as learning from them.
+    """
+    shared = training.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        subwords = Subwords(shared.value.path)
+        for whole in batches:
+            for start in range(0, len(whole), _TEXTS):
+                batch = whole.iloc[start:start + _TEXTS]
+                yield pd.DataFrame({"slots": shared.value.slots_in(Coded(batch["text"], subwords)), "mark": batch["mark"].to_numpy()})
+
+    marked = training.select("text", F.xxhash64("doc_id", "text").alias("mark"))
+    return materialize(marked.mapInPandas(run, "slots binary, mark bigint"))
+
+
+def text_marks(cut: DataFrame) -> np.ndarray:
     """A row per slot, alike for slots that appear in the same training texts.
 
     Each text adds or subtracts 1 in 64 columns, as the bits of its hash say,
     for every slot it holds, with the logarithm of how often it does.
     """
-    shared = training.sparkSession.sparkContext.broadcast(model)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, marks = shared.value, np.zeros((SLOTS, 64))
-        subwords = Subwords(model.path)
+        marks = np.zeros((SLOTS, 64))
         for whole in batches:
             for start in range(0, len(whole), _TEXTS):
                 batch = whole.iloc[start:start + _TEXTS]
-                coded = Coded(batch["text"], subwords)
-                text = np.repeat(np.arange(len(batch)), coded.spans)
-                held = np.bincount(text * SLOTS + model.slot[coded.ids][coded.at], minlength=len(batch) * SLOTS)
+                flat, spans = _joined(batch["slots"])
+                text = np.repeat(np.arange(len(batch)), spans)
+                held = np.bincount(text * SLOTS + (flat & (_FIRST - 1)), minlength=len(batch) * SLOTS)
                 signs = (batch["mark"].to_numpy(np.int64)[:, None] >> np.arange(64) & 1) * 2 - 1
                 marks += np.log1p(held, dtype=np.float32).reshape(-1, SLOTS).T @ signs.astype(np.float32)
         yield pd.DataFrame({"sums": [np.rint(marks / _UNIT).astype(np.int64).tobytes()]})
 
-    marked = training.select("text", F.xxhash64("doc_id", "text").alias("mark"))
-    return (np.zeros(SLOTS * 64) + _added(marked.mapInPandas(run, "sums binary"))).reshape(SLOTS, 64) * _UNIT
+    return (np.zeros(SLOTS * 64) + _added(cut.mapInPandas(run, "sums binary"))).reshape(SLOTS, 64) * _UNIT
 
 
-def train_attention(training: DataFrame, model: Model) -> int:
-    """Train the model's attention on every window of all training texts.
+def train_attention(cut: DataFrame, model: Model) -> int:
+    """Train the model's attention on every window of all training texts, as cut_texts stored them.
 
     Every task goes on from the same weights with its own texts; the model gets
     the mean of the results by number of windows.  Returns that number.
     """
-    shared = training.sparkSession.sparkContext.broadcast(model)
+    shared = cut.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = copy.copy(shared.value)
         model.attention = copy.deepcopy(model.attention)  # a later task may get the same object
-        subwords, rng, seen = Subwords(model.path), np.random.default_rng(5), 0
+        rng, seen = np.random.default_rng(5), 0
         for whole in batches:
             for start in range(0, len(whole), _TEXTS):
-                data = model.windows_of(Coded(whole["text"].iloc[start:start + _TEXTS], subwords))
+                data = windows_in(whole["slots"].iloc[start:start + _TEXTS])
                 order = rng.permutation(len(data[0]))
                 for i in range(0, len(order), _STEP):
                     model.learn(order[i:i + _STEP], *data, _RATE)
@@ -252,7 +294,7 @@ def train_attention(training: DataFrame, model: Model) -> int:
         weights = np.concatenate([w.ravel() for w in model.attention.w.values()]).astype(float)
         yield pd.DataFrame({"sums": [np.append(np.rint(weights * seen / _UNIT), seen).astype(np.int64).tobytes()]})
 
-    sums = _added(training.select("text").mapInPandas(run, "sums binary"))
+    sums = _added(cut.select("slots").mapInPandas(run, "sums binary"))
     if not np.ndim(sums) or not sums[-1]:
         return 0
     mean, start = (sums[:-1] / sums[-1] * _UNIT).astype(np.float32), 0
@@ -298,9 +340,10 @@ def train(counts: DataFrame, training: DataFrame, sample: list[str | None], path
     pairs[frame["pair"].to_numpy(np.int64)] = frame["count"]
     pairs = pairs.reshape(SLOTS + 1, SLOTS + 1)
     model = Model(path, pieces, pairs[:, :SLOTS], pairs[:SLOTS, SLOTS])
-    model.group(text_marks(training, model))
+    cut = cut_texts(training, model)
+    model.group(text_marks(cut))
     model.start(sample, steps)
-    train_attention(training, model)
+    train_attention(cut, model)
     return model
 
 
@@ -339,7 +382,7 @@ def score_texts(docs: DataFrame, held_out: Column, model_file: str | None = None
                 coded = Coded(batch["text"], subwords)
                 words, sizes, firsts = coded.words, coded.sizes, coded.firsts
                 slots, before, chances = model.word_scores(coded.ids, coded.lengths)
-                logs = np.array([np.log10(known[w] + 0.1) if w in known else np.nan for w in coded.distinct])
+                logs = np.log10(np.array([known.get(w, np.nan) for w in coded.distinct]) + 0.1)
                 gains = model.shifts(slots[coded.at], before[coded.at], coded.spans)
                 spelled = chances[words] + np.add.reduceat(gains, coded.begins) + np.log(1 - WHOLE)
                 local = logs[words]

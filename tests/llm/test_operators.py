@@ -279,3 +279,15 @@ def test_attention_learns_from_all_texts(corpus, monkeypatch):
     inputs = model.windows_of(coded)[0]
     assert count == len(inputs)
     assert moved[np.setdiff1d(inputs, [0])].all()  # 0 is the end of a text, which nothing follows
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="no piece model")
+def test_texts_kept_as_slots_give_the_same_windows():
+    subwords = lm_scoring.Subwords(MODEL)
+    coded = lm_scoring.Coded(["some longer words, some again", None, "words"], subwords)
+    model = lm_scoring.Model(MODEL, np.bincount(coded.ids[coded.at], minlength=subwords.size).astype(float),
+                             np.ones((lm_scoring.SLOTS + 1, lm_scoring.SLOTS)), np.ones(lm_scoring.SLOTS))
+    slots, before, _ = model.word_scores(coded.ids, coded.lengths)
+    want = *windows(slots[coded.at], coded.spans, lm_scoring.SLOTS), slots[coded.at], before[coded.at]
+    got = lm_scoring.windows_in(model.slots_in(coded))
+    assert all(np.array_equal(a, b) for a, b in zip(got, want, strict=True))

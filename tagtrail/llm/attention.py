@@ -17,18 +17,30 @@ _KEYS = SCORED + CONTEXT
 _VISIBLE = np.arange(_KEYS)[None] <= np.arange(SCORED)[:, None] + CONTEXT
 #: How far each visible place lies before a scored one.
 _APART = np.clip(np.arange(SCORED)[:, None] + CONTEXT - np.arange(_KEYS)[None], 0, _KEYS - 1)
+_ONES = np.ones((_KEYS, 1), np.float32)
+#: Weights before the exponential stop here, so that their sums stay finite.
+_MOST = np.float32(30)
 
 #: Windows worked on at once: few enough for their arrays to stay in a core's cache.
-_BLOCK = 24
+BLOCK = 32
+#: Added to running means, so that they never get so small that a processor computes slowly with them.
+_TINY = np.float32(1e-30)
+
+
+def _turned(m: np.ndarray) -> np.ndarray:
+    """Each matrix transposed and copied: products with it take a third of the time."""
+    return np.ascontiguousarray(m.transpose(0, 2, 1))
+
+
+def _wide(m: np.ndarray) -> np.ndarray:
+    return m.reshape(-1, m.shape[-1])
 
 
 def _added_by(numbers: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """The sum of the rows of each number below ``size``; np.add.at takes several times as long."""
-    order = np.argsort(numbers.astype(np.min_scalar_type(size)), kind="stable")  # small numbers sort faster
-    numbers = numbers[order]
-    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    total = np.zeros((size, rows.shape[1]), rows.dtype)
-    total[numbers[firsts]] = np.add.reduceat(rows[order], firsts)
+    """The sum of the rows of each number below ``size``."""
+    total = np.empty((size, rows.shape[1]), rows.dtype)
+    for i, column in enumerate(np.ascontiguousarray(rows.T)):
+        total[:, i] = np.bincount(numbers, column, size)
     return total
 
 
@@ -65,29 +77,40 @@ class Attention:
         self.steps = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.w.items()}
         self.t = 0
 
-    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Class scores (window, SCORED, class) and what the backward pass needs."""
+    def tables(self) -> tuple[np.ndarray, ...]:
+        """Query, key and value of every subword, and the weight of every place in a window for each scored one."""
         w = self.w
-        x = w["embed"][inputs]
-        q, k, v = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
-        q *= np.float32(q.shape[-1] ** -0.5)
-        a = q @ k.transpose(0, 2, 1)
-        a += np.where(_VISIBLE, w["distance"][_APART], np.float32(-np.inf))
-        np.exp(np.minimum(a, 30, out=a), out=a)
-        a /= np.einsum("ijk->ij", a)[..., None]
+        scale = np.float32(w["query"].shape[1] ** -0.5)
+        near = np.where(_VISIBLE, w["distance"][_APART], np.float32(-np.inf))
+        return w["embed"] @ (w["query"] * scale), w["embed"] @ w["key"], w["embed"] @ w["value"], near
+
+    def forward(self, inputs: np.ndarray, tables: tuple[np.ndarray, ...] | None = None) -> tuple[np.ndarray, tuple]:
+        """Class scores (window, SCORED, class) and what the backward pass needs.
+
+        ``tables`` saves making them anew while the weights stay the same.
+        """
+        queries, keys, values, near = tables or self.tables()
+        q, k, v = queries.take(inputs[:, CONTEXT:], 0), keys.take(inputs, 0), values.take(inputs, 0)
+        a = q @ _turned(k)
+        a += near
+        if a.max() > _MOST:
+            np.minimum(a, _MOST, out=a)
+        np.exp(a, out=a)
+        total = a @ _ONES
         c = a @ v
-        scores = c @ w["out"]
-        scores += w["bias"]
-        return scores, (x, q, k, v, a, c)
+        c /= total
+        scores = (_wide(c) @ self.w["out"]).reshape(*c.shape[:2], -1)
+        scores += self.w["bias"]
+        return scores, (q, k, v, a, total, c)
 
     def learn(self, inputs: np.ndarray, odds: np.ndarray, classes: np.ndarray, counted: np.ndarray,
               rate: float) -> float:
         """One Adam step on windows; returns the mean loss of the counted places."""
         n = np.float32(max(1, counted.sum()))
-        loss, gradients, moved = 0.0, {}, []
-        for i in range(0, len(inputs), _BLOCK):
-            some = slice(i, i + _BLOCK)
-            part, dx, found = self._gradients(inputs[some], odds[some], classes[some], counted[some] / n)
+        loss, gradients, moved, tables = 0.0, {}, [], self.tables()
+        for i in range(0, len(inputs), BLOCK):
+            some = slice(i, i + BLOCK)
+            part, dx, found = self._gradients(inputs[some], odds[some], classes[some], counted[some] / n, tables)
             loss += part
             moved.append(dx)
             for name, g in found.items():
@@ -96,40 +119,53 @@ class Attention:
         self._step(gradients, rate)
         return loss
 
-    def _gradients(self, inputs: np.ndarray, odds: np.ndarray, classes: np.ndarray,
-                   share: np.ndarray) -> tuple[float, np.ndarray, dict[str, np.ndarray]]:
+    def _gradients(self, inputs: np.ndarray, odds: np.ndarray, classes: np.ndarray, share: np.ndarray,
+                   tables: tuple[np.ndarray, ...]) -> tuple[float, np.ndarray, dict[str, np.ndarray]]:
         """The loss of some windows, its gradient by each input's embedding, and by the other weights.
 
         ``share`` is what each place counts for.
         """
         w = self.w
-        scores, (x, q, k, v, a, c) = self.forward(inputs)
-        wide = lambda m: m.reshape(-1, m.shape[-1])
-        ds = np.exp(scores)
+        scores, (q, k, v, a, weight, c) = self.forward(inputs, tables)
+        place = np.arange(classes.size), classes.ravel()
+        reached = _wide(scores)[place].reshape(classes.shape)
+        ds = np.exp(scores, out=scores)
         ds *= odds
         total = np.einsum("ijk->ij", ds)
-        place = np.arange(classes.size), classes.ravel()
-        loss = float(((np.log(total) - wide(scores)[place].reshape(total.shape)) * share).sum())
+        loss = float(((np.log(total) - reached) * share).sum())
         ds *= (share / total)[..., None]
-        wide(ds)[place] -= share.ravel()
-        dc = ds @ w["out"].T
-        de = dc @ v.transpose(0, 2, 1)
-        de -= np.einsum("ijk,ijk->ij", de, a)[..., None]
+        _wide(ds)[place] -= share.ravel()
+        dc = (_wide(ds) @ w["out"].T).reshape(c.shape)
+        dc /= weight  # ``a`` is not divided by its sums
+        de = dc @ _turned(v)
+        de -= np.einsum("ijk,ijk->ij", dc, c)[..., None]
         de *= a
+        x = w["embed"].take(inputs, 0)
         dq, dk, dv = de @ k, de.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
         dq *= np.float32(q.shape[-1] ** -0.5)
-        dx = dk @ w["key"].T
-        dx += dv @ w["value"].T
-        dx[:, CONTEXT:] += dq @ w["query"].T
-        return loss, wide(dx), {
-            "query": wide(x[:, CONTEXT:]).T @ wide(dq), "key": wide(x).T @ wide(dk), "value": wide(x).T @ wide(dv),
-            "out": wide(c).T @ wide(ds), "bias": np.einsum("ijk->k", ds),
+        dx = _wide(dk) @ w["key"].T
+        dx += _wide(dv) @ w["value"].T
+        dx.reshape(x.shape)[:, CONTEXT:] += (_wide(dq) @ w["query"].T).reshape(dq.shape)
+        return loss, dx, {
+            "query": _wide(x[:, CONTEXT:]).T @ _wide(dq), "key": _wide(x).T @ _wide(dk), "value": _wide(x).T @ _wide(dv),
+            "out": _wide(c).T @ _wide(ds), "bias": np.ones(share.size, np.float32) @ _wide(ds),
             "distance": np.bincount(_APART.ravel(), de.sum(0).ravel(), _KEYS).astype(np.float32)}
 
     def _step(self, gradients: dict[str, np.ndarray], rate: float) -> None:
         self.t += 1
         for name, g in gradients.items():
             m, s = self.steps[name]
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            self.w[name] -= rate * (m / (1 - 0.9 ** self.t)) / (np.sqrt(s / (1 - 0.99 ** self.t)) + 1e-8)
+            m *= np.float32(0.9)
+            m += np.float32(0.1) * g + _TINY
+            s *= np.float32(0.99)
+            g *= g
+            g *= np.float32(0.01)
+            s += g
+            s += _TINY
+            # The same as m / (1 - 0.9 ** t) / (sqrt(s / (1 - 0.99 ** t)) + 1e-8), in fewer passes.
+            wide = (1 - 0.99 ** self.t) ** 0.5
+            moved = np.sqrt(s, out=g)
+            moved += np.float32(1e-8 * wide)
+            np.divide(m, moved, out=moved)
+            moved *= np.float32(rate * wide / (1 - 0.9 ** self.t))
+            self.w[name] -= moved

@@ -15,21 +15,21 @@ import copy
 import os
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Collection, Iterable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tagtrail.llm.attention import Attention, windows
+from tagtrail.llm.attention import BLOCK, Attention, windows
 from tagtrail.session import materialize
 
 #: Subwords with a row of their own in the table of odds; all others share one.
 SLOTS = 2048
 CLASSES = 32
-#: Frequent words whose counts every task knows; a join finds those of all others.
+#: Frequent words whose counts every task knows; a join finds those of all others. Their numbers fit two bytes.
 KNOWN_WORDS = 1 << 16
 #: The end of a text is counted and scored as a word. No word holds white space.
 END = b"\n"
@@ -38,8 +38,6 @@ _SMOOTH = 5.0
 WHOLE = 0.3
 #: Texts that a task turns into arrays at a time, and windows in a training step.
 _TEXTS, _STEP = 500, 96
-#: Windows scored at once: their arrays stay in a core's cache.
-_SCORED_AT_ONCE = 64
 #: Words whose subwords a task keeps at hand.
 _WORDS_KEPT = 1 << 16
 #: Marks the first subword of a word in a coded text.
@@ -70,14 +68,15 @@ def count_words(texts: DataFrame) -> DataFrame:
 class Subwords:
     """Subword ids of words, from a SentencePiece model file."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, kept: dict[bytes, bytes] | None = None) -> None:
+        """kept: ids of words that were cut before, as ``pieces`` gives them."""
         from sentencepiece import SentencePieceProcessor
         self.model = SentencePieceProcessor(model_file=path)
         self.size = self.model.get_piece_size() + 1  # the last is the end of a text
-        self.kept = {END: np.uint32(self.size - 1).tobytes()}
+        self.kept = {END: np.uint32(self.size - 1).tobytes()} | (kept or {})
 
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words end to end, and how many each word has."""
+    def pieces(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, four bytes each."""
         ids = list(map(self.kept.get, words))
         new = [i for i, known in enumerate(ids) if known is None]
         cut = self.model.encode([words[i].decode(errors="replace") for i in new], num_threads=1)
@@ -85,8 +84,17 @@ class Subwords:
             ids[i] = array("I", found or [0]).tobytes()  # [0]: characters that the model drops
             if len(self.kept) < _WORDS_KEPT:
                 self.kept[words[i]] = ids[i]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        return np.frombuffer(b"".join(ids), np.uint32).astype(np.int64), lengths
+        return ids
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end, and how many each word has."""
+        return _ids_in(self.pieces(words))
+
+
+def _ids_in(pieces: Collection[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """What Subwords.encode gives, from what Subwords.pieces gave."""
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+    return np.frombuffer(b"".join(pieces), np.uint32).astype(np.int64), lengths
 
 
 def _previous(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -97,6 +105,14 @@ def _previous(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return before
 
 
+class KnownWords:
+    """Frequent words with their subwords and counts, from rows of word, count and pieces."""
+
+    def __init__(self, rows: list[Row]) -> None:
+        self.pieces = {bytes(r.word): bytes(r.pieces) for r in rows}
+        self.counts = np.array([r["count"] for r in rows], float)
+
+
 class Coded:
     """Subwords of some texts, worked out once for each distinct word."""
 
@@ -176,7 +192,7 @@ class Model:
               rate: float) -> None:
         """One training step of the attention on the windows ``some``."""
         at = targets[some]
-        self.attention.learn(inputs[some], self.class_odds[before[at]], self.classes[flat[at]],
+        self.attention.learn(inputs[some], self.class_odds.take(before[at], 0), self.classes[flat[at]],
                              (at >= 0).astype(np.float32), rate)
 
     def start(self, texts: list[str | None], steps: int, seed: int = 5) -> None:
@@ -191,14 +207,14 @@ class Model:
     def shifts(self, slots: np.ndarray, before: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """What the context adds to each subword's log chance."""
         inputs, targets = windows(slots, lengths, SLOTS)
-        gains = np.zeros(len(slots))
-        for i in range(0, len(inputs), _SCORED_AT_ONCE):
-            at = targets[i:i + _SCORED_AT_ONCE]
-            scores, _ = self.attention.forward(inputs[i:i + _SCORED_AT_ONCE])
+        gains, tables, classes = np.zeros(len(slots), np.float32), self.attention.tables(), self.classes[slots]
+        for i in range(0, len(inputs), BLOCK):
+            at = targets[i:i + BLOCK].ravel()
+            scores = self.attention.forward(inputs[i:i + BLOCK], tables)[0].reshape(len(at), -1)
+            reached = scores[np.arange(len(at)), classes[at]]
+            total = np.einsum("ij,ij->i", self.class_odds.take(before[at], 0), np.exp(scores, out=scores))
             real = at >= 0
-            scores, at = scores[real], at[real]
-            total = np.einsum("ij,ij->i", self.class_odds[before[at]], np.exp(scores))
-            gains[at] = scores[np.arange(len(at)), self.classes[slots[at]]] - np.log(total)
+            gains[at[real]] = (reached - np.log(total))[real]
         return gains
 
 
@@ -209,11 +225,15 @@ def _joined(cut: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(cut), np.uint16).astype(np.int64), spans
 
 
+def _slots_and_previous(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    slots = flat & (_FIRST - 1)
+    return slots, np.where(flat & _FIRST, SLOTS, np.roll(slots, 1))
+
+
 def windows_in(cut: Iterable[bytes]) -> tuple[np.ndarray, ...]:
     """What Model.windows_of gives, for texts kept as their slots."""
     flat, spans = _joined(cut)
-    slots = flat & (_FIRST - 1)
-    before = np.where(flat & _FIRST, SLOTS, np.roll(slots, 1))
+    slots, before = _slots_and_previous(flat)
     return *windows(slots, spans, SLOTS), slots, before
 
 
@@ -233,22 +253,37 @@ def _added(parts: DataFrame) -> np.ndarray | int:
     return sum(np.frombuffer(r.sums, np.int64) for r in parts.repartition(32).mapInPandas(add, "sums binary").collect())
 
 
-def cut_texts(training: DataFrame, model: Model) -> DataFrame:
-    """The slots of every training text (see Model.slots_in), stored with a hash of the row: slots, mark.
+def cut_texts(docs: DataFrame, model: Model, known: KnownWords) -> DataFrame:
+    """All that learning and scoring need of every text, stored, as cutting words is as much work as either.
 
-    They are read several times, while cutting words is as much work as learning from them.
+    Takes row, text, learnt and mark.  In place of the text come its ``slots``
+    (see Model.slots_in) and its words: ``words`` has the number of each known
+    one in two bytes, ``is_known`` a byte for every word, ``rare`` the others
+    and ``chances`` their log chances without context.
     """
-    shared = training.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model, known))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        subwords = Subwords(shared.value.path)
+        model, known = shared.value
+        subwords, number = Subwords(model.path, known.pieces), {w: i for i, w in enumerate(known.pieces)}
         for whole in batches:
-            for start in range(0, len(whole), _TEXTS):
+            for start in range(0, len(whole), _TEXTS):  # bounds the arrays of a step
                 batch = whole.iloc[start:start + _TEXTS]
-                yield pd.DataFrame({"slots": shared.value.slots_in(Coded(batch["text"], subwords)), "mark": batch["mark"].to_numpy()})
+                coded = Coded(batch["text"], subwords)
+                numbers = np.fromiter(map(number.get, coded.distinct, repeat(-1)), np.int64, len(coded.distinct))
+                chances = model.word_scores(coded.ids, coded.lengths)[2]
+                parts = [coded.words[a:a + n] for a, n in zip(coded.firsts, coded.sizes)]
+                rare = [part[numbers[part] < 0] for part in parts]
+                parts = [numbers[part] for part in parts]
+                yield pd.DataFrame({
+                    "row": batch["row"].to_numpy(), "learnt": batch["learnt"].to_numpy(), "mark": batch["mark"].to_numpy(),
+                    "slots": model.slots_in(coded), "is_known": [(part >= 0).tobytes() for part in parts],
+                    "words": [part[part >= 0].astype(np.uint16).tobytes() for part in parts],
+                    "rare": [[coded.distinct[w] for w in part] for part in rare],
+                    "chances": [chances[part].astype(np.float32).tobytes() for part in rare]})
 
-    marked = training.select("text", F.xxhash64("doc_id", "text").alias("mark"))
-    return materialize(marked.mapInPandas(run, "slots binary, mark bigint"))
+    return materialize(docs.mapInPandas(run, "row bigint, learnt boolean, mark bigint, slots binary, is_known binary, "
+                                             "words binary, rare array<binary>, chances binary"))
 
 
 def text_marks(cut: DataFrame) -> np.ndarray:
@@ -304,30 +339,37 @@ def train_attention(cut: DataFrame, model: Model) -> int:
     return int(sums[-1])
 
 
-def train(counts: DataFrame, training: DataFrame, sample: list[str | None], path: str, steps: int) -> Model:
-    """A model from word counts (word, count) and all training texts (doc_id, text).
+def with_pieces(counts: DataFrame, path: str) -> DataFrame:
+    """Adds the subwords of each word (see Subwords.pieces) to word and count."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        subwords = Subwords(path)
+        for batch in batches:
+            yield batch.assign(pieces=subwords.pieces(batch["word"].tolist()))
+    return counts.mapInPandas(run, "word binary, count bigint, pieces binary")
+
+
+def count_subwords(counts: DataFrame, path: str) -> Model:
+    """A model without attention, from word counts (word, count, pieces).
 
     The tables that come to the driver are bounded by the number of subwords
-    and by SLOTS squared, however many words there are.  The attention starts
-    with ``steps`` steps on the texts of ``sample``.
+    and by SLOTS squared, however many words there are.
     """
+    size = Subwords(path).size
+
     def pieces_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        subwords = Subwords(path)
         for batch in batches:
-            ids, lengths = subwords.encode(batch["word"].tolist())
-            seen = np.bincount(ids, np.repeat(batch["count"].to_numpy(float), lengths), subwords.size)
+            ids, lengths = _ids_in(batch["pieces"])
+            seen = np.bincount(ids, np.repeat(batch["count"].to_numpy(float), lengths), size)
             yield pd.DataFrame({"id": np.flatnonzero(seen), "count": seen[seen > 0].astype(np.int64)})
 
-    size = Subwords(path).size
-    pieces = np.zeros(size)
+    counts, pieces = counts.select("count", "pieces"), np.zeros(size)
     for r in counts.mapInPandas(pieces_of, "id bigint, count bigint").groupBy("id").agg(F.sum("count")).collect():
         pieces[r[0]] = r[1]
     slot = slots_of(pieces)
 
     def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        subwords = Subwords(path)
         for batch in batches:
-            ids, lengths = subwords.encode(batch["word"].tolist())
+            ids, lengths = _ids_in(batch["pieces"])
             slots, weights = slot[ids], np.repeat(batch["count"].to_numpy(np.int64), lengths)
             last = np.cumsum(lengths) - 1
             key = np.concatenate([_previous(slots, lengths) * (SLOTS + 1) + slots, slots[last] * (SLOTS + 1) + SLOTS])
@@ -339,12 +381,7 @@ def train(counts: DataFrame, training: DataFrame, sample: list[str | None], path
     frame = found.toPandas()
     pairs[frame["pair"].to_numpy(np.int64)] = frame["count"]
     pairs = pairs.reshape(SLOTS + 1, SLOTS + 1)
-    model = Model(path, pieces, pairs[:, :SLOTS], pairs[:SLOTS, SLOTS])
-    cut = cut_texts(training, model)
-    model.group(text_marks(cut))
-    model.start(sample, steps)
-    train_attention(cut, model)
-    return model
+    return Model(path, pieces, pairs[:, :SLOTS], pairs[:SLOTS, SLOTS])
 
 
 def score_texts(docs: DataFrame, held_out: Column, model_file: str | None = None, sample_texts: int = 400,
@@ -364,53 +401,61 @@ def score_texts(docs: DataFrame, held_out: Column, model_file: str | None = None
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     training = docs.where(~F.col("held_out"))
-    counts = materialize(count_words(training))
+    counts = materialize(with_pieces(count_words(training), path))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    known = {bytes(r.word): r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect()}
+    known = KnownWords(counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect())
     picked = (training.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
               .select("text").collect())
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (train(counts, training, [r.text for r in picked], path, steps), known))
+    model = count_subwords(counts, path)
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    cut = cut_texts(numbered.select("row", "text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("learnt"),
+                                    F.xxhash64("doc_id", "text").alias("mark")), model, known)
+    learnt = cut.where("learnt")
+    model.group(text_marks(learnt))
+    model.start([r.text for r in picked], steps)
+    train_attention(learnt, model)
     all_words = total + 0.1 * distinct or 1.0  # without training rows there is no word to share it
+    spelled_alone = model.word_scores(*_ids_in(known.pieces.values()))[2] if known.pieces else np.zeros(0)
+    shared = docs.sparkSession.sparkContext.broadcast((model, np.log10(known.counts + 0.1), spelled_alone))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, known = shared.value
-        subwords = Subwords(model.path)
+        model, logs, spelled_alone = shared.value
         for whole in batches:
-            for start in range(0, len(whole), _TEXTS):  # bounds the arrays of a step
+            for start in range(0, len(whole), _TEXTS):
                 batch = whole.iloc[start:start + _TEXTS]
-                coded = Coded(batch["text"], subwords)
-                words, sizes, firsts = coded.words, coded.sizes, coded.firsts
-                slots, before, chances = model.word_scores(coded.ids, coded.lengths)
-                logs = np.log10(np.array([known.get(w, np.nan) for w in coded.distinct]) + 0.1)
-                gains = model.shifts(slots[coded.at], before[coded.at], coded.spans)
-                spelled = chances[words] + np.add.reduceat(gains, coded.begins) + np.log(1 - WHOLE)
-                local = logs[words]
-                rare = np.isnan(local)
+                flat, spans = _joined(batch["slots"])
+                slots, before = _slots_and_previous(flat)
+                is_known = np.frombuffer(b"".join(batch["is_known"]), bool)
+                words = np.frombuffer(b"".join(batch["words"]), np.uint16)
+                sizes = np.fromiter(map(len, batch["is_known"]), np.int64, len(batch))
+                firsts = np.cumsum(sizes) - sizes
+                spelled = np.add.reduceat(model.shifts(slots, before, spans), np.flatnonzero(flat & _FIRST), dtype=float)
+                spelled[is_known] += spelled_alone[words]
+                spelled[~is_known] += np.frombuffer(b"".join(batch["chances"]), np.float32)
+                spelled += np.log(1 - WHOLE)
                 # A word comes whole from those seen or is spelled in subwords. The join below scores the rare ones.
-                whole_word = local * np.log(10) + np.log(WHOLE / all_words)
-                score = np.where(rare, 0, np.logaddexp(whole_word, spelled))
-                rest = [[{"word": coded.distinct[w], "spelled": c} for w, c in
-                         zip(words[a:a + s][rare[a:a + s]], spelled[a:a + s][rare[a:a + s]])] for a, s in zip(firsts, sizes)]
+                local, score = np.zeros(len(spelled)), np.zeros(len(spelled))
+                local[is_known] = logs[words]
+                score[is_known] = np.logaddexp(logs[words] * np.log(10) + np.log(WHOLE / all_words), spelled[is_known])
+                n_known = np.add.reduceat(is_known.astype(np.int64), firsts)
                 yield pd.DataFrame({
-                    "row": batch["row"], "n_tokens": sizes, "logs_model": np.add.reduceat(score, firsts),
-                    "known": np.add.reduceat((~rare).astype(np.int64), firsts),
-                    "logs": np.add.reduceat(np.where(rare, 0, local), firsts), "rare": rest})
+                    "row": batch["row"].to_numpy(), "n_tokens": sizes, "logs_model": np.add.reduceat(score, firsts),
+                    "known": n_known, "logs": np.add.reduceat(local, firsts), "word": batch["rare"].to_numpy(),
+                    "spelled": np.split(spelled[~is_known], np.cumsum(sizes - n_known)[:-1])})
 
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
     columns = ("row bigint, n_tokens bigint, logs_model double, known bigint, logs double, "
-               "rare array<struct<word: binary, spelled: double>>")
-    scored = materialize(numbered.select("row", "text").mapInPandas(run, columns))
+               "word array<binary>, spelled array<double>")
+    scored = materialize(cut.drop("learnt", "mark").mapInPandas(run, columns))
     seen = F.coalesce("count", F.lit(0))
     either = F.when(seen > 0, F.log((seen + 0.1) * F.lit(WHOLE / all_words) + F.exp("spelled"))).otherwise(F.col("spelled"))
-    rare = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.spelled")
+    rare = (scored.select("row", F.explode(F.arrays_zip("word", "spelled")).alias("r")).select("row", "r.word", "r.spelled")
             .join(counts, "word", "left").groupBy("row")
             .agg(F.sum((seen > 0).cast("bigint")).alias("rare_known"), F.sum(F.log10(seen + 0.1)).alias("rare_logs"),
                  F.sum(either).alias("rare_model")))
     score = (F.col("logs_model") + F.coalesce("rare_model", F.lit(0.0))) / float(np.log(10))
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(
         F.lit(total + 0.1 * (distinct + 1)))
-    return (numbered.select("row", "doc_id", "held_out").join(scored.drop("rare"), "row").join(rare, "row", "left")
+    return (numbered.select("row", "doc_id", "held_out").join(scored.drop("word", "spelled"), "row").join(rare, "row", "left")
             .select("doc_id", "held_out", "n_tokens",
                     (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"),

@@ -291,3 +291,20 @@ def test_texts_kept_as_slots_give_the_same_windows():
     want = *windows(slots[coded.at], coded.spans, lm_scoring.SLOTS), slots[coded.at], before[coded.at]
     got = lm_scoring.windows_in(model.slots_in(coded))
     assert all(np.array_equal(a, b) for a, b in zip(got, want, strict=True))
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="no piece model")
+def test_cut_texts_keep_every_word(corpus):
+    docs = corpus()
+    counts = lm_scoring.with_pieces(lm_scoring.count_words(docs), MODEL)
+    known = lm_scoring.KnownWords(counts.orderBy(F.desc("count"), "word").limit(5).collect())
+    rows = docs.select(F.col("doc_id").alias("row"), "text", F.lit(False).alias("learnt"), F.lit(0).cast("bigint").alias("mark"))
+    cut = lm_scoring.cut_texts(rows, lm_scoring.count_subwords(counts, MODEL), known)
+    texts, names, rare_words = {r.doc_id: r.text for r in docs.collect()}, list(known.pieces), 0
+    for r in cut.collect():
+        frequent, rare = iter(np.frombuffer(r.words, np.uint16)), iter(r.rare)
+        words = [names[next(frequent)] if is_known else bytes(next(rare)) for is_known in r.is_known]
+        assert words == lm_scoring.words_of(texts.pop(r.row))
+        assert len(r.chances) == 4 * len(r.rare) and next(frequent, None) is next(rare, None) is None
+        rare_words += len(r.rare)
+    assert not texts and rare_words
